@@ -1,0 +1,69 @@
+"""Listing and small-file access on whatever file system Spark itself is configured for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``path``: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder of exactly this name."""
+        return self._fs.exists(self._path(path))
+
+    def matches(self, pattern: str) -> bool:
+        """Whether a path, which may have wildcards, names anything."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without hidden ones; none if the folder is absent."""
+        if not self.exists(folder):
+            return []
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Write a new file that appears whole or not at all."""
+        folder = path.rpartition("/")[0]
+        pending = f"{folder}/_{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(pending), False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        self.move(pending, path)
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents unless they exist."""
+        self._fs.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder; an existing target is an error."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"cannot move {source} to {target}")
+
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder with a fresh name that is removed when the application ends."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(path)
+        self._fs.deleteOnExit(self._path(path))
+        return path

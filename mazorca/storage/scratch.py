@@ -1,0 +1,50 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import functools
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mazorca.storage.filesystem import FileSystem
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="mazorca-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path below the shared folder, for output whose place the caller left open."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as Parquet in the shared folder, and read them back.
+
+    This cuts the lineage in a way that survives lost executors. Compared with ``checkpoint()``
+    later steps read only the columns they need, and joins are planned from the true size.
+    The files last until the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@functools.lru_cache(maxsize=8)
+def _staging_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    return FileSystem(spark, root).make_temporary_folder(root, "staged")
