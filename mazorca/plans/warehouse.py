@@ -59,6 +59,7 @@ PRODUCTION = Job(
     "produccion_tm",
 )
 JOBS = (PRODUCTS, COUNTRIES, PRICES, PRODUCTION)
+TABLES = tuple(table for job in JOBS for table in job.tables)
 
 
 def run_jobs(
@@ -74,6 +75,7 @@ def run_jobs(
     applied = database.store.manifest().applied
     pending = [job for job in jobs if _job_label(run_id, job) not in applied]
     require_inputs(spark, source, [name for job in pending for name in job.inputs])
+    database.require_replaceable(table.name for job in pending for table in job.tables)
 
     attempt = applied.get(f"run {run_id}", {}).get("attempt", 0) + 1
     database.store.draft().publish(f"run {run_id}", attempt=attempt)
@@ -89,13 +91,17 @@ def run_jobs(
 
 
 def require_tables(database: Database) -> None:
-    """Raise an error naming the first warehouse table that is missing; else register them all."""
+    """Raise an error that names the first warehouse table that was never loaded."""
     stored = database.store.manifest().tables
-    tables = {table.name: table.properties for job in JOBS for table in job.tables}
-    for name in tables:
-        if name not in stored:
-            raise MissingTableError(f"table {name} is missing from database {database.name}")
-    database.register(tables)
+    for table in TABLES:
+        if table.name not in stored:
+            raise MissingTableError(f"table {table.name} is missing from database {database.name}")
+
+
+def register_tables(database: Database) -> None:
+    """Make everything stored in the database known to SQL, also in a session that is new."""
+    declared = {table.name: table.properties for table in TABLES}
+    database.register({name: declared.get(name, {}) for name in database.store.manifest().tables})
 
 
 def stored_rows(database: Database, table: model.Table) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mazorca.operators.columns import literal_table
 from mazorca.plans.model import Table
-from mazorca.plans.warehouse import JOBS, loaded_database, stored_rows
+from mazorca.plans.warehouse import TABLES, loaded_database, stored_rows
 from mazorca.sources.landing import Source
 from mazorca.storage.catalog import Database
 
@@ -57,7 +57,7 @@ def key_summary(tables: Mapping[Table, DataFrame], bad_values: DataFrame) -> Dat
 
 def audit_keys(database: Database) -> DataFrame:
     """Store the bad key values of a loaded warehouse as ``audit_bad_keys`` and summarise them."""
-    tables = {table: stored_rows(database, table) for job in JOBS for table in job.tables}
+    tables = {table: stored_rows(database, table) for table in TABLES}
     stored = database.replace_all({AUDIT_TABLE: bad_key_values(tables)})
     return key_summary(tables, stored[AUDIT_TABLE])
 

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mazorca.storage.filesystem import FileSystem
 from mazorca.storage.scratch import new_folder
 from mazorca.storage.tables import StoredTable, TableStore
 
+# No table can have this name, so the folder cannot be that of someone else's table.
+_STORE_FOLDER = "mazorca.tables"
+
+_OWNER_PROPERTY, _OWNER = "created_by", "mazorca"
+
 
 class Database:
     """A catalog database whose tables are those of a ``TableStore`` in its folder.
@@ -27,22 +33,30 @@ class Database:
             name, location = f"cacao_{uuid.uuid4().hex}", location or new_folder(spark, "warehouse")
         self.spark = spark
         self.name = _identifier(name)
-        self._registered: dict[str, StoredTable] = {}
         if location is None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-            self.store = TableStore(spark, spark.catalog.getDatabase(name).locationUri)
+            details = dict(spark.sql(f"DESCRIBE DATABASE {name}").collect())
+            location = details["Location"]
         else:
-            self.store = TableStore(spark, location)
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.store.root)}")
+            location = FileSystem(spark, location).qualified(location)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
+        self.store = TableStore(spark, f"{location}/{_STORE_FOLDER}")
+        self._registered: dict[str, StoredTable] = {}
 
     def read(self, table: str) -> DataFrame:
         """A published table; a missing one raises an error that names it."""
         return self.store.read(table)
 
+    def require_replaceable(self, tables: Iterable[str]) -> None:
+        """Raise if the catalog has someone else's table under one of these names."""
+        for table in tables:
+            self._has_own(table)
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish several tables in one step, register them, and read them back."""
+        self.require_replaceable(tables)
         draft = self.store.draft()
-        draft.replace_all({_identifier(name): rows for name, rows in tables.items()})
+        draft.replace_all(tables)
         draft.publish()
         self.register({name: {} for name in tables})
         return {name: draft.read(name) for name in tables}
@@ -56,7 +70,7 @@ class Database:
         stored = self.store.manifest().tables
         for table, properties in tables.items():
             if stored.get(table) != self._registered.get(table):
-                self._register(_identifier(table), stored[table], properties)
+                self._register(table, stored[table], {**properties, _OWNER_PROPERTY: _OWNER})
                 self._registered[table] = stored[table]
 
     def _register(self, table: str, stored: StoredTable, properties: Mapping[str, str]) -> None:
@@ -64,21 +78,27 @@ class Database:
         schema = StructType.fromJson(stored.schema).toNullable()
         (folder,) = stored.folders
         location = _literal(f"{self.store.root}/{table}/{folder}")
-        if spark.catalog.tableExists(name):
-            # Dropping a managed table would delete files that belong to someone else.
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} was not created by this library; drop or rename it")
+        if self._has_own(table):
             if spark.table(name).schema.simpleString() == schema.simpleString():
                 spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
                 spark.catalog.refreshTable(name)
                 return
+            # The table is external, so this drops its catalog entry but none of its files.
             spark.sql(f"DROP TABLE {name}")
         pairs = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING PARQUET LOCATION {location}"
-            + (f" TBLPROPERTIES ({pairs})" if pairs else "")
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING PARQUET "
+            f"LOCATION {location} TBLPROPERTIES ({pairs})"
         )
 
+    def _has_own(self, table: str) -> bool:
+        name = f"{self.name}.{_identifier(table)}"
+        if not self.spark.catalog.tableExists(name):
+            return False
+        if (_OWNER_PROPERTY, _OWNER) not in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+            raise ValueError(f"{name} was not created by this library; drop or rename it")
+        return True
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):

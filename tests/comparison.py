@@ -6,9 +6,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from mazorca import plain_sql
 from mazorca.sources.landing import SCHEMAS
 
 
@@ -23,6 +25,16 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_frame(name: str, folder: str) -> pd.DataFrame:
+    """The result of one of the library's plain SQL statements."""
+    return run_sql(plain_sql.statement(name), folder).to_pandas(integer_object_nulls=True)
+
+
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """All rows as tuples in ascending order, nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by the order of summing."""
     left, right = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
