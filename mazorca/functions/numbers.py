@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from mazorca.functions.text import WHITE_SPACE_CLASS, trim
 
 # The shape is checked before the cast, which would also take "12d", "nan" and "0x1p3".
-_NUMERAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_NUMERAL = r"[+-]?+(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _DIGITS = r"[+-]?+[0-9]++"
 
+# Nearly all cells have this shape, which needs no trimming and cannot overflow.
+_ORDINARY_NUMERAL = r"\A[0-9]{1,300}+[.,]?+[0-9]*+\z"
+
 
 def plain_number(text: Column | str) -> Column:
     """Read a number with either decimal mark and no thousands mark: ``12,5`` or ``12.5``."""
     numeral = F.replace(text, F.lit(","), F.lit("."))
-    return F.when(_is_padded(numeral, _NUMERAL), finite(trim(numeral).cast("double")))
+    return F.when(F.rlike(text, F.lit(_ORDINARY_NUMERAL)), numeral.try_cast("double")).when(
+        _is_padded(text, _NUMERAL), finite(trim(numeral).try_cast("double"))
+    )
 
 
 def grouped_number(text: Column | str, thousands_mark: str = ".") -> Column:

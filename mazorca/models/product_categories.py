@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mazorca.functions.text import trim
+from mazorca.operators.partitions import over_all_cores
 from mazorca.session import concurrently
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.product_sheets import DEFAULT_RULES, read_product_facts
@@ -54,12 +55,14 @@ def predict_categories(model: DataFrame, names: DataFrame) -> DataFrame:
 
     ``reviewed_category`` must hold the label with which a name went into the model, if it did.
     """
-    is_labelled, is_own = "int(reviewed_category IS NOT NULL)", "int(category <=> reviewed_category)"
-    without_own = _with_grams(names).join(model, "gram").selectExpr(
+    evidence = _with_grams(names).join(model, "gram")
+    without_own = evidence.selectExpr(
         "nombre_producto",
         "category",
-        f"(n - {is_own}) / (n_gram - {is_labelled} + {_PRIOR_COUNT}) AS share_of_gram",
-        f"try_divide(n_category - {is_own}, n_all - {is_labelled}) AS prior",
+        "int(reviewed_category IS NOT NULL) AS in_model",
+        "int(reviewed_category <=> category) AS in_category",
+        f"(n - in_category) / (n_gram - in_model + {_PRIOR_COUNT}) AS share_of_gram",
+        "try_divide(n_category - in_category * n_own, n_all - in_model * n_own) AS prior",
     )
     # Summed as whole millionths, scores and their ties do not depend on the order of the rows.
     score = "sum(bigint(1e6 * log1p(share_of_gram / prior))) + bigint(1e6 * ln(max(prior)))"
@@ -88,7 +91,8 @@ def learn_product_categories(
         lambda: stage(products.join(labels, "nombre_producto", "left")),
         lambda: TableStore(spark, model_path).replace(MODEL_TABLE, fit_category_model(labels)),
     )
-    judged = names.join(predict_categories(model, names), "nombre_producto", "left")
+    predicted = predict_categories(model, over_all_cores(names, "nombre_producto"))
+    judged = names.join(predicted, "nombre_producto", "left")
     keyword = DEFAULT_RULES.category_of("nombre_producto")
     return judged.withColumn("keyword_category", keyword).selectExpr(
         "nombre_producto",
@@ -99,7 +103,8 @@ def learn_product_categories(
 
 
 def _with_grams(names: DataFrame) -> DataFrame:
-    """A row for each distinct run of characters in a name, the blanks around it included."""
+    """A row for each of the ``n_own`` distinct runs of characters in a name padded with blanks."""
     padded = F.format_string(" %s ", F.lower("nombre_producto"))
-    grams = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{_GRAM_LENGTH}}}))."), 1)
-    return names.withColumn("gram", F.explode(F.array_distinct(grams)))
+    runs = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{_GRAM_LENGTH}}}))."), 1)
+    grams = names.withColumn("grams", F.array_distinct(runs)).withColumn("n_own", F.size("grams"))
+    return grams.withColumn("gram", F.explode_outer("grams")).drop("grams").dropna(subset="gram")

@@ -2,7 +2,7 @@
 
 A window over a whole table, or over a key that holds much of it, runs in a single task. These
 operators cut the order into slices instead, work inside each slice, and pass only one summary
-per slice (a count, a sum, a last value) on to the slices after it.
+per slice (a count, a sum, a border row) on to the slices after it.
 """
 
 from __future__ import annotations
@@ -73,41 +73,6 @@ def running_total(
     ).drop("_slice", "_index")
 
 
-def fill_down(
-    rows: DataFrame,
-    columns: Sequence[str],
-    group: str,
-    position: str,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Replace each null in ``columns`` by the nearest value above it in the same group.
-
-    ``group`` is never null, and the integer ``position`` is unique within it. Rows are filled in
-    blocks of ``block_rows`` positions; a window over the blocks' last values, one row per block,
-    supplies what a block inherits. ``rows`` is read twice, the second time only for ``columns``.
-    """
-    blocks = rows.withColumn("_block", F.expr(f"`{position}` div {block_rows}"))
-    last_values = blocks.groupBy(group, "_block").agg(
-        *(F.max_by(name, F.when(F.isnotnull(name), F.col(position))).alias(name) for name in columns)
-    )
-    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = [f"_carried_{name}" for name in columns]
-    inherited = last_values.select(
-        group,
-        "_block",
-        *(F.last(name, True).over(earlier).alias(f"_carried_{name}") for name in columns),
-    ).dropna(how="all", subset=carried)
-
-    above = Window.partitionBy(group, "_block").orderBy(position)
-    above = above.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        blocks.withColumns({name: F.last(name, True).over(above) for name in columns})
-        .join(inherited, [group, "_block"], "left")
-        .withColumns({name: F.coalesce(name, f"_carried_{name}") for name in columns})
-        .drop("_block", *carried)
-    )
-
-
 def with_neighbours(
     numbered: DataFrame, group: str, number: str, value: Column, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

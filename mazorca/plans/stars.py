@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from mazorca.functions.numbers import plain_number, whole_number
 from mazorca.functions.text import prefixed_key, trim
-from mazorca.operators.columns import (
-    first_columns,
-    literal_table,
-    rename_by_position,
-    require_columns,
-    zero_fill,
-)
+from mazorca.operators.columns import first_columns, literal_table, rename_by_position, zero_fill
 from mazorca.operators.dimensions import attach_key, first_seen, number_members
 from mazorca.operators.ordering import number_ranged_rows, number_rows
 from mazorca.operators.reshape import unpivot_numbered
@@ -84,11 +78,7 @@ def period_dimension(period_list: DataFrame) -> DataFrame:
 
 def prices_star(price_files: DataFrame) -> model.Star:
     """Period and grade dimensions and three facts per line. Raises if all files lack a column."""
-    headers = price_sheets.open_sheets(price_files).select(
-        F.explode(F.array_intersect("header", F.lit(list(PRICE_COLUMNS))))
-    )
-    require_columns([name for (name,) in headers.distinct().collect()], PRICE_COLUMNS)
-
+    price_sheets.require_price_columns(price_files)
     in_file_order = _price_lines(price_files.repartitionByRange("file_id"))
     lines = number_ranged_rows(in_file_order, ["file_id", "line_no"], "row_no")
     periods = number_members(first_seen(lines, ["anio", "mes"], "row_no")).withColumnRenamed(

@@ -15,11 +15,16 @@ from mazorca.storage.tables import TableStore
 
 ID_SKETCHES = "export_id_sketches"
 
-# A sketch keeps the 2**13 least hashes: exact below that, with a standard error of 1.1% above.
-_LOG_SKETCH_SIZE = 13
+# A theta sketch keeps the 2**13 least hashes: exact below that, with a standard error of 1.1% above.
+_LOG_ID_SKETCH_SIZE = 13
+
+# A KLL sketch of this size misses a rank by less than 0.1% in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 4096
 
 _BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+_TASKS_PER_MERGE = 1024
+
 
 def sketch_export_ids(records: DataFrame) -> DataFrame:
     """The row count and a theta sketch of the record ids, per destination and period.
@@ -27,18 +32,22 @@ def sketch_export_ids(records: DataFrame) -> DataFrame:
     Unlike that of Spark's HyperLogLog sketches, the estimate of a theta sketch depends only on the
     set of ids, not on their order, their repeats or how they were partitioned.
     """
-    identified = zero_fill(records.where("id_exportacion IS NOT NULL"), ["id_pais", "id_periodo"])
-    return identified.groupBy("id_pais", "id_periodo").agg(
+    cell = ["id_pais", "id_periodo"]
+    identified = _in_merge_groups(zero_fill(records.where("id_exportacion IS NOT NULL"), cell))
+    parts = identified.groupBy(*cell, "merge_group").agg(
         F.count("*").alias("n_rows"),
-        F.theta_sketch_agg("id_exportacion", _LOG_SKETCH_SIZE).alias("ids"),
+        F.theta_sketch_agg("id_exportacion", _LOG_ID_SKETCH_SIZE).alias("ids"),
+    )
+    return parts.groupBy(*cell).agg(
+        F.sum("n_rows").alias("n_rows"), F.theta_union_agg("ids", _LOG_ID_SKETCH_SIZE).alias("ids")
     )
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct records by destination and period, by each alone, and overall; null is "all"."""
+    ids = F.theta_union_agg("ids", _LOG_ID_SKETCH_SIZE)
     return sketches.cube("id_pais", "id_periodo").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.theta_sketch_estimate(F.theta_union_agg("ids", _LOG_SKETCH_SIZE)).alias("approx_exports"),
+        F.sum("n_rows").alias("n_rows"), F.theta_sketch_estimate(ids).alias("approx_exports")
     )
 
 
@@ -50,13 +59,18 @@ def approx_distinct_exports(
     return roll_up_sketches(TableStore(spark, output).replace(ID_SKETCHES, sketches))
 
 
-def approx_unit_value_percentiles(
-    spark: SparkSession, source: Source, rank_error: float = 0.001
-) -> DataFrame:
+def approx_unit_value_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Quantiles of value per tonne for each period and, under a null period, for all."""
-    facts = with_unit_value(read_export_facts(spark, source))
-    bands = F.percentile_approx("unit_value", list(_BANDS.values()), math.ceil(1 / rank_error))
-    periods = facts.rollup("id_periodo").agg(F.count("*").alias("n_facts"), bands.alias("bands"))
+    facts = _in_merge_groups(with_unit_value(read_export_facts(spark, source)))
+    parts = facts.groupBy("id_periodo", "merge_group").agg(
+        F.count("*").alias("n_facts"),
+        F.kll_sketch_agg_double("unit_value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    periods = parts.rollup("id_periodo").agg(
+        F.sum("n_facts").alias("n_facts"),
+        F.kll_sketch_get_quantile_double(merged, F.lit(list(_BANDS.values()))).alias("bands"),
+    )
     return periods.selectExpr(
         "id_periodo", "n_facts", *(f"bands[{index}] AS {name}" for index, name in enumerate(_BANDS))
     )
@@ -73,9 +87,26 @@ def approx_frequent_products(
     """
     lines = data_lines(open_sheets(read_input(spark, source, "product_files")))
     n_listed, n_counters = math.ceil(2 / min_share), math.ceil(24 / min_share)
-    summary = lines.agg(
-        F.count("*").alias("total_lines"),
-        F.expr(f"approx_top_k(producto, {n_listed}, {n_counters}) AS leaders"),
+    parts = (
+        _in_merge_groups(lines.select("producto"))
+        .groupBy("merge_group")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.expr(f"approx_top_k_accumulate(producto, {n_counters}) AS sketch"),
+        )
+    )
+    # Grouping by a constant gives no row, rather than a sketch without a type, if there are no lines.
+    summary = parts.groupBy(F.lit(True)).agg(
+        F.sum("n_lines").alias("total_lines"),
+        F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"),
+    )
+    leaders = summary.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {n_listed})) AS (producto, approx_lines)",
+        "total_lines",
     )
-    leaders = summary.selectExpr("inline(leaders) AS (producto, approx_lines)", "total_lines")
     return leaders.where(F.col("approx_lines") / F.col("total_lines") >= min_share)
+
+
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    """Add ``merge_group``, so that no single task has to merge a sketch from every other."""
+    return rows.withColumn("merge_group", F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}"))

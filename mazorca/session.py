@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +13,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_TUNING = {
+    # Otherwise a hot join key stays in one task whenever the next step groups by that key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM lower-cases these texts just as ICU does, without ICU's seconds of start-up.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -21,6 +27,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,27 +38,28 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have adaptive execution split a hot join key even where that costs another shuffle.
-
-    By default Spark leaves the hot key in one task if the next step groups by the join key.
-    An explicit setting in the session is respected.
-    """
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+def tune(spark: SparkSession) -> None:
+    """Apply the runtime settings that the jobs are written for, unless the session has its own."""
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Within the block, give a setting a value unless the session has one of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a short block, one thread at a time."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @contextmanager

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from mazorca.functions.numbers import whole_number
-from mazorca.session import split_skewed_joins
+from mazorca.operators.partitions import over_all_cores
+from mazorca.session import tune
 from mazorca.sources.files import (
     read_numbered_lines,
     read_semicolon_files,
@@ -75,12 +76,12 @@ def input_paths(source: Source, name: str) -> list[str]:
 
 def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input, with the columns declared in ``SCHEMAS`` whichever form the source has."""
-    split_skewed_joins(spark)
+    tune(spark)
     paths = input_paths(source, name)
     if isinstance(source, SourceFiles):
         return _land_files(spark, name, paths, source.sender_id)
     rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
-    return _over_all_cores(rows) if name in _WHOLE_FILE_INPUTS else rows
+    return over_all_cores(rows, "file_id") if name in _WHOLE_FILE_INPUTS else rows
 
 
 def require_inputs(spark: SparkSession, source: Source, names: Sequence[str]) -> None:
@@ -88,13 +89,6 @@ def require_inputs(spark: SparkSession, source: Source, names: Sequence[str]) ->
     require_paths(spark, [path for name in names for path in input_paths(source, name)])
 
 
-def _over_all_cores(files: DataFrame) -> DataFrame:
-    # Parsing costs far more per byte than the scan's split size assumes. An input with fewer
-    # splits than there are cores is small enough to shuffle; a larger one is left where it is.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
-
-
 def _land_files(spark: SparkSession, name: str, paths: list[str], sender_id: int) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[name])
     if name in _WHOLE_FILE_INPUTS:

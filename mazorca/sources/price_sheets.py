@@ -44,6 +44,16 @@ def open_sheets(files: DataFrame) -> DataFrame:
     )
 
 
+def require_price_columns(files: DataFrame) -> None:
+    """Raise ``ValueError`` naming the first of ``PRICE_COLUMNS`` that none of the files has."""
+    known = F.array_intersect(F.lit(list(PRICE_COLUMNS)), "header")
+    headers = open_sheets(files).select(known.alias("names"))
+    # As a rule one of the first files has them all, and the others need not be read.
+    if headers.where(F.size("names") == len(PRICE_COLUMNS)).isEmpty():
+        found = headers.select(F.explode("names")).distinct().collect()
+        require_columns([name for (name,) in found], PRICE_COLUMNS)
+
+
 def price_rows(files: DataFrame) -> DataFrame:
     """The data lines of all files, united by column name, with their cells still as text.
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.functions.delimited import cell_at, split_cells
 from mazorca.functions.numbers import grouped_number
 from mazorca.operators.columns import with_parsed
-from mazorca.operators.ordering import fill_down
+from mazorca.operators.merged_cells import Header, fill_down
 from mazorca.sources.encodings import LATIN_1
 from mazorca.sources.landing import Source, read_input
 
@@ -21,34 +21,15 @@ IS_DETAIL = "provincia IS NOT NULL AND row_label IS NULL"
 _CELL_NAMES = ("first_cell", "provincia", "tipo_cultivo", *MEASURES)
 
 
-def body_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines below each header, which is the first such line after the titles.
-
-    Line numbers may have gaps, so the header is found by rank. Spark applies the limit on that
-    rank before the shuffle: a task sends at most three empty and three other lines per report.
-    """
-    marked = lines.selectExpr("file_id", "line_no", "length(line_bytes) > 0 AS has_text")
-    from_top = Window.partitionBy("file_id", "has_text").orderBy("line_no")
-    leading = marked.withColumn("rank", F.row_number().over(from_top)).where(
-        f"rank <= {TITLE_LINES + 1}"
-    )
-    after_titles = f"""filter(
-        sort_array(collect_list(struct(line_no, has_text))),
-        (line, index) -> index >= {TITLE_LINES} AND line.has_text)"""
-    headers = leading.groupBy("file_id").agg(F.expr(f"get({after_titles}, 0).line_no AS header_no"))
-    below = lines.join(headers, "file_id").where("line_no > header_no AND length(line_bytes) > 0")
-    return below.drop("header_no")
-
-
 def report_rows(lines: DataFrame) -> DataFrame:
-    """The first seven cells of each body line, with region and province filled downward.
+    """The first seven cells of each line below a header, with region and province filled down.
 
-    A first cell names a region only on a line that also names a province. On other lines it is
-    the ``row_label`` of a total, subtotal or footer. Nothing is filled from another report.
+    The header is the first line with any text after the titles; empty lines are skipped. A first
+    cell names a region only on a line that also names a province. On other lines it is the
+    ``row_label`` of a total, subtotal or footer. Nothing is filled from another report.
     """
     split = (
-        body_lines(lines)
-        .withColumn("line", F.decode("line_bytes", LATIN_1))
+        lines.withColumn("line", F.decode("line_bytes", LATIN_1))
         .withColumn("cells", split_cells("line", ";"))
         .withColumns({name: cell_at("cells", index) for index, name in enumerate(_CELL_NAMES)})
     )
@@ -61,10 +42,12 @@ def report_rows(lines: DataFrame) -> DataFrame:
         "if(provincia IS NULL, first_cell, NULL) AS row_label",
         "tipo_cultivo",
         *MEASURES,
+        "length(line_bytes) > 0 AS has_text",
     )
-    filled = fill_down(merged, ["region", "provincia"], "file_id", "line_no")
-    parsed = with_parsed(filled, **{name: grouped_number(name) for name in MEASURES})
-    return parsed.selectExpr(*merged.columns)
+    header = Header(TITLE_LINES, "has_text")
+    filled = fill_down(merged, ["region", "provincia"], "file_id", "line_no", header)
+    body = filled.where("has_text").drop("has_text")
+    return with_parsed(body, **{name: grouped_number(name) for name in MEASURES})
 
 
 def read_production_reports(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as deliveries land in an inbox folder.
 
-Each ``*_writer`` function takes a stream and returns a configured ``DataStreamWriter``; the caller
-chooses the trigger and starts it. Progress is saved beside the tables, so a restarted job loses
-and repeats nothing. No job uses a watermark: records arrive months late and must still count.
+Each ``*_job`` function takes a stream and returns a ``StreamJob``; the caller chooses the trigger
+and starts it. Progress is saved beside the tables, so a restarted job loses and repeats nothing.
+No job uses a watermark: records arrive months late and must still count.
 """

@@ -2,39 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from mazorca.functions.numbers import plain_number, total
 from mazorca.incremental.merge import key_bucket, merge_into
 from mazorca.operators.dimensions import attach_label
 from mazorca.plans.calendar import read_calendar
 from mazorca.plans.stars import country_dimension
-from mazorca.session import default_setting
 from mazorca.sources.exports import VALUE, WEIGHT, export_facts
 from mazorca.sources.landing import EXPORT_FILE_COLUMNS, Source, read_input
 from mazorca.storage.scratch import new_folder, stage
 from mazorca.storage.tables import TableStore
-from mazorca.streaming.inbox import batch_writer, replay
+from mazorca.streaming.inbox import StreamJob, batch_writer, replay
 
 MONTHLY_TOTALS, ARRIVAL_WINDOWS, DELIVERIES = "monthly_totals", "arrival_windows", "deliveries"
 
 WINDOW_DAYS = 7
 DELIVERY_GAP = "30 minutes"
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Every state partition writes files with every batch, so a state that the calendar and the list
+# of countries keep small should not be divided as finely as the records are.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
+# A state that grows with the records belongs on disk, where counting it costs a read per write.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _RECORD = ("sender_id", *EXPORT_FILE_COLUMNS)
 _SENDERS_PER_RUN = 1 << 12
 
 
-def monthly_totals_writer(
+def monthly_totals_job(
     records: DataFrame, store: TableStore, calendar: DataFrame, countries: DataFrame
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``monthly_totals`` by destination and month; undated facts have a null month.
 
     The state has one row per destination and month, however many records there are.
@@ -52,22 +61,33 @@ def monthly_totals_writer(
         named = attach_label(current, countries, "id_pais", "nombre_pais")
         store.replace(MONTHLY_TOTALS, named.selectExpr(*columns))
 
-    return batch_writer(totals, store, MONTHLY_TOTALS, publish).outputMode("complete")
+    writer = batch_writer(totals, store, MONTHLY_TOTALS, publish).outputMode("complete")
+    return StreamJob(records.sparkSession, writer, _SMALL_STATE)
 
 
-def distinct_records_writer(records: DataFrame, folder: str) -> DataStreamWriter:
+def distinct_records_job(records: DataFrame, folder: str) -> StreamJob:
     """Append each distinct record once to the Parquet sink ``<folder>/records``.
 
-    A copy may follow its original by any time, so every record stays in the state. Start this
-    job with ``STATE_ON_DISK``, as the default state store lives in the executors' memory.
+    A copy may follow its original by any time, so every record stays in the state. Streaming
+    deduplication has no map-side step, and would send all copies of a record to one task; they
+    are therefore thinned out within each Arrow batch first.
     """
-    distinct = records.select(*_RECORD).dropDuplicates()
-    return distinct.writeStream.format("parquet").options(
+    columns = list(_RECORD)
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(columns, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    cells = records.select(*columns)
+    distinct = cells.mapInArrow(thin_out, cells.schema).dropDuplicates()
+    writer = distinct.writeStream.format("parquet").options(
         path=f"{folder}/records", checkpointLocation=f"{folder}/_progress"
     )
+    return StreamJob(records.sparkSession, writer, _LARGE_STATE)
 
 
-def arrival_windows_writer(records: DataFrame, store: TableStore) -> DataStreamWriter:
+def arrival_windows_job(records: DataFrame, store: TableStore) -> StreamJob:
     """Keep ``arrival_windows``: volume and faults over the seven days from every midnight.
 
     The state has one row per day. Windows are summed from the days when they are published, so
@@ -90,7 +110,8 @@ def arrival_windows_writer(records: DataFrame, store: TableStore) -> DataStreamW
         )
         store.replace(ARRIVAL_WINDOWS, windows)
 
-    return batch_writer(days, store, ARRIVAL_WINDOWS, publish).outputMode("complete")
+    writer = batch_writer(days, store, ARRIVAL_WINDOWS, publish).outputMode("complete")
+    return StreamJob(records.sparkSession, writer, _SMALL_STATE)
 
 
 def merge_deliveries(pieces: DataFrame) -> DataFrame:
@@ -110,7 +131,7 @@ def merge_deliveries(pieces: DataFrame) -> DataFrame:
     return merged.drop("delivery_no")
 
 
-def deliveries_writer(records: DataFrame, store: TableStore) -> DataStreamWriter:
+def deliveries_job(records: DataFrame, store: TableStore) -> StreamJob:
     """Keep ``deliveries``: each sender's records, divided wherever it was silent for too long.
 
     Spark's session windows would need a watermark, which drops late records, or would emit all
@@ -133,7 +154,7 @@ def deliveries_writer(records: DataFrame, store: TableStore) -> DataStreamWriter
         draft.publish(label)
 
     valued = records.select("sender_id", "received_at", plain_number("fob").alias(VALUE))
-    return batch_writer(valued, store, DELIVERIES, apply)
+    return StreamJob(records.sparkSession, batch_writer(valued, store, DELIVERIES, apply))
 
 
 def stream_export_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -141,7 +162,7 @@ def stream_export_totals(spark: SparkSession, source: Source) -> DataFrame:
     store = TableStore(spark)
     calendar = stage(read_calendar(spark, source))
     countries = country_dimension(read_input(spark, source, "country_list"))
-    job = partial(monthly_totals_writer, store=store, calendar=calendar, countries=countries)
+    job = partial(monthly_totals_job, store=store, calendar=calendar, countries=countries)
     replay(spark, source, "export_rows", job)
     return store.read(MONTHLY_TOTALS)
 
@@ -149,20 +170,19 @@ def stream_export_totals(spark: SparkSession, source: Source) -> DataFrame:
 def stream_distinct_exports(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the export records through the job that drops copies and resends."""
     folder = new_folder(spark, "distinct-exports")
-    with default_setting(spark, STATE_STORE_SETTING, STATE_ON_DISK):
-        replay(spark, source, "export_rows", partial(distinct_records_writer, folder=folder))
+    replay(spark, source, "export_rows", partial(distinct_records_job, folder=folder))
     return spark.read.parquet(f"{folder}/records")
 
 
 def stream_arrival_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the export records through the job that monitors seven-day volume and faults."""
     store = TableStore(spark)
-    replay(spark, source, "export_rows", partial(arrival_windows_writer, store=store))
+    replay(spark, source, "export_rows", partial(arrival_windows_job, store=store))
     return store.read(ARRIVAL_WINDOWS)
 
 
 def stream_delivery_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the export records through the job that groups them into deliveries."""
     store = TableStore(spark)
-    replay(spark, source, "export_rows", partial(deliveries_writer, store=store))
+    replay(spark, source, "export_rows", partial(deliveries_job, store=store))
     return store.read(DELIVERIES).drop("bucket")

@@ -6,14 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from mazorca.incremental import products
 from mazorca.incremental.merge import key_bucket, merge_into
 from mazorca.sources.landing import Source
 from mazorca.sources.price_sheets import QUOTE_PRECEDENCE, weekly_quotes
 from mazorca.storage.tables import TableStore
-from mazorca.streaming.inbox import batch_writer, replay
+from mazorca.streaming.inbox import StreamJob, batch_writer, replay
 
 PRICE_BOARD = "price_board"
 
@@ -45,7 +44,7 @@ def price_board(quotes: DataFrame) -> DataFrame:
     ).withColumn("bucket", key_bucket("sender_id", _SENDERS_PER_RUN))
 
 
-def price_board_writer(price_files: DataFrame, store: TableStore) -> DataStreamWriter:
+def price_board_job(price_files: DataFrame, store: TableStore) -> StreamJob:
     """Keep ``price_board``. A late file may correct a price but never displaces a newer week."""
 
     def merge_boards(boards: DataFrame) -> DataFrame:
@@ -57,29 +56,30 @@ def price_board_writer(price_files: DataFrame, store: TableStore) -> DataStreamW
         merge_into(draft, PRICE_BOARD, price_board(weekly_quotes(batch)), "bucket", merge_boards)
         draft.publish()
 
-    return batch_writer(price_files, store, PRICE_BOARD, apply)
+    return StreamJob(price_files.sparkSession, batch_writer(price_files, store, PRICE_BOARD, apply))
 
 
-def products_star_writer(product_files: DataFrame, store: TableStore) -> DataStreamWriter:
+def products_star_job(product_files: DataFrame, store: TableStore) -> StreamJob:
     """Load product files as they land. A product keeps the key that it was first given."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         products.apply_product_files(store, batch, load_no=batch_no + 1)
 
-    return batch_writer(product_files, store, products.FACTS, apply)
+    writer = batch_writer(product_files, store, products.FACTS, apply)
+    return StreamJob(product_files.sparkSession, writer)
 
 
 def stream_latest_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the price files through the job that keeps each sender's latest price per grade."""
     store = TableStore(spark)
-    replay(spark, source, "price_files", partial(price_board_writer, store=store))
+    replay(spark, source, "price_files", partial(price_board_job, store=store))
     return store.read(PRICE_BOARD).drop("quotes", "bucket")
 
 
 def stream_product_star(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the product files through the continuous load; return facts with their products."""
     store = TableStore(spark)
-    replay(spark, source, "product_files", partial(products_star_writer, store=store))
+    replay(spark, source, "product_files", partial(products_star_job, store=store))
     star = store.read(products.FACTS).join(store.read(products.PRODUCTS), "producto_id", "left")
     return star.selectExpr(
         "file_id",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import accumulate, combinations, product
+from itertools import accumulate, combinations, dropwhile, product
 from random import Random
 
 import numpy as np
@@ -15,6 +15,7 @@ from mazorca.operators import columns, ordering
 from mazorca.operators.columns import literal_table
 from mazorca.operators.components import connected_components
 from mazorca.operators.dimensions import attach_key, attach_label, first_seen, number_members
+from mazorca.operators.merged_cells import Header, fill_down
 from mazorca.operators.quantiles import exact_quantiles
 from mazorca.operators.similarity import one_edit_links
 from mazorca.operators.versions import latest_per_key, version_history
@@ -58,18 +59,22 @@ def test_running_totals_carry_over_between_tasks(scattered):
     assert rows_of(totals.select("n", "total")) == list(enumerate(accumulate(amounts), start=1))
 
 
-@pytest.mark.parametrize("block_rows", [2, 16, ordering.BLOCK_ROWS])
-def test_fill_down_crosses_blocks_but_not_groups(scattered, block_rows):
+@pytest.mark.parametrize("header", [None, Header(title_rows=2, has_text="t")])
+@pytest.mark.parametrize("block_rows", [2, 16, None])
+def test_fill_down_crosses_blocks_but_no_sheets_or_headers(scattered, block_rows, header):
     random, rows, expected = Random(1), [], []
-    for group in range(3):
+    for sheet in range(40):
+        places = sorted(random.sample(range(-50, 150), random.choice([1, 3, 100])))
+        own = [(sheet, p, random.choice([*[None] * 5, p]), random.random() < 0.5) for p in places]
+        rows += own
+        if header:
+            own = list(dropwhile(lambda row: not row[-1], own[2:]))[1:]
         last = None
-        for position in sorted(random.sample(range(-500, 2500), 400)):
-            value = f"v{position}" if random.random() < 0.01 else None
-            last = value or last
-            rows.append((group, position, value))
-            expected.append((group, position, last))
-    filled = ordering.fill_down(scattered(rows, "g int, p int, v string"), ["v"], "g", "p", block_rows)
-    assert rows_of(filled) == expected
+        for _, place, value, has_text in own:
+            last = last if value is None else value
+            expected.append((sheet, place, last, has_text))
+    table = scattered(rows, "sheet int, p int, v int, t boolean")
+    assert rows_of(fill_down(table, ["v"], "sheet", "p", header, block_rows)) == expected
 
 
 def test_members_are_keyed_in_order_of_appearance_and_null_is_one(scattered):

@@ -11,7 +11,7 @@ from mazorca.incremental import products
 from mazorca.operators.columns import literal_table
 from mazorca.sources.landing import SCHEMAS
 from mazorca.streaming import exports, sheets
-from mazorca.streaming.inbox import catch_up, read_inbox
+from mazorca.streaming.inbox import read_inbox
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.inputs import price_file, product_file
 
@@ -23,7 +23,7 @@ def deliver(spark, store, tmp_path):
     def run(job, name, *rows):
         inbox = str(tmp_path / "inbox")
         literal_table(spark, rows, SCHEMAS[name]).write.parquet(inbox, mode="append")
-        catch_up(job(read_inbox(spark, inbox, name), store))
+        job(read_inbox(spark, inbox, name), store).catch_up()
 
     return run
 
@@ -41,10 +41,10 @@ def test_a_late_record_joins_two_deliveries_and_a_replay_counts_nothing_twice(
     def at(hour, minute):
         return 1, 1, 1, "1", "2,5", 9, datetime(2025, 1, 1, hour, minute)
 
-    deliver(exports.deliveries_writer, "export_rows", at(8, 0), at(9, 0), at(9, 31))
+    deliver(exports.deliveries_job, "export_rows", at(8, 0), at(9, 0), at(9, 31))
     assert store.read(exports.DELIVERIES).count() == 3
     forget_that_the_first_batch_finished(tmp_path)
-    deliver(exports.deliveries_writer, "export_rows", at(8, 30))
+    deliver(exports.deliveries_job, "export_rows", at(8, 30))
     assert rows_of(store.read(exports.DELIVERIES).drop("bucket")) == [
         (9, at(8, 0)[-1], at(9, 0)[-1], 3, 7.5),
         (9, at(9, 31)[-1], at(9, 31)[-1], 1, 2.5),
@@ -53,19 +53,19 @@ def test_a_late_record_joins_two_deliveries_and_a_replay_counts_nothing_twice(
 
 def test_a_late_price_file_corrects_but_does_not_displace(deliver, store, tmp_path):
     newest = price_file(1, 1, "2025-03-01", "2025;x;9;30", "2025;x;5;20")
-    deliver(sheets.price_board_writer, "price_files", newest)
+    deliver(sheets.price_board_job, "price_files", newest)
     forget_that_the_first_batch_finished(tmp_path)
     correction = price_file(2, 1, "2025-04-01", "2025;x;1;5", "2025;x;5;15")
     outdated = price_file(3, 1, "2025-02-01", "2025;x;9;99")
-    deliver(sheets.price_board_writer, "price_files", correction, outdated)
+    deliver(sheets.price_board_job, "price_files", correction, outdated)
     board = store.read(sheets.PRICE_BOARD)
     assert rows_of(board.select("valor_fob", "previous_price", "change_factor")) == [(30, 15, 2)]
 
 
 def test_product_keys_survive_a_replayed_batch(deliver, store, tmp_path):
-    deliver(sheets.products_star_writer, "product_files", product_file(5, "2025-01-01", "b"))
+    deliver(sheets.products_star_job, "product_files", product_file(5, "2025-01-01", "b"))
     forget_that_the_first_batch_finished(tmp_path)
-    deliver(sheets.products_star_writer, "product_files", product_file(1, "2025-01-02", "a", "b"))
+    deliver(sheets.products_star_job, "product_files", product_file(1, "2025-01-02", "a", "b"))
     facts = store.read(products.FACTS).select("file_id", "line_no", "producto_id")
     assert rows_of(facts) == [(1, 3, "P002"), (1, 4, "P001"), (5, 3, "P001")]
 
