@@ -37,7 +37,8 @@ def apply_product_files(
         known = draft.read(PRODUCTS)
         names, n_known = names.join(known, "nombre_producto", "left_anti"), known.count()
     members = number_members(names).withColumn("member_no", F.col("member_no") + n_known)
-    draft.append(PRODUCTS, product_dimension(members, rules).withColumn("first_load", F.lit(load_no)))
+    new_products = product_dimension(members, rules).withColumn("first_load", F.lit(load_no))
+    draft.append(PRODUCTS, new_products)
     keyed = attach_key(facts, draft.read(PRODUCTS), ["nombre_producto"], "producto_id")
     draft.append(FACTS, keyed.drop("nombre_producto"))
     draft.publish(label)
@@ -49,7 +50,7 @@ def extend_product_dimension(
     output: str | None = None,
     cutoffs: Sequence[date] = (date(2025, 1, 1),),
 ) -> DataFrame:
-    """Backfill the products star in loads divided at ``cutoffs``; return products and fact counts."""
+    """Backfill the products star in loads divided at ``cutoffs``, and return its dimension."""
     store = TableStore(spark, output)
     loads = batches_by_arrival(read_input(spark, source, "product_files"), cutoffs)
     for load_no, (_, files) in enumerate(loads, start=1):

@@ -51,12 +51,14 @@ _ALL = (
     warehouse.load_prices_star,
     warehouse.load_production_star,
     export_checks.quarantine_export_rows,
+    export_checks.sender_fault_rates,
     export_checks.profile_export_columns,
     export_checks.parse_locale_numbers,
     export_checks.detect_unit_shifts,
     export_checks.flag_unit_value_outliers,
     export_checks.delivery_lateness,
     file_checks.validate_price_headers,
+    file_checks.find_misdated_prices,
     file_checks.validate_product_files,
     file_checks.find_resent_files,
     keys.audit_star_keys,
@@ -70,6 +72,7 @@ _ALL = (
     incremental_exports.maintain_export_totals,
     incremental_exports.export_version_history,
     incremental_exports.diff_export_snapshots,
+    incremental_exports.export_revisions,
     incremental_prices.upsert_weekly_prices,
     incremental_prices.replace_price_years,
     incremental_products.extend_product_dimension,

@@ -7,9 +7,8 @@ the series' last quote. A linear regression learns how far prices then land from
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from mazorca.sources.landing import Source
 from mazorca.sources.price_sheets import read_quotes
 from mazorca.storage.scratch import new_folder, stage
 
-FEATURES = ["last_deviation", "market_momentum"]
+FEATURES = ("last_deviation", "market_momentum")
 
 # How many earlier quotes make up a series' usual offset.
 _MEMORY = 13
@@ -46,7 +45,8 @@ def price_features(quotes: DataFrame) -> DataFrame:
         "offset", F.expr("ln(valor_fob) - market_before - market_move")
     )
     recent = F.sort_array(F.collect_list("offset").over(series.rowsBetween(-_MEMORY, -1)))
-    remembered = offsets.withColumns({"recent": recent, "last_offset": F.lag("offset").over(series)})
+    last_offset = F.lag("offset").over(series)
+    remembered = offsets.withColumns({"recent": recent, "last_offset": last_offset})
     usual_offset = "(get(recent, (size(recent) - 1) div 2) + get(recent, size(recent) div 2)) / 2"
     return remembered.where("previous_price IS NOT NULL").selectExpr(
         *history.columns,
@@ -54,18 +54,17 @@ def price_features(quotes: DataFrame) -> DataFrame:
         f"last_offset - {usual_offset} AS raw_deviation",
         f"if(abs(raw_deviation) < {_SLIP}, raw_deviation, 0) AS last_deviation",
         "market_momentum",
-    )
+    ).drop("previous_week", "raw_deviation")
 
 
-def fit_price_model(features: DataFrame) -> PipelineModel:
+def fit_price_model(features: DataFrame) -> LinearRegressionModel:
     """Regress the distance of the log price from its anchor on ``FEATURES``."""
     examples = features.selectExpr(*FEATURES, "ln(valor_fob) - anchor AS surprise")
     examples = examples.where(f"abs(surprise) < {_SLIP}")
     # With this neutral example a model can be fitted without any history; it predicts the anchor.
     neutral = literal_table(features.sparkSession, [[0.0] * len(examples.columns)], examples.schema)
     regression = LinearRegression(labelCol="surprise", solver="normal", regParam=1e-6)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    return Pipeline(stages=[assembler, regression]).fit(examples.union(neutral))
+    return regression.fit(_with_vector(examples.union(neutral)))
 
 
 def forecast_weekly_prices(
@@ -73,9 +72,10 @@ def forecast_weekly_prices(
 ) -> DataFrame:
     """Fit on the years before ``test_year``, save the model, and predict every later quote."""
     model_path = model_path or new_folder(spark, "price-model")
-    features = price_features(read_quotes(spark, source))
+    features = stage(price_features(read_quotes(spark, source)))
     fit_price_model(features.where(F.col("anio") < test_year)).save(model_path)
-    predicted = PipelineModel.load(model_path).transform(features.where(F.col("anio") >= test_year))
+    later = _with_vector(features.where(F.col("anio") >= test_year))
+    predicted = LinearRegressionModel.load(model_path).transform(later)
     # The limits are those of a double; they only matter for absurd quotes.
     log_price = "least(greatest(anchor + prediction, -700), 700)"
     return predicted.selectExpr(
@@ -83,6 +83,10 @@ def forecast_weekly_prices(
     )
 
 
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
+
+
 def _market(history: DataFrame) -> DataFrame:
     """Per week: the mean change of all series, that of the week before, and the sum until then."""
     change = "ln(valor_fob) - ln(previous_price)"

@@ -41,11 +41,11 @@ def fit_category_model(labels: DataFrame) -> DataFrame:
         .groupBy("gram", F.col("reviewed_category").alias("category"))
         .agg(F.count("*").alias("n"))
     )
-    categories = counts.groupBy("category").agg(F.sum("n").alias("n_category"))
+    categories = stage(counts.groupBy("category").agg(F.sum("n").alias("n_category")))
     return counts.join(categories, "category").withColumns(
         {
             "n_gram": F.sum("n").over(Window.partitionBy("gram")),
-            "n_all": counts.select(F.sum("n")).scalar(),
+            "n_all": categories.select(F.sum("n_category")).scalar(),
         }
     )
 

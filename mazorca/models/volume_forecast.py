@@ -49,10 +49,11 @@ def fit_volume_model(history: DataFrame, year: int) -> DataFrame:
     growth = f"""greatest(-{_MAX_GROWTH}, least({_MAX_GROWTH},
         (coalesce(own_growth, pooled_growth) + pooled_growth) / 2))"""
     carried_forward = f"past.tonnes * pow({_DECAY} * exp({growth}), past.age)"
+    weighted_sum = f"aggregate(years, 0D, (so_far, past) -> so_far + {carried_forward})"
     smoothed = "share / 2 + (shares[(index + 11) % 12] + shares[(index + 1) % 12]) / 4"
     return countries.withColumn("pooled_growth", pooled.scalar()).selectExpr(
         "id_pais",
-        f"aggregate(years, 0D, (so_far, past) -> so_far + {carried_forward}) / weight_of_years level",
+        f"{weighted_sum} / weight_of_years AS level",
         f"transform(shares, (share, index) -> {smoothed}) AS season",
     )
 

@@ -75,7 +75,8 @@ def _inheritance(
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.withColumns({name: F.max(name).over(earlier) for name in columns})
     if header:
-        titles_left = F.greatest(header.title_rows - F.zeroifnull(F.sum("_n").over(earlier)), F.lit(0))
+        rows_before = F.zeroifnull(F.sum("_n").over(earlier))
+        titles_left = F.greatest(header.title_rows - rows_before, F.lit(0))
         carried = carried.withColumn("_header_at", F.get("_first_text", titles_left.cast("int")))
         carried = carried.withColumn("_header_at", F.min("_header_at").over(in_order))
     return carried.withColumns(

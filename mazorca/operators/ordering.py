@@ -52,7 +52,7 @@ def number_rows_within(
 ) -> DataFrame:
     """``row_number`` per group, for groups of any size."""
     numbered = number_rows(rows, [*group_by, *order_by], name)
-    starts = numbered.groupBy(*group_by).agg(F.min(name).alias("_start"))
+    starts = stage(numbered.groupBy(*group_by).agg(F.min(name).alias("_start")))
     placed = join_null_safe(numbered, starts, group_by)
     return placed.withColumn(name, F.col(name) - F.expr("_start - 1")).drop("_start")
 

@@ -72,7 +72,7 @@ def exact_quantiles(
 def exact_medians(
     rows: DataFrame, group_by: Sequence[str], medians: Mapping[str, str]
 ) -> DataFrame:
-    """The exact medians of several columns in the same passes; ``medians`` maps result to column."""
+    """The exact medians of several columns at once; ``medians`` maps result name to column."""
     pairs = ", ".join(f"{index}, `{column}`" for index, column in enumerate(medians.values()))
     stacked = rows.selectExpr(*group_by, f"stack({len(medians)}, {pairs}) AS (_column, _cell)")
     found = exact_quantiles(stacked, [*group_by, "_column"], "_cell", {"_median": 0.5})
@@ -115,7 +115,9 @@ def _divide(
     return parts.repartition(*group_by).withColumns(before).drop("_from")
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], bucket: str, amounts: list[str]) -> DataFrame:
+def _histogram(
+    values: DataFrame, keys: Sequence[str], bucket: str, amounts: list[str]
+) -> DataFrame:
     return (
         values.groupBy(*keys, F.expr(f"{bucket} AS _bucket"))
         .agg(

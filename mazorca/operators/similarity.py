@@ -41,7 +41,9 @@ def one_edit_links(
     )
     remainder = "concat(left(piece, position - 1), substr(piece, position + 1))"
     filed = positions.selectExpr(
-        "node", "position", *(f"xxhash64(around_{half}, {remainder}) hash_{half}" for half in (1, 2))
+        "node",
+        "position",
+        *(f"xxhash64(around_{half}, {remainder}) AS hash_{half}" for half in (1, 2)),
     )
 
     same_remainder = Window.partitionBy("hash_1", "hash_2").orderBy("position")

@@ -12,6 +12,7 @@ from pathlib import Path
 
 _SPACE = r"[\s\x0B\x85\pZ]"
 _NUMERAL = rf"^{_SPACE}*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_SPACE}*$"
+_DIGITS = rf"^{_SPACE}*([+-]?[0-9]+){_SPACE}*$"
 _DOUBLE = f"TRY_CAST(regexp_extract(replace({{}}, ',', '.'), '{_NUMERAL}', 1) AS DOUBLE)"
 _FINITE = f"nullif(nullif({_DOUBLE}, 'inf'::DOUBLE), '-inf'::DOUBLE)"
 
@@ -20,7 +21,7 @@ _SHORTHANDS = {
     "trimmed": f"regexp_replace({{}}, '^{_SPACE}+|{_SPACE}+$', '', 'g')",
     "plain_number": _FINITE,
     "grouped_number": _FINITE.format("replace({}, '.', '')"),
-    "whole_number": f"TRY_CAST(regexp_extract({{}}, '^{_SPACE}*([+-]?[0-9]+){_SPACE}*$', 1) AS INT)",
+    "whole_number": f"TRY_CAST(regexp_extract({{}}, '{_DIGITS}', 1) AS INT)",
     "unquoted": (
         """CASE WHEN regexp_full_match({0}, '"([^"]|"")*"') """
         """THEN replace(({0})[2:-2], '""', '"') ELSE {0} END"""

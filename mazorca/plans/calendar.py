@@ -22,7 +22,8 @@ def calendar_of(period_list: DataFrame) -> DataFrame:
     valid = period_list.withColumn("month_no", month_number("mes")).where(
         f"id_periodo != 0 AND anio BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND month_no IS NOT NULL"
     )
-    months = valid.groupBy("id_periodo").agg(F.expr("min(make_date(anio, month_no, 1)) month_start"))
+    earliest = F.expr("min(make_date(anio, month_no, 1)) AS month_start")
+    months = valid.groupBy("id_periodo").agg(earliest)
     return months.selectExpr(
         "*",
         "year(month_start) AS anio",

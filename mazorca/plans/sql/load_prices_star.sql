@@ -7,7 +7,9 @@ WITH filled AS (
         coalesce(mes, '0') AS mes,
         coalesce(semana, '0') AS week_text,
         unnest([1, 2, 3]) AS id_grado,
-        unnest([coalesce(cell, '0') FOR cell IN [cacao_grado_1, cacao_grado_2, cacao_grado_3]]) price
+        unnest([
+            coalesce(cell, '0') FOR cell IN [cacao_grado_1, cacao_grado_2, cacao_grado_3]
+        ]) AS price
     FROM read_price_files
 ),
 numbered AS (

@@ -35,7 +35,8 @@ def cluster_names(names: DataFrame) -> DataFrame:
     )
     forms = spelled.groupBy("form").agg(F.min("name_id").alias("node"))
     # Every form turns into a row per character, so even a short list is worth all cores.
-    n_tasks = max(spelled.rdd.getNumPartitions(), names.sparkSession.sparkContext.defaultParallelism)
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(spelled.rdd.getNumPartitions(), cores)
     links = one_edit_links(forms.repartition(n_tasks, "node"), "node", "form")
     cluster_of_form = forms.join(connected_components(links), "node", "left").selectExpr(
         "form", "coalesce(component, node) AS cluster"

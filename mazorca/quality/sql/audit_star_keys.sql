@@ -15,7 +15,8 @@ judged AS (
         declared.*,
         own.key_value,
         own.n,
-        own.key_value IS NOT NULL AND if(key_kind = 'primary', own.n > 1, target.n IS NULL) AS is_bad
+        own.key_value IS NOT NULL
+            AND if(key_kind = 'primary', own.n > 1, target.n IS NULL) AS is_bad
     FROM declared
     LEFT JOIN counted AS own USING (table_name, column_name)
     LEFT JOIN counted AS target

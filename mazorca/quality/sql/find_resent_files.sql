@@ -1,7 +1,8 @@
 -- uses: decoded_product_files
 WITH files AS (
     SELECT
-        'price_files' AS source_table, file_id, sender_id, received_at, encode(file_text) AS content,
+        'price_files' AS source_table, file_id, sender_id, received_at,
+        encode(file_text) AS content,
         regexp_replace(file_text, '^\x{FEFF}', '') AS text
     FROM price_files
     UNION ALL

@@ -131,7 +131,8 @@ def price_volume_correlation(
         .selectExpr("*", f"explode(sequence(0, {max_lag})) AS lag_months")
         .withColumn("month_start", F.add_months("price_month", "lag_months"))
     )
-    pairs = monthly_tonnage(spark, source).withColumn("y", F.ln("tonnes")).join(prices, "month_start")
+    tonnage = monthly_tonnage(spark, source).withColumn("y", F.ln("tonnes"))
+    pairs = tonnage.join(prices, "month_start")
     fits = pairs.groupBy("id_pais", "lag_months").agg(
         F.count("*").alias("n_months"),
         F.covar_pop("x", "y").alias("covariance"),

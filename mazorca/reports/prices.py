@@ -1,4 +1,4 @@
-"""Reports on weekly prices. A series is the quotes of one sender and grade, one per week at most."""
+"""Reports on weekly prices. A series is the quotes of one sender and grade, one a week at most."""
 
 from __future__ import annotations
 

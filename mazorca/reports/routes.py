@@ -15,7 +15,7 @@ ROUTE = ("sender_id", "id_pais")
 
 
 def destination_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """How much each sender depends on few destinations per year: Herfindahl index and top shares."""
+    """How much each sender depends on a few destinations per year: top shares and their HHI."""
     routes = _sales(spark, source).groupBy("anio", *ROUTE).agg(F.sum(VALUE).alias("value"))
     sender_year = Window.partitionBy("sender_id", "anio")
     by_value = sender_year.orderBy(F.round("value", 4).desc(), "id_pais")
@@ -75,7 +75,9 @@ def export_price_index(spark: SparkSession, source: Source) -> DataFrame:
     )
     route_history = Window.partitionBy(*ROUTE).orderBy("month_start")
     earlier = {"base_month": "month_start", "p0": "p1", "q0": "q1"}
-    paired = routes.withColumns({new: F.lag(old).over(route_history) for new, old in earlier.items()})
+    paired = routes.withColumns(
+        {name: F.lag(current).over(route_history) for name, current in earlier.items()}
+    )
     comparisons = paired.groupBy("month_start", "base_month").agg(
         F.count("*").alias("n_routes"),
         F.expr("try_divide(sum(p1 * q0), sum(p0 * q0)) AS laspeyres"),

@@ -15,7 +15,8 @@ from mazorca.storage.tables import TableStore
 
 ID_SKETCHES = "export_id_sketches"
 
-# A theta sketch keeps the 2**13 least hashes: exact below that, with a standard error of 1.1% above.
+# A theta sketch keeps the 2**13 least hashes. It is exact up to that many ids, and beyond them has
+# a standard error of 1.1%.
 _LOG_ID_SKETCH_SIZE = 13
 
 # A KLL sketch of this size misses a rank by less than 0.1% in 99 cases of 100.
@@ -95,7 +96,7 @@ def approx_frequent_products(
             F.expr(f"approx_top_k_accumulate(producto, {n_counters}) AS sketch"),
         )
     )
-    # Grouping by a constant gives no row, rather than a sketch without a type, if there are no lines.
+    # Without any lines, grouping by a constant gives no row rather than an unusable sketch.
     summary = parts.groupBy(F.lit(True)).agg(
         F.sum("n_lines").alias("total_lines"),
         F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"),

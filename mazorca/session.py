@@ -25,6 +25,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share their readers, and so most of their generated code. It is compiled once if
+    # the cache has room for it and streams do not each get a class loader of their own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SETTINGS_LOCK = threading.Lock()

@@ -14,7 +14,7 @@ from mazorca.functions.delimited import (
 )
 from mazorca.functions.numbers import plain_number, whole_number
 from mazorca.functions.text import normalise_header
-from mazorca.operators.columns import with_parsed
+from mazorca.operators.columns import require_columns, with_parsed
 from mazorca.operators.reshape import unnest, unpivot_numbered
 from mazorca.sources.landing import Source, read_input
 
@@ -69,6 +69,13 @@ def price_rows(files: DataFrame) -> DataFrame:
     return lines.withColumns(cells).drop("header", "places", "line", "cells")
 
 
+def dated_rows(files: DataFrame) -> DataFrame:
+    """The ``price_rows`` that name a real ISO week, with typed year and week and its Monday."""
+    rows = with_parsed(price_rows(files), anio=whole_number("anio"), semana=whole_number("semana"))
+    weeks = with_parsed(rows, week_start=iso_week_start(F.col("anio"), F.col("semana")))
+    return weeks.where("week_start IS NOT NULL")
+
+
 def quoted_weeks(files: DataFrame) -> DataFrame:
     """One row per sender and ISO week, with the winning offer of each grade in its column.
 
@@ -76,11 +83,7 @@ def quoted_weeks(files: DataFrame) -> DataFrame:
     above zero. Grades stay side by side until after the shuffle, which so moves a third as many
     rows, and a reader of one grade does not parse the others.
     """
-    rows = with_parsed(price_rows(files), anio=whole_number("anio"), semana=whole_number("semana"))
-    weeks = with_parsed(rows, week_start=iso_week_start(F.col("anio"), F.col("semana")))
-    priced = weeks.where("week_start IS NOT NULL").withColumns(
-        {name: plain_number(name) for name in GRADE_COLUMNS}
-    )
+    priced = dated_rows(files).withColumns({name: plain_number(name) for name in GRADE_COLUMNS})
     precedence = ", ".join(QUOTE_PRECEDENCE)
     return priced.groupBy("sender_id", "week_start", "anio", "semana").agg(
         *(

@@ -1,10 +1,6 @@
 -- Every valid price of every file: above zero, and for a week that its year has.
--- uses: read_price_files
-WITH weeks AS (
-    SELECT monday::DATE AS week_start, isoyear(monday)::INT AS anio, week(monday)::INT AS semana
-    FROM generate_series(DATE '1900-01-01', DATE '2100-12-31', INTERVAL 7 DAY) AS days (monday)
-),
-cells AS (
+-- uses: read_price_files, iso_weeks
+WITH cells AS (
     SELECT
         file_id,
         line_no,
@@ -18,6 +14,6 @@ SELECT
     sender_id, id_grado, week_start, anio, semana, plain_number(price) AS valor_fob,
     file_id, line_no, received_at
 FROM cells
-JOIN weeks USING (anio, semana)
+JOIN iso_weeks USING (anio, semana)
 JOIN price_files USING (file_id)
 WHERE valor_fob > 0

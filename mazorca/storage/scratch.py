@@ -34,9 +34,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet in the shared folder, and read them back.
 
-    This cuts the lineage in a way that survives lost executors. Compared with ``checkpoint()``
-    later steps read only the columns they need, and joins are planned from the true size.
-    The files last until the application ends.
+    This cuts the lineage in a way that survives lost executors. Unlike after ``checkpoint()``,
+    later steps read only the columns they need, and joins are planned from the true size. That is
+    why small aggregates are staged before they are joined back: Spark would otherwise shuffle the
+    large side by their few keys. The files last until the application ends.
     """
     spark = rows.sparkSession
     path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"

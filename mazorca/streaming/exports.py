@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from mazorca.functions.numbers import plain_number, total
 from mazorca.incremental.merge import key_bucket, merge_into
@@ -25,10 +26,6 @@ MONTHLY_TOTALS, ARRIVAL_WINDOWS, DELIVERIES = "monthly_totals", "arrival_windows
 WINDOW_DAYS = 7
 DELIVERY_GAP = "30 minutes"
 
-# Every state partition writes files with every batch, so a state that the calendar and the list
-# of countries keep small should not be divided as finely as the records are.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
-
 # A state that grows with the records belongs on disk, where counting it costs a read per write.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,7 +59,7 @@ def monthly_totals_job(
         store.replace(MONTHLY_TOTALS, named.selectExpr(*columns))
 
     writer = batch_writer(totals, store, MONTHLY_TOTALS, publish).outputMode("complete")
-    return StreamJob(records.sparkSession, writer, _SMALL_STATE)
+    return _with_small_state(records.sparkSession, writer)
 
 
 def distinct_records_job(records: DataFrame, folder: str) -> StreamJob:
@@ -111,7 +108,7 @@ def arrival_windows_job(records: DataFrame, store: TableStore) -> StreamJob:
         store.replace(ARRIVAL_WINDOWS, windows)
 
     writer = batch_writer(days, store, ARRIVAL_WINDOWS, publish).outputMode("complete")
-    return StreamJob(records.sparkSession, writer, _SMALL_STATE)
+    return _with_small_state(records.sparkSession, writer)
 
 
 def merge_deliveries(pieces: DataFrame) -> DataFrame:
@@ -186,3 +183,10 @@ def stream_delivery_sessions(spark: SparkSession, source: Source) -> DataFrame:
     store = TableStore(spark)
     replay(spark, source, "export_rows", partial(deliveries_job, store=store))
     return store.read(DELIVERIES).drop("bucket")
+
+
+def _with_small_state(spark: SparkSession, writer: DataStreamWriter) -> StreamJob:
+    # Every state partition writes files with every batch, so a state that the calendar and the
+    # list of countries keep small should not be divided as finely as the records are.
+    setting = "spark.sql.shuffle.partitions"
+    return StreamJob(spark, writer, {setting: str(max(2, int(spark.conf.get(setting)) // 64))})

@@ -80,7 +80,8 @@ def test_lines_end_at_lf_or_crlf_and_skipped_ones_are_counted(spark):
 
 def test_trim_removes_exactly_the_unicode_white_space(spark):
     # Python also counts four control characters as space, which Unicode does not.
-    spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace() and not "\x1c" <= c <= "\x1f"]
+    characters = map(chr, range(sys.maxunicode))
+    spaces = [c for c in characters if c.isspace() and not "\x1c" <= c <= "\x1f"]
     kept = ["\x1c", "\N{ZERO WIDTH SPACE}", BOM, "à"]
     assert set(evaluate(spark, text.trim, [f"{c}a b{c}" for c in spaces])) == {"a b"}
     assert evaluate(spark, text.trim, kept) == kept
@@ -108,5 +109,6 @@ def test_iso_weeks_agree_with_python_for_every_year(spark):
         return date.fromisocalendar(year, week, 1) if has_week and 1900 <= year <= 2100 else None
 
     weeks = [(year, week) for year in range(1899, 2102) for week in (0, 1, 27, 52, 53, 54)]
-    found = evaluate(spark, lambda pair: dates.iso_week_start(pair[0], pair[1]), weeks, "array<int>")
+    pair_type = "array<int>"
+    found = evaluate(spark, lambda both: dates.iso_week_start(both[0], both[1]), weeks, pair_type)
     assert found == [expected(*week) for week in weeks]

@@ -43,7 +43,8 @@ def test_batching_order_and_repeats_do_not_matter(
 
 
 def test_appending_binds_by_position_once_and_keeps_earlier_files(spark, store):
-    rows = literal_table(spark, [(1, None, 2, "", "2,5")], "a int, b int, c int, d string, e string")
+    other_names = "a int, b int, c int, d string, e string"
+    rows = literal_table(spark, [(1, None, 2, "", "2,5")], other_names)
     exports.apply_append(store, rows, "monday")
     first_files = set(store.read("fact_exportaciones_pais").inputFiles())
     for label in ("tuesday", "monday"):
@@ -100,7 +101,8 @@ def test_an_edition_replaces_its_senders_year_and_nothing_else(batch, store):
         (1, 2024, 3, 13.0),
         (2, 2024, 1, 20.0),
     ]
-    assert {file.split("/")[-2] for file in files_before & set(stored.inputFiles())} == {"anio=2023"}
+    untouched = files_before & set(stored.inputFiles())
+    assert {file.split("/")[-2] for file in untouched} == {"anio=2023"}
 
 
 def test_later_loads_continue_the_product_keys(batch, store):

@@ -45,20 +45,23 @@ def test_the_market_index_is_the_least_squares_solution(spark, folder):
 def test_unconnected_weeks_get_their_own_level(spark):
     weeks = [date(2025, 1, 6) + timedelta(weeks=n) for n in range(3)]
     quotes = [(1, weeks[0], 10.0), (2, weeks[0], 40.0), (2, weeks[1], 80.0), (3, weeks[2], 7.0)]
-    found = market_index(literal_table(spark, quotes, "sender_id long, week_start date, valor_fob double"))
+    schema = "sender_id long, week_start date, valor_fob double"
+    found = market_index(literal_table(spark, quotes, schema))
     prices = [row[2:] for row in rows_of(found)]
     np.testing.assert_allclose(prices, [(20, 20), (80, 40), (7, 7)])
 
 
 def test_balancing_equals_ten_sweeps_in_pandas(spark, folder):
     cell = ["anio", "sender_id", "id_pais"]
-    actual = weighed_facts(folder).groupby(cell, as_index=False).agg(actual_t=("peso_t_miles", "sum"))
+    actual = weighed_facts(folder).groupby(cell).peso_t_miles.sum().reset_index(name="actual_t")
     routes = actual.assign(anio=actual.anio + 1).rename(columns={"actual_t": "previous_t"})
     for side in cell[1:]:
-        routes = routes.merge(actual.groupby(["anio", side]).actual_t.sum().reset_index(name=f"{side}_t"))
+        totals = actual.groupby(["anio", side]).actual_t.sum()
+        routes = routes.merge(totals.reset_index(name=f"{side}_t"))
     routes["expected_t"] = routes.previous_t
     for side in cell[1:] * 10:
-        routes.expected_t *= routes[f"{side}_t"] / routes.groupby(["anio", side]).expected_t.transform("sum")
+        reached = routes.groupby(["anio", side]).expected_t.transform("sum")
+        routes.expected_t *= routes[f"{side}_t"] / reached
     expected = routes.merge(actual, how="left").fillna(0).sort_values(cell, ignore_index=True)
     found = balance_trade_matrix(spark, folder).toPandas().sort_values(cell, ignore_index=True)
     pd.testing.assert_frame_equal(found, expected[found.columns], rtol=1e-9)
@@ -92,7 +95,7 @@ def test_volume_forecasts_beat_a_twelfth_of_the_year_before(spark, large_data):
     assert errors.forecast_t < 0.9 * errors.baseline_t
 
 
-def test_volume_forecasts_cover_every_destination_and_ignore_their_year(spark, awkward_data, tmp_path):
+def test_volume_forecasts_are_complete_and_ignore_their_own_year(spark, awkward_data, tmp_path):
     facts = weighed_facts(awkward_data)
     forecasts = forecast_destination_volumes(spark, awkward_data)
     assert forecasts.count() == 12 * facts[facts.anio < 2025].id_pais.nunique()
@@ -155,7 +158,8 @@ def test_every_harvested_detail_line_gets_an_estimate(spark, awkward_data):
     is_late = lines.anio.astype(float) >= 2025
     roles = np.select([lines.produccion_tm.isna(), is_late], ["impute", "test"], "train")
     found = rows_of(impute_missing_production(spark, awkward_data))
-    assert [row[:3] for row in found] == sorted(zip(lines.file_id, lines.line_no, roles, strict=True))
+    expected = zip(lines.file_id, lines.line_no, roles, strict=True)
+    assert [row[:3] for row in found] == sorted(expected)
     assert all(0 <= row[-1] < math.inf for row in found)
 
 
@@ -181,7 +185,8 @@ def test_learned_categories_beat_the_keywords(spark, sample_data):
 def test_every_product_gets_a_category_and_only_agreed_labels_count(spark, awkward_data):
     found = rows_of(learn_product_categories(spark, awkward_data))
     facts = sql_frame("product_facts", awkward_data)
-    assert [row[:2] for row in found] == sorted(set(zip(facts.nombre_producto, facts.categoria, strict=True)))
+    products = set(zip(facts.nombre_producto, facts.categoria, strict=True))
+    assert [row[:2] for row in found] == sorted(products)
     labels = {name: label for name, _, label, _ in found if label}
     assert labels == {"": "Otros", "Café verde": "Café", "Coliflor": "Otros"}
     assert all(predicted for *_, predicted in found)
@@ -192,4 +197,5 @@ def test_a_name_is_predicted_without_its_own_label(spark, tmp_path, own_label):
     labels = {"Café molido": "Café", "Teca": "Madera", "Café verde": own_label, "Xyzzy": own_label}
     files = [product_file(1, "2025-01-01", "Café verde", "Xyzzy")]
     folder = write_inputs(tmp_path, product_files=files, product_labels=list(labels.items()))
-    assert [row[-1] for row in rows_of(learn_product_categories(spark, folder))] == ["Café", "Otros"]
+    found = rows_of(learn_product_categories(spark, folder))
+    assert [predicted for *_, predicted in found] == ["Café", "Otros"]

@@ -35,7 +35,8 @@ def scattered(scattered_spark):
 def test_binding_casts_by_position_and_stores_no_nan(spark):
     rows = literal_table(spark, [("7", float("nan")), ("x", 1.5)], "b string, a double")
     bound = columns.bind_by_position(rows, StructType.fromDDL("a int, b double"))
-    assert (bound.dtypes, bound.collect()) == ([("a", "int"), ("b", "double")], [(7, None), (None, 1.5)])
+    assert bound.dtypes == [("a", "int"), ("b", "double")]
+    assert bound.collect() == [(7, None), (None, 1.5)]
     with pytest.raises(ValueError, match="expected 1 columns, found 2"):
         columns.bind_by_position(rows, StructType.fromDDL("a int"))
 
@@ -119,7 +120,8 @@ def test_the_latest_row_wins_with_its_nulls(spark):
 
 def test_history_opens_a_version_on_change_only(spark):
     arrivals = [(1, 1, "a"), (1, 2, "a"), (1, 3, None), (1, 4, None), (1, 4, "a")]
-    history = version_history(literal_table(spark, arrivals, "id int, at int, v string"), "id", "at", ["v"])
+    table = literal_table(spark, arrivals, "id int, at int, v string")
+    history = version_history(table, "id", "at", ["v"])
     assert rows_of(history) == [
         (1, 1, "a", 1, 3, False),
         (1, 2, None, 3, 4, False),
@@ -129,10 +131,8 @@ def test_history_opens_a_version_on_change_only(spark):
 
 def test_history_of_busy_keys_equals_that_of_a_plain_window(scattered):
     random = Random(3)
-    rows = [
-        (random.choice([1, 2, random.randrange(200)]), random.randrange(300), random.choice([1, 2, None]))
-        for _ in range(1200)
-    ]
+    keys = [random.choice([1, 2, random.randrange(200)]) for _ in range(1200)]
+    rows = [(key, random.randrange(300), random.choice([1, 2, None])) for key in keys]
     table = scattered(rows, "id int, at int, v int")
     in_blocks = version_history(table, "id", "at", ["v"], block_rows=8)
     assert_same_rows(in_blocks, version_history(table, "id", "at", ["v"]))
@@ -141,7 +141,8 @@ def test_history_of_busy_keys_equals_that_of_a_plain_window(scattered):
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     edges = [(n, n + 1) for n in range(400)] + [(1000, 1000 + n) for n in range(300)] + [(-1, -1)]
     found = defaultdict(set)
-    for node, component in connected_components(literal_table(spark, edges, "a long, b long")).collect():
+    graph = literal_table(spark, edges, "a long, b long")
+    for node, component in connected_components(graph).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of([], edges)
 

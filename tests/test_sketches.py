@@ -57,6 +57,8 @@ def test_frequent_names_are_found_among_more_names_than_there_are_counters(spark
     names = list(Counter(common).elements())
     names += [f"Único {number}" for number in range(n_lines - len(names))]
     files = [product_file(n, "2025-01-01", *names[n::n_files]) for n in range(n_files)]
-    found = rows_of(sketches.approx_frequent_products(spark, write_inputs(tmp_path, product_files=files)))
-    assert [(name, total) for name, _, total in found] == [(n, n_lines) for n in ("", "Cacao", "Justo")]
+    folder = write_inputs(tmp_path, product_files=files)
+    found = rows_of(sketches.approx_frequent_products(spark, folder))
+    assert [name for name, _, _ in found] == ["", "Cacao", "Justo"]
+    assert {total for _, _, total in found} == {n_lines}
     assert all(abs(lines - common[name]) <= 0.00025 * n_lines for name, lines, _ in found)
