@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,12 @@ class FileSystem:
         """Whether a path, which may have wildcards, names anything."""
         return bool(self._fs.globStatus(self._path(pattern)))
 
+    def last_file(self, folder: str, suffix: str) -> str | None:
+        """The file with this suffix whose name sorts last, without fetching all the names."""
+        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/*{suffix}"
+        found = self._fs.globStatus(self._path(pattern))
+        return found[-1].getPath().toString() if found else None
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is absent."""
         if not self.exists(folder):

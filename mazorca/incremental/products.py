@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from mazorca.incremental.merge import batches_by_arrival
 from mazorca.operators.dimensions import attach_key, first_seen, number_members
 from mazorca.plans.stars import product_dimension
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.product_sheets import DEFAULT_RULES, ProductRules, product_facts
-from mazorca.storage.scratch import stage
 from mazorca.storage.tables import TableStore
 
 PRODUCTS, FACTS = "dim_producto", "fact_exportaciones"

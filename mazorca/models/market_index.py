@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.operators.columns import literal_table
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source
 from mazorca.sources.price_sheets import read_top_grade_quotes
-from mazorca.storage.scratch import stage
 
 # Senders are expanded to dense rows this many at a time.
 _SENDERS_PER_STEP = 1024

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from mazorca.operators.columns import literal_table
 from mazorca.reports.prices import SERIES
+from mazorca.scratch import new_folder, stage
 from mazorca.sources.landing import Source
 from mazorca.sources.price_sheets import read_quotes
-from mazorca.storage.scratch import new_folder, stage
 
 FEATURES = ("last_deviation", "market_momentum")
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from mazorca.functions.text import trim
 from mazorca.operators.partitions import over_all_cores
+from mazorca.scratch import stage
 from mazorca.session import concurrently
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.product_sheets import DEFAULT_RULES, read_product_facts
-from mazorca.storage.scratch import stage
 from mazorca.storage.tables import TableStore
 
 MODEL_TABLE = "category_model"

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.functions.text import fold
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source
 from mazorca.sources.production_reports import IS_DETAIL, read_production_reports
-from mazorca.storage.scratch import stage
 from mazorca.storage.tables import Draft, TableStore
 
 FACTORS = ("tipo_cultivo", "region", "provincia")

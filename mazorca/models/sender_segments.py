@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.operators.quantiles import exact_medians
+from mazorca.scratch import new_folder, stage
 from mazorca.session import concurrently
 from mazorca.sources.exports import WEIGHT, read_export_facts, with_unit_value
 from mazorca.sources.landing import Source
-from mazorca.storage.scratch import new_folder, stage
 
 TRAITS = ("median_weight", "median_unit_value", "n_countries")
 

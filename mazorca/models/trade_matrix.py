@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from mazorca.operators.joins import broadcast_if_few
 from mazorca.plans.calendar import read_dated_facts
+from mazorca.scratch import stage
 from mazorca.sources.exports import WEIGHT
 from mazorca.sources.landing import Source
-from mazorca.storage.scratch import stage
 
 _CELL = ["anio", "sender_id", "id_pais"]
 _SENDER, _COUNTRY = ["anio", "sender_id"], ["anio", "id_pais"]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.reports.destinations import monthly_tonnage
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source
-from mazorca.storage.scratch import stage
 from mazorca.storage.tables import TableStore
 
 # One delivery weighed in quintals can multiply a month. For fitting, a month counts with at most

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mazorca.storage.scratch import stage
+from mazorca.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mazorca.operators.joins import join_null_safe
-from mazorca.storage.scratch import stage
+from mazorca.scratch import stage
 
 Order = Sequence[Column | str]
 

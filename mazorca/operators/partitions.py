@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def tasks_for(scan: DataFrame) -> int:
+    """The number of splits of a file scan, or of cores if there are more of those."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a file scan by a unique key if it has fewer splits than there are cores.
 

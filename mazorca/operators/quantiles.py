@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mazorca.operators.joins import join_null_safe
-from mazorca.storage.scratch import stage
+from mazorca.scratch import stage
 
 # A range with at most this many values is listed; a larger one is cut into this many parts.
 FANOUT = 8192
 
-# The first histogram has no bounds to go by. Its buckets are about 0.4% wide at any magnitude.
+# The first histogram has no bounds to go by. Its buckets widen with the values, to 0.4% of them.
 _LOG_BUCKET = "floor(signum(_value) * log1p(abs(_value)) * 256)"
 
 _HOLDS_HALF_THE_WEIGHT = (

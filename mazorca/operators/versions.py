@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mazorca.operators.ordering import BLOCK_ROWS, number_rows_within, with_neighbours
-from mazorca.storage.scratch import stage
+from mazorca.scratch import stage
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -12,9 +12,9 @@ from mazorca.operators.dimensions import attach_label
 from mazorca.plans.calendar import read_all_facts_with_dates
 from mazorca.plans.model import FACT_COUNTRIES
 from mazorca.plans.stars import country_dimension
+from mazorca.scratch import new_folder, stage
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.product_sheets import DEFAULT_RULES, read_product_facts
-from mazorca.storage.scratch import new_folder, stage
 from mazorca.storage.spreadsheets import write_sheets
 from mazorca.storage.tables import TableStore
 

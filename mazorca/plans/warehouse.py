@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -71,16 +70,14 @@ def run_jobs(
     first job that fails stops the run: it and the jobs after it leave their tables as they were.
     Starting again with the same ``run_id`` skips the jobs that this run has already published.
     """
-    spark, run_id = database.spark, run_id or uuid.uuid4().hex
     applied = database.store.manifest().applied
     pending = [job for job in jobs if _job_label(run_id, job) not in applied]
-    require_inputs(spark, source, [name for job in pending for name in job.inputs])
+    require_inputs(database.spark, source, [name for job in pending for name in job.inputs])
     database.require_replaceable(table.name for job in pending for table in job.tables)
 
-    attempt = applied.get(f"run {run_id}", {}).get("attempt", 0) + 1
-    database.store.draft().publish(f"run {run_id}", attempt=attempt)
+    attempt = _record_attempt(database, run_id) if run_id else 1
     builds = (partial(_write_star, database, source, job) for job in pending)
-    with in_background(spark, *builds) as futures:
+    with in_background(database.spark, *builds) as futures:
         drafts = dict(zip(pending, futures, strict=True))
         for job in jobs:
             if job in drafts:
@@ -155,7 +152,6 @@ def loaded_database(
     spark: SparkSession, source: Source, name: str | None = None, jobs: Sequence[Job] = JOBS
 ) -> Database:
     """Run the jobs into the named database, or into a new one."""
-    require_inputs(spark, source, [input_name for job in jobs for input_name in job.inputs])
     database = Database(spark, name)
     run_jobs(database, source, jobs)
     return database
@@ -218,5 +214,12 @@ def _write_star(database: Database, source: Source, job: Job) -> Draft:
     return draft
 
 
-def _job_label(run_id: str, job: Job) -> str:
-    return f"run {run_id}: {job.name}"
+def _record_attempt(database: Database, run_id: str) -> int:
+    label = f"run {run_id}"
+    attempt = database.store.manifest().applied.get(label, {}).get("attempt", 0) + 1
+    database.store.draft().publish(label, attempt=attempt)
+    return attempt
+
+
+def _job_label(run_id: str | None, job: Job) -> str | None:
+    return f"run {run_id}: {job.name}" if run_id else None

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.operators.columns import literal_table
+from mazorca.operators.joins import join_null_safe
 from mazorca.plans.model import Table
 from mazorca.plans.warehouse import TABLES, loaded_database, stored_rows
 from mazorca.sources.landing import Source
@@ -16,43 +18,57 @@ from mazorca.storage.catalog import Database
 
 AUDIT_TABLE = "audit_bad_keys"
 
-_WHICH_KEY = ["table_name", "column_name"]
+_KEY_AND_VALUE = ["key_no", "number", "text"]
 
 
-def bad_key_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each repeated primary key and each orphan foreign key, as text, with its ``n_rows``."""
-    primary = _key_values(tables, ((table, table.key) for table in tables))
-    foreign = _key_values(tables, ((fact, dim.key) for fact in tables for dim in fact.dimensions))
-    known = _key_values(tables, ((dim, dim.key) for fact in tables for dim in fact.dimensions))
+class _Key(NamedTuple):
+    """The column of ``table`` that holds primary keys of ``owner``."""
 
-    def counted(values: DataFrame) -> DataFrame:
-        present = values.where("key_value IS NOT NULL")
-        return present.groupBy(*_WHICH_KEY, "key_value").agg(F.count("*").alias("n_rows"))
+    key_no: int
+    table: Table
+    owner: Table
 
-    orphans = counted(foreign).join(known, ["column_name", "key_value"], "left_anti")
-    return counted(primary).where("n_rows > 1").unionByName(orphans)
+    @property
+    def kind(self) -> str:
+        return "primary" if self.table == self.owner else "foreign"
+
+
+def bad_key_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each repeated primary key and each orphan foreign key, as text, with its ``n_rows``."""
+    keys = _declared_keys(tables)
+    primary = [key for key in keys if key.kind == "primary"]
+    foreign = [key for key in keys if key.kind == "foreign"]
+
+    def counted(some_keys: list[_Key]) -> DataFrame:
+        present = _key_values(tables, some_keys).dropna(how="all", subset=["number", "text"])
+        return present.groupBy(*_KEY_AND_VALUE).agg(F.count("*").alias("n_rows"))
+
+    known = _key_values(tables, (key._replace(table=key.owner) for key in foreign))
+    orphans = join_null_safe(counted(foreign), known, _KEY_AND_VALUE, "left_anti")
+    bad = counted(primary).where("n_rows > 1").union(orphans)
+    return bad.join(_key_names(bad.sparkSession, keys), "key_no").selectExpr(
+        "table_name", "column_name", "coalesce(text, string(number)) AS key_value", "n_rows"
+    )
 
 
 def key_summary(tables: Mapping[Table, DataFrame], bad_values: DataFrame) -> DataFrame:
     """One row per declared key, also of an empty table, with its null and bad values counted."""
-    declared = [
-        (table, owner.key, "primary" if owner is table else "foreign")
-        for table in tables
-        for owner in (table, *table.dimensions)
-    ]
-    keys = literal_table(
-        bad_values.sparkSession,
-        [(table.name, column, kind) for table, column, kind in declared],
-        "table_name string, column_name string, key_kind string",
+    keys = _declared_keys(tables)
+    sizes = (
+        _key_values(tables, keys)
+        .groupBy("key_no")
+        .agg(F.count("*").alias("n_rows"), F.expr("count(*) - count(number) - count(text) n_null"))
     )
-    values = _key_values(tables, ((table, column) for table, column, _ in declared))
-    sizes = values.groupBy(*_WHICH_KEY).agg(
-        F.count("*").alias("n_rows"), F.count_if(F.isnull("key_value")).alias("n_null")
-    )
-    findings = bad_values.groupBy(*_WHICH_KEY).agg(
+    findings = bad_values.groupBy("table_name", "column_name").agg(
         F.count("*").alias("n_bad_values"), F.sum("n_rows").alias("n_bad_rows")
     )
-    return keys.join(sizes, _WHICH_KEY, "left").join(findings, _WHICH_KEY, "left").fillna(0)
+    return (
+        _key_names(bad_values.sparkSession, keys)
+        .join(sizes, "key_no", "left")
+        .join(findings, ["table_name", "column_name"], "left")
+        .drop("key_no")
+        .fillna(0)
+    )
 
 
 def audit_keys(database: Database) -> DataFrame:
@@ -67,14 +83,27 @@ def audit_star_keys(spark: SparkSession, source: Source, database: str | None =
     return audit_keys(loaded_database(spark, source, database))
 
 
-def _key_values(tables: Mapping[Table, DataFrame], keys: Iterable[tuple[Table, str]]) -> DataFrame:
-    # In this long form all keys share one shuffle, rather than needing one each.
-    columns = (
-        tables[table].selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{column}' AS column_name",
-            f"string({column}) AS key_value",
-        )
-        for table, column in keys
+def _declared_keys(tables: Iterable[Table]) -> list[_Key]:
+    pairs = ((table, owner) for table in tables for owner in (table, *table.dimensions))
+    return [_Key(key_no, *pair) for key_no, pair in enumerate(pairs)]
+
+
+def _key_names(spark: SparkSession, keys: Iterable[_Key]) -> DataFrame:
+    return literal_table(
+        spark,
+        [(key.key_no, key.table.name, key.owner.key, key.kind) for key in keys],
+        "key_no int, table_name string, column_name string, key_kind string",
     )
-    return reduce(DataFrame.union, columns)
+
+
+def _key_values(tables: Mapping[Table, DataFrame], keys: Iterable[_Key]) -> DataFrame:
+    """The values of all keys in one table, so that they share a shuffle. Numbers stay numbers."""
+
+    def values(key: _Key) -> DataFrame:
+        rows, column = tables[key.table], key.owner.key
+        number, text = ("NULL", column) if (column, "string") in rows.dtypes else (column, "NULL")
+        return rows.selectExpr(
+            f"{key.key_no} AS key_no", f"bigint({number}) AS number", f"string({text}) AS text"
+        )
+
+    return reduce(DataFrame.union, map(values, keys))

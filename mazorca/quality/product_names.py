@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from mazorca.functions.text import WHITE_SPACE_CLASS
 from mazorca.operators.components import connected_components
+from mazorca.operators.partitions import tasks_for
 from mazorca.operators.similarity import one_edit_links
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source
 from mazorca.sources.product_sheets import read_product_facts
-from mazorca.storage.scratch import stage
 
 
 def normal_form(name: Column | str) -> Column:
@@ -35,9 +36,7 @@ def cluster_names(names: DataFrame) -> DataFrame:
     )
     forms = spelled.groupBy("form").agg(F.min("name_id").alias("node"))
     # Every form turns into a row per character, so even a short list is worth all cores.
-    cores = names.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(spelled.rdd.getNumPartitions(), cores)
-    links = one_edit_links(forms.repartition(n_tasks, "node"), "node", "form")
+    links = one_edit_links(forms.repartition(tasks_for(spelled), "node"), "node", "form")
     cluster_of_form = forms.join(connected_components(links), "node", "left").selectExpr(
         "form", "coalesce(component, node) AS cluster"
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from mazorca.incremental.exports import current_versions, identified_facts
 from mazorca.operators.ordering import number_rows_within
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source, read_input
-from mazorca.storage.scratch import stage
 
 # The leading bits of a row's draw divide every stratum into 256 bands of about equal size.
 _BAND = "shiftright(_draw, 56)"

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from mazorca.functions.dates import month_of_week
 from mazorca.plans.calendar import read_calendar, read_dated_facts
 from mazorca.reports.destinations import monthly_tonnage
+from mazorca.scratch import stage
 from mazorca.sources.exports import VALUE, WEIGHT, export_facts, with_unit_value
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.price_sheets import read_top_grade_quotes
 from mazorca.sources.product_sheets import read_product_facts
 from mazorca.sources.production_reports import IS_DETAIL, read_production_reports
-from mazorca.storage.scratch import stage
 
 # Prices are quoted in USD per quintal, and thousands of USD per tonne are USD per kilogram.
 KILOGRAMS_PER_QUINTAL = 45.36

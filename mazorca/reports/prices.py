@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from mazorca.functions.dates import month_number
 from mazorca.operators.quantiles import exact_medians
 from mazorca.plans.stars import price_facts
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.price_sheets import GRADE_COLUMNS, quoted_weeks, read_quotes
-from mazorca.storage.scratch import stage
 
 SERIES = ("sender_id", "id_grado")
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from mazorca.functions.dates import month_index
 from mazorca.plans.calendar import read_dated_facts
+from mazorca.scratch import stage
 from mazorca.sources.exports import VALUE, WEIGHT, with_unit_value
 from mazorca.sources.landing import Source
-from mazorca.storage.scratch import stage
 
 ROUTE = ("sender_id", "id_pais")
 

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mazorca.storage.filesystem import FileSystem
+from mazorca.filesystem import FileSystem
 
 _SETTING = "spark.checkpoint.dir"
 

@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mazorca.filesystem import FileSystem
 from mazorca.functions.delimited import split_cells
 from mazorca.operators.ordering import number_rows
-from mazorca.storage.filesystem import FileSystem
-from mazorca.storage.scratch import stage
+from mazorca.scratch import stage
 
 
 def require_paths(spark: SparkSession, paths: Sequence[str]) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mazorca.functions.dates import iso_week_start
 from mazorca.functions.delimited import (
+    BYTE_ORDER_MARK,
     cell_at,
     numbered_lines,
     split_cells,
@@ -26,19 +27,21 @@ PRICE_COLUMNS = ("anio", "mes", "semana", *GRADE_COLUMNS)
 QUOTE_KEY = ("sender_id", "id_grado", "week_start")
 QUOTE_PRECEDENCE = ("received_at", "file_id", "line_no")
 
+# The first line with any text, found without splitting the rest of the file.
+_TOP_LINE = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+
 
 def open_sheets(files: DataFrame) -> DataFrame:
     """One row per file, with its normalised ``header`` names and its data ``lines``."""
     lines = numbered_lines(without_byte_order_mark("file_text"), lambda line: line != "")
-    names = F.transform(split_cells(F.expr("get(lines, 0).line"), ";"), normalise_header)
     return (
-        files.withColumn("lines", lines)
-        .withColumn("header", names)
+        files.withColumns({"lines": lines, "top": F.regexp_extract("file_text", _TOP_LINE, 1)})
+        .withColumn("header", F.transform(split_cells("top", ";"), normalise_header))
         .selectExpr(
             "file_id",
             "sender_id",
             "received_at",
-            "coalesce(header, array()) AS header",
+            "if(top = '', array(), header) AS header",
             "slice(lines, 2, size(lines)) AS lines",
         )
     )

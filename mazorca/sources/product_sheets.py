@@ -102,14 +102,10 @@ def with_year_layout(sheets: DataFrame, rules: ProductRules = DEFAULT_RULES) ->
     return found.withColumn("layout", F.expr(judged))
 
 
-def year_pairs(sheets: DataFrame) -> DataFrame:
+def year_pairs(lines: DataFrame) -> DataFrame:
     """One row per data line and usable year: both cells as text, and as numbers if they are."""
-    usable = sheets.selectExpr(
-        "file_id", "lines", "filter(layout, year -> year.status = 'ok') AS layout"
-    )
-    pairs = unpivot_cells(
-        data_lines(usable), "cells", "layout", {"peso_text": "weight_at", "fob_text": "value_at"}
-    )
+    measures = {"peso_text": "weight_at", "fob_text": "value_at"}
+    pairs = unpivot_cells(lines, "cells", "layout", measures).where("status = 'ok'")
     return with_parsed(
         pairs,
         peso_toneladas=grouped_number("peso_text"),
@@ -119,16 +115,17 @@ def year_pairs(sheets: DataFrame) -> DataFrame:
 
 def product_facts(files: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
     """A fact for each line and year with two readable figures, before any key is assigned."""
-    pairs = year_pairs(with_year_layout(open_sheets(files, rules), rules))
-    facts = pairs.dropna(subset=["peso_toneladas", "valor_fob_miles_usd"]).selectExpr(
+    lines = data_lines(with_year_layout(open_sheets(files, rules), rules))
+    pairs = year_pairs(lines.withColumn("categoria", rules.category_of("producto")))
+    return pairs.dropna(subset=["peso_toneladas", "valor_fob_miles_usd"]).selectExpr(
         "file_id",
         "line_no",
         "anio",
         "producto AS nombre_producto",
         "peso_toneladas",
         "valor_fob_miles_usd",
+        "categoria",
     )
-    return facts.withColumn("categoria", rules.category_of("nombre_producto"))
 
 
 def read_product_facts(spark: SparkSession, source: Source) -> DataFrame:

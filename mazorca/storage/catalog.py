@@ -9,8 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mazorca.storage.filesystem import FileSystem
-from mazorca.storage.scratch import new_folder
+from mazorca.scratch import new_folder
 from mazorca.storage.tables import StoredTable, TableStore
 
 # No table can have this name, so the folder cannot be that of someone else's table.
@@ -22,8 +21,9 @@ _OWNER_PROPERTY, _OWNER = "created_by", "mazorca"
 class Database:
     """A catalog database whose tables are those of a ``TableStore`` in its folder.
 
-    The database is created if absent: at ``location``, else in the session's warehouse folder.
-    Without a name it gets a fresh one, and a place in the shared scratch folder.
+    If absent, the database is created when tables are first registered: at ``location``, else in
+    the session's warehouse folder. Without a name it gets a fresh one, and a place in the shared
+    scratch folder.
     """
 
     def __init__(
@@ -33,14 +33,7 @@ class Database:
             name, location = f"cacao_{uuid.uuid4().hex}", location or new_folder(spark, "warehouse")
         self.spark = spark
         self.name = _identifier(name)
-        if location is None:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-            details = dict(spark.sql(f"DESCRIBE DATABASE {name}").collect())
-            location = details["Location"]
-        else:
-            location = FileSystem(spark, location).qualified(location)
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
-        self.store = TableStore(spark, f"{location}/{_STORE_FOLDER}")
+        self.store = TableStore(spark, f"{location or self._default_location()}/{_STORE_FOLDER}")
         self._registered: dict[str, StoredTable] = {}
 
     def read(self, table: str) -> DataFrame:
@@ -67,12 +60,19 @@ class Database:
         Tables that were never published are passed over. Registering again is harmless, and
         restores the entries in a session whose catalog is not persistent.
         """
+        location = _literal(self.store.root.removesuffix(f"/{_STORE_FOLDER}"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
         stored = self.store.manifest().tables
         for table, properties in tables.items():
             if stored.get(table) != self._registered.get(table):
                 self._register(table, stored[table], {**properties, _OWNER_PROPERTY: _OWNER})
                 self._registered[table] = stored[table]
 
+    def _default_location(self) -> str:
+        if self.spark.catalog.databaseExists(self.name):
+            return dict(self.spark.sql(f"DESCRIBE DATABASE {self.name}").collect())["Location"]
+        return f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name.lower()}.db"
+
     def _register(self, table: str, stored: StoredTable, properties: Mapping[str, str]) -> None:
         spark, name = self.spark, f"{self.name}.{table}"
         schema = StructType.fromJson(stored.schema).toNullable()

@@ -14,6 +14,7 @@ Nothing is overwritten or removed here; ``unused_folders`` tells a retention job
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
@@ -23,10 +24,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mazorca.filesystem import FileSystem
 from mazorca.operators.columns import literal_table
+from mazorca.scratch import new_folder
 from mazorca.session import concurrently
-from mazorca.storage.filesystem import FileSystem
-from mazorca.storage.scratch import new_folder
+
+# Streams of one application may share a store; they publish from threads of their own.
+_PUBLISHING = threading.Lock()
 
 
 class MissingTableError(LookupError):
@@ -62,10 +66,10 @@ class TableStore:
 
     def manifest(self) -> Manifest:
         """The newest published state."""
-        names = self.files.names(f"{self.root}/_manifests")
-        if not names:
+        newest = self.files.last_file(f"{self.root}/_manifests", ".json")
+        if newest is None:
             return Manifest()
-        saved = json.loads(self.files.read_text(f"{self.root}/_manifests/{names[-1]}"))
+        saved = json.loads(self.files.read_text(newest))
         tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
         return Manifest(saved["number"], tables, saved["applied"])
 
@@ -114,6 +118,12 @@ class Draft:
         """Whether the table is published or part of this draft."""
         return self._find(name) is not None
 
+    def require_partitioning(self, name: str, partition_by: str | None) -> None:
+        """Raise if the table exists and is divided into folders in another way."""
+        table = self._find(name)
+        if table and table.partition_by != partition_by:
+            raise ValueError(f"{name} is partitioned by {table.partition_by}, not {partition_by}")
+
     def read(self, name: str) -> DataFrame:
         """The table with this draft's changes."""
         table = self._find(name)
@@ -147,14 +157,15 @@ class Draft:
 
     def publish(self, label: str | None = None, **notes: Any) -> None:
         """Make all changes visible, and record ``label`` with its notes in the same step."""
-        latest = self._store.manifest()
-        for name in self._changed:
-            if latest.tables.get(name) != self._base.tables.get(name):
-                raise RuntimeError(f"another job changed table {name}; run this one again")
-        applied = latest.applied if label is None else {**latest.applied, label: notes}
-        manifest = Manifest(latest.number + 1, {**latest.tables, **self._changed}, applied)
-        path = f"{self._store.root}/_manifests/{manifest.number:010d}.json"
-        self._store.files.create_text(path, json.dumps(asdict(manifest)))
+        with _PUBLISHING:
+            latest = self._store.manifest()
+            for name in self._changed:
+                if latest.tables.get(name) != self._base.tables.get(name):
+                    raise RuntimeError(f"another job changed table {name}; run this one again")
+            applied = latest.applied if label is None else {**latest.applied, label: notes}
+            manifest = Manifest(latest.number + 1, {**latest.tables, **self._changed}, applied)
+            path = f"{self._store.root}/_manifests/{manifest.number:010d}.json"
+            self._store.files.create_text(path, json.dumps(asdict(manifest)))
 
     def _find(self, name: str) -> StoredTable | None:
         return self._changed.get(name) or self._base.tables.get(name)
@@ -163,10 +174,10 @@ class Draft:
         table = self._find(name)
         if table is None:
             return []
-        stored = (StructType.fromJson(table.schema).simpleString(), table.partition_by)
-        offered = (rows.schema.simpleString(), partition_by)
-        if offered != stored:
-            raise ValueError(f"table {name} has the layout {stored}, not {offered}")
+        self.require_partitioning(name, partition_by)
+        columns = StructType.fromJson(table.schema).simpleString()
+        if rows.schema.simpleString() != columns:
+            raise ValueError(f"{name} has the columns {columns}, not {rows.schema.simpleString()}")
         return table.folders
 
     def _scan(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:

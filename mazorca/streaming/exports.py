@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mazorca.functions.numbers import plain_number, total
-from mazorca.incremental.merge import key_bucket, merge_into
+from mazorca.incremental.merge import Buckets, merge_into
 from mazorca.operators.dimensions import attach_label
+from mazorca.operators.partitions import tasks_for
 from mazorca.plans.calendar import read_calendar
 from mazorca.plans.stars import country_dimension
+from mazorca.scratch import new_folder, stage
 from mazorca.sources.exports import VALUE, WEIGHT, export_facts
 from mazorca.sources.landing import EXPORT_FILE_COLUMNS, Source, read_input
-from mazorca.storage.scratch import new_folder, stage
 from mazorca.storage.tables import TableStore
 from mazorca.streaming.inbox import StreamJob, batch_writer, replay
 
@@ -25,6 +26,9 @@ MONTHLY_TOTALS, ARRIVAL_WINDOWS, DELIVERIES = "monthly_totals", "arrival_windows
 
 WINDOW_DAYS = 7
 DELIVERY_GAP = "30 minutes"
+DELIVERY_BUCKETS = Buckets("sender_id", run_length=5_000)
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A state that grows with the records belongs on disk, where counting it costs a read per write.
 _LARGE_STATE = {
@@ -35,7 +39,6 @@ _LARGE_STATE = {
 }
 
 _RECORD = ("sender_id", *EXPORT_FILE_COLUMNS)
-_SENDERS_PER_RUN = 1 << 12
 
 
 def monthly_totals_job(
@@ -62,12 +65,12 @@ def monthly_totals_job(
     return _with_small_state(records.sparkSession, writer)
 
 
-def distinct_records_job(records: DataFrame, folder: str) -> StreamJob:
+def distinct_records_job(records: DataFrame, folder: str, state_partitions: int) -> StreamJob:
     """Append each distinct record once to the Parquet sink ``<folder>/records``.
 
-    A copy may follow its original by any time, so every record stays in the state. Streaming
-    deduplication has no map-side step, and would send all copies of a record to one task; they
-    are therefore thinned out within each Arrow batch first.
+    A copy may follow its original by any time, so every record stays in the state, whose number
+    of partitions is fixed at the first start. Streaming deduplication has no map-side step, and
+    would send all copies of a record to one task; they are thinned out per Arrow batch first.
     """
     columns = list(_RECORD)
 
@@ -81,7 +84,8 @@ def distinct_records_job(records: DataFrame, folder: str) -> StreamJob:
     writer = distinct.writeStream.format("parquet").options(
         path=f"{folder}/records", checkpointLocation=f"{folder}/_progress"
     )
-    return StreamJob(records.sparkSession, writer, _LARGE_STATE)
+    settings = {**_LARGE_STATE, _PARTITIONS: str(state_partitions)}
+    return StreamJob(records.sparkSession, writer, settings)
 
 
 def arrival_windows_job(records: DataFrame, store: TableStore) -> StreamJob:
@@ -119,7 +123,7 @@ def merge_deliveries(pieces: DataFrame) -> DataFrame:
     numbered = pieces.withColumn("starts_anew", F.col("first_received") > open_until).withColumn(
         "delivery_no", F.count_if("starts_anew").over(in_time)
     )
-    merged = numbered.groupBy("sender_id", "bucket", "delivery_no").agg(
+    merged = numbered.groupBy("sender_id", DELIVERY_BUCKETS.column, "delivery_no").agg(
         F.min("first_received").alias("first_received"),
         F.max("last_received").alias("last_received"),
         F.sum("n_rows").alias("n_rows"),
@@ -140,14 +144,14 @@ def deliveries_job(records: DataFrame, store: TableStore) -> StreamJob:
         draft, label = store.draft(), f"{DELIVERIES} batch {batch_no}"
         if draft.is_applied(label):
             return
-        bucket = key_bucket("sender_id", _SENDERS_PER_RUN).alias("bucket")
-        pieces = batch.groupBy("sender_id", bucket, F.window("received_at", DELIVERY_GAP)).agg(
+        half_hours = batch.groupBy("sender_id", F.window("received_at", DELIVERY_GAP)).agg(
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
             F.count("*").alias("n_rows"),
             total(VALUE).alias(VALUE),
         )
-        merge_into(draft, DELIVERIES, pieces.drop("window"), "bucket", merge_deliveries)
+        pieces = DELIVERY_BUCKETS.assign(half_hours.drop("window"))
+        merge_into(draft, DELIVERIES, pieces, DELIVERY_BUCKETS.column, merge_deliveries)
         draft.publish(label)
 
     valued = records.select("sender_id", "received_at", plain_number("fob").alias(VALUE))
@@ -167,7 +171,9 @@ def stream_export_totals(spark: SparkSession, source: Source) -> DataFrame:
 def stream_distinct_exports(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the export records through the job that drops copies and resends."""
     folder = new_folder(spark, "distinct-exports")
-    replay(spark, source, "export_rows", partial(distinct_records_job, folder=folder))
+    n_tasks = tasks_for(read_input(spark, source, "export_rows"))
+    job = partial(distinct_records_job, folder=folder, state_partitions=n_tasks)
+    replay(spark, source, "export_rows", job)
     return spark.read.parquet(f"{folder}/records")
 
 
@@ -182,11 +188,11 @@ def stream_delivery_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the export records through the job that groups them into deliveries."""
     store = TableStore(spark)
     replay(spark, source, "export_rows", partial(deliveries_job, store=store))
-    return store.read(DELIVERIES).drop("bucket")
+    return store.read(DELIVERIES).drop(DELIVERY_BUCKETS.column)
 
 
 def _with_small_state(spark: SparkSession, writer: DataStreamWriter) -> StreamJob:
     # Every state partition writes files with every batch, so a state that the calendar and the
     # list of countries keep small should not be divided as finely as the records are.
-    setting = "spark.sql.shuffle.partitions"
-    return StreamJob(spark, writer, {setting: str(max(2, int(spark.conf.get(setting)) // 64))})
+    n_partitions = max(2, int(spark.conf.get(_PARTITIONS)) // 64)
+    return StreamJob(spark, writer, {_PARTITIONS: str(n_partitions)})

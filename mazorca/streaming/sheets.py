@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.incremental import products
-from mazorca.incremental.merge import key_bucket, merge_into
+from mazorca.incremental.merge import Buckets, merge_into
 from mazorca.sources.landing import Source
 from mazorca.sources.price_sheets import QUOTE_PRECEDENCE, weekly_quotes
 from mazorca.storage.tables import TableStore
 from mazorca.streaming.inbox import StreamJob, batch_writer, replay
 
 PRICE_BOARD = "price_board"
-
-_SENDERS_PER_RUN = 1 << 16
+BOARD_BUCKETS = Buckets("sender_id", run_length=100_000)
 
 
 def price_board(quotes: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def price_board(quotes: DataFrame) -> DataFrame:
     )
     wins_its_week = "(quote, index) -> NOT quote.week_start <=> get(ranked, index - 1).week_start"
     latest = series.withColumn("quotes", F.expr(f"slice(filter(ranked, {wins_its_week}), 1, 2)"))
-    return latest.selectExpr(
+    board = latest.selectExpr(
         "sender_id",
         "id_grado",
         "quotes[0].week_start AS week_start",
@@ -41,7 +40,8 @@ def price_board(quotes: DataFrame) -> DataFrame:
         "get(quotes, 1).valor_fob AS previous_price",
         "quotes[0].valor_fob / get(quotes, 1).valor_fob AS change_factor",
         "quotes",
-    ).withColumn("bucket", key_bucket("sender_id", _SENDERS_PER_RUN))
+    )
+    return BOARD_BUCKETS.assign(board)
 
 
 def price_board_job(price_files: DataFrame, store: TableStore) -> StreamJob:
@@ -52,8 +52,8 @@ def price_board_job(price_files: DataFrame, store: TableStore) -> StreamJob:
 
     def apply(batch: DataFrame, _batch_no: int) -> None:
         # Merging the same files again picks the same winners, so a replay needs no label.
-        draft = store.draft()
-        merge_into(draft, PRICE_BOARD, price_board(weekly_quotes(batch)), "bucket", merge_boards)
+        draft, board = store.draft(), price_board(weekly_quotes(batch))
+        merge_into(draft, PRICE_BOARD, board, BOARD_BUCKETS.column, merge_boards)
         draft.publish()
 
     return StreamJob(price_files.sparkSession, batch_writer(price_files, store, PRICE_BOARD, apply))
@@ -73,7 +73,7 @@ def stream_latest_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the price files through the job that keeps each sender's latest price per grade."""
     store = TableStore(spark)
     replay(spark, source, "price_files", partial(price_board_job, store=store))
-    return store.read(PRICE_BOARD).drop("quotes", "bucket")
+    return store.read(PRICE_BOARD).drop("quotes", BOARD_BUCKETS.column)
 
 
 def stream_product_star(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -70,7 +71,7 @@ def test_a_failed_merge_changes_nothing_and_can_be_retried(batch, store):
 
 
 def test_a_correction_leaves_no_trace_in_totals_and_rewrites_only_its_bucket(batch, store):
-    far_id = 5 << 24
+    far_id = 5 * exports.ID_BUCKETS.run_length
     first = [record(1, 5, "1e300", 1), record(2, 5, "0,1", 1), record(3, 6, "1", 1)]
     exports.apply_to_totals(store, batch("export_rows", *first, record(far_id, 8, "4", 1)), "a")
     files_before = set(store.read(exports.CURRENT).inputFiles())
@@ -79,7 +80,14 @@ def test_a_correction_leaves_no_trace_in_totals_and_rewrites_only_its_bucket(bat
     totals = store.read(exports.TOTALS).select("id_pais", "n_exports", "fob_usd_miles")
     assert rows_of(totals) == [(5, 1, 0.1), (7, 2, 3.0), (8, 1, 4.0)]
     untouched = files_before & set(store.read(exports.CURRENT).inputFiles())
-    assert {file.split("/")[-2] for file in untouched} == {"bucket=5"}
+    assert {file.split("/")[-2] for file in untouched} == {f"{exports.ID_BUCKETS.column}=5"}
+
+
+def test_a_table_refuses_another_bucket_layout(batch, store):
+    records = batch("export_rows", record(1, 5, "10", 1))
+    exports.apply_upsert(store, records, "a")
+    with pytest.raises(ValueError, match="is partitioned by"):
+        exports.apply_upsert(store, records, "b", replace(exports.ID_BUCKETS, count=4096))
 
 
 def test_an_edition_replaces_its_senders_year_and_nothing_else(batch, store):

@@ -86,7 +86,7 @@ def test_every_export_file_needs_five_columns(spark, deliver, country_lists, dat
     with pytest.raises(ValueError, match=r"bad\.csv has \d columns"):
         source = SourceFiles(export_rows=files, **country_lists)
         warehouse.load_countries_star(spark, source, database_name)
-    assert spark.catalog.listTables(database_name) == []
+    assert not spark.catalog.databaseExists(database_name)
 
 
 def test_a_missing_file_fails_before_the_database_is_created(
@@ -128,10 +128,12 @@ def test_prices_unite_files_by_name_in_the_order_given(spark, deliver, database_
     ]
 
 
-def test_a_price_column_that_no_file_has_is_named(spark, deliver):
+def test_a_price_column_that_no_file_has_is_named(spark, deliver, database_name):
     header = PRICE_HEADER.replace("semana", "week").replace("grado_3", "grade_3")
+    source = SourceFiles(price_files=deliver("p.csv", [header]))
     with pytest.raises(ValueError, match="missing: semana"):
-        warehouse.load_prices_star(spark, SourceFiles(price_files=deliver("p.csv", [header])))
+        warehouse.load_prices_star(spark, source, database_name)
+    assert not spark.catalog.databaseExists(database_name)
 
 
 @pytest.mark.parametrize("encoding", ["utf-8", "latin-1", "utf-16"])

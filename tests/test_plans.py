@@ -39,7 +39,7 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_data, plan_of):
 )
 def test_sheets_are_split_once_and_without_a_shuffle(spark, sample_data, plan_of, parse, name):
     plan = plan_of(parse(spark.read.parquet(f"{sample_data}/{name}.parquet")))
-    assert plan.count(r"\r?\n") == 1
+    assert plan.count(r", \r?\n, -1)") == 1
     assert not re.search("Exchange|Join|Python", plan)
 
 

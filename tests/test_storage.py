@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mazorca.operators.columns import literal_table
+from mazorca.scratch import shared_root, stage
 from mazorca.storage.catalog import Database
-from mazorca.storage.scratch import shared_root, stage
 from mazorca.storage.spreadsheets import write_sheets
 from mazorca.storage.tables import MissingTableError, TableStore
 from tests.comparison import rows_of
@@ -55,7 +55,7 @@ def test_of_two_writers_to_one_table_the_second_fails(spark, store):
 
 def test_rows_with_another_schema_are_not_appended(spark, store):
     store.replace("a", spark.range(1))
-    with pytest.raises(ValueError, match="layout"):
+    with pytest.raises(ValueError, match="has the columns"):
         store.draft().append("a", spark.range(1).toDF("other"))
 
 
@@ -69,6 +69,7 @@ def test_a_catalog_table_follows_its_replacement(spark, tmp_path, database_name)
 
 def test_someone_elses_managed_table_is_not_dropped(spark, database_name):
     database = Database(spark, database_name)
+    spark.sql(f"CREATE DATABASE {database_name}")
     spark.range(7).write.saveAsTable(f"{database_name}.theirs")
     with pytest.raises(ValueError, match="not created by this library"):
         database.replace_all({"theirs": spark.range(1)})

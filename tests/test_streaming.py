@@ -45,7 +45,7 @@ def test_a_late_record_joins_two_deliveries_and_a_replay_counts_nothing_twice(
     assert store.read(exports.DELIVERIES).count() == 3
     forget_that_the_first_batch_finished(tmp_path)
     deliver(exports.deliveries_job, "export_rows", at(8, 30))
-    assert rows_of(store.read(exports.DELIVERIES).drop("bucket")) == [
+    assert rows_of(store.read(exports.DELIVERIES).drop(exports.DELIVERY_BUCKETS.column)) == [
         (9, at(8, 0)[-1], at(9, 0)[-1], 3, 7.5),
         (9, at(9, 31)[-1], at(9, 31)[-1], 1, 2.5),
     ]
