@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,9 +70,22 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot move {source} to {target}")
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a folder with a fresh name, and remove that folder at the end of the block."""
+        path = self._make_fresh_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+
+    def application_folder(self, parent: str, prefix: str) -> str:
         """Create a folder with a fresh name that is removed when the application ends."""
+        path = self._make_fresh_folder(parent, prefix)
+        self._fs.deleteOnExit(self._path(path))
+        return path
+
+    def _make_fresh_folder(self, parent: str, prefix: str) -> str:
         path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
         return path

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from mazorca.incremental.merge import batches_by_arrival
 from mazorca.operators.dimensions import attach_key, first_seen, number_members
 from mazorca.plans.stars import product_dimension
-from mazorca.scratch import stage
+from mazorca.scratch import stage, staging_scope
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.product_sheets import DEFAULT_RULES, ProductRules, product_facts
-from mazorca.storage.tables import TableStore
+from mazorca.storage.tables import Draft, TableStore
 
 PRODUCTS, FACTS = "dim_producto", "fact_exportaciones"
 
@@ -30,17 +30,12 @@ def apply_product_files(
     draft, label = store.draft(), f"product load {load_no}"
     if draft.is_applied(label):
         return
-    facts = stage(product_facts(files, rules).drop("categoria"))
-    names = first_seen(facts, ["nombre_producto"], F.struct("file_id", "line_no"))
-    n_known = 0
-    if draft.has(PRODUCTS):
-        known = draft.read(PRODUCTS)
-        names, n_known = names.join(known, "nombre_producto", "left_anti"), known.count()
-    members = number_members(names).withColumn("member_no", F.col("member_no") + n_known)
-    new_products = product_dimension(members, rules).withColumn("first_load", F.lit(load_no))
-    draft.append(PRODUCTS, new_products)
-    keyed = attach_key(facts, draft.read(PRODUCTS), ["nombre_producto"], "producto_id")
-    draft.append(FACTS, keyed.drop("nombre_producto"))
+    with staging_scope(files.sparkSession):
+        facts = stage(product_facts(files, rules).drop("categoria"))
+        new_products = product_dimension(_new_members(draft, facts), rules)
+        draft.append(PRODUCTS, new_products.withColumn("first_load", F.lit(load_no)))
+        keyed = attach_key(facts, draft.read(PRODUCTS), ["nombre_producto"], "producto_id")
+        draft.append(FACTS, keyed.drop("nombre_producto"))
     draft.publish(label)
 
 
@@ -57,3 +52,12 @@ def extend_product_dimension(
         apply_product_files(store, files, load_no)
     counts = store.read(FACTS).groupBy("producto_id").agg(F.count("*").alias("n_facts"))
     return store.read(PRODUCTS).drop("unidad_medida").join(counts, "producto_id")
+
+
+def _new_members(draft: Draft, facts: DataFrame) -> DataFrame:
+    names = first_seen(facts, ["nombre_producto"], F.struct("file_id", "line_no"))
+    if not draft.has(PRODUCTS):
+        return number_members(names)
+    known = draft.read(PRODUCTS)
+    members = number_members(names.join(known, "nombre_producto", "left_anti"))
+    return members.withColumn("member_no", F.col("member_no") + known.count())

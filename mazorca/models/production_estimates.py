@@ -29,24 +29,21 @@ _FOOTNOTE_MARK = r"\s+[0-9]+/\z"
 
 def fit_yield_model(store: TableStore, lines: DataFrame) -> None:
     """Fit on lines with an area and a production; save ``yield_trend`` and a table per factor."""
-    cells = stage(
-        lines.where("produccion_tm > 0")
-        .groupBy("anio", *FACTORS)
-        .agg(
-            F.count("*").alias("n"),
-            F.expr("avg(ln(produccion_tm) - ln(sup_cosechada_ha)) AS observed"),
-        )
+    examples = lines.where("produccion_tm > 0").withColumn(
+        "observed", F.expr("ln(produccion_tm) - ln(sup_cosechada_ha)")
     )
-    year, observed = "double(anio)", "if(anio IS NULL, NULL, observed)"
-    covariance = f"{_mean(f'{year} * observed')} - {_mean(year)} * {_mean(observed)}"
-    variance = f"{_mean(f'{year} * {year}')} - pow({_mean(year)}, 2)"
-    trend = cells.selectExpr(
-        f"{_mean('observed')} AS level",
-        f"{_mean(year)} AS middle_year",
-        f"if(max(anio) > min(anio), try_divide({covariance}, {variance}), 0) AS slope",
+    trend = examples.agg(
+        F.avg("observed").alias("level"),
+        F.avg("anio").alias("middle_year"),
+        F.regr_slope("observed", "anio").alias("slope"),
     )
     draft = store.draft()
     draft.replace("yield_trend", trend)
+    cells = stage(
+        examples.groupBy("anio", *FACTORS).agg(
+            F.count("*").alias("n"), F.avg("observed").alias("observed")
+        )
+    )
     fitted = _with_trend(cells, draft)
     for factor in FACTORS:
         effect = F.expr(f"sum(n * (observed - log_yield)) / (sum(n) + {_PRIOR_LINES}) AS effect")
@@ -95,11 +92,6 @@ def _plain_name(name: str) -> Column:
     return F.coalesce(F.regexp_replace(fold(name), _FOOTNOTE_MARK, ""), F.lit(""))
 
 
-def _mean(value: str) -> str:
-    """SQL for the mean of a value over lines, given cells of ``n`` lines each."""
-    return f"(sum(n * {value}) / sum(if({value} IS NULL, NULL, n)))"
-
-
 def _with_trend(rows: DataFrame, model: Draft) -> DataFrame:
     level, middle_year, slope = (F.lit(value) for value in model.read("yield_trend").first())
     years_on = F.zeroifnull(F.col("anio") - middle_year)

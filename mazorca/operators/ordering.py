@@ -101,6 +101,8 @@ def _stage_slices(ranged: DataFrame, order_by: Order) -> DataFrame:
 
 
 def _total_before_slice(sliced: DataFrame, aggregate: Column, data_type: str) -> Column:
+    if len(sliced.inputFiles()) == 1:
+        return F.lit(0).cast(data_type)
     # One number per shuffle partition is collected, however many rows there are.
     totals = dict(sliced.groupBy("_slice").agg(aggregate).collect())
     in_order = (totals.get(index) or 0 for index in range(max(totals, default=0)))

@@ -3,8 +3,8 @@
 Spark's ``percentile`` holds all values of a group in one task's memory, and ranking them in a
 window sorts them in one task. Here a pass over the values builds a histogram per group, mostly on
 the map side. Only the few ranges that contain a wanted rank are kept, and the next pass divides
-those again, until they are small enough to list value by value. Two passes do for groups of up to
-about a million values, three for billions.
+those again, until they are small enough to list value by value. Two passes do for groups of some
+hundred thousand values, three for a billion.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from mazorca.scratch import stage
 # A range with at most this many values is listed; a larger one is cut into this many parts.
 FANOUT = 8192
 
-# The first histogram has no bounds to go by. Its buckets widen with the values, to 0.4% of them.
-_LOG_BUCKET = "floor(signum(_value) * log1p(abs(_value)) * 256)"
+# The first histogram has no bounds to go by, so its buckets are 1.6% wide at any magnitude. The
+# offset lifts the logarithm of the least double above zero, which keeps the two signs apart.
+_LOG_BUCKET = "if(_value = 0, 0, floor(signum(_value) * (ln(abs(_value)) + 746) * 64))"
 
 _HOLDS_HALF_THE_WEIGHT = (
     "((_w_before + _w) * 2 >= _w_total AND (_w_before * 2 < _w_total OR _n_before = 0))"

@@ -14,6 +14,7 @@ from mazorca.functions.numbers import total
 from mazorca.operators.columns import literal_table
 from mazorca.operators.dimensions import attach_label
 from mazorca.plans import model, stars
+from mazorca.scratch import staging_scope
 from mazorca.session import concurrently, in_background
 from mazorca.sources.landing import Source, read_input, require_inputs
 from mazorca.sources.product_sheets import DEFAULT_RULES, ProductRules
@@ -203,14 +204,15 @@ def load_production_star(
 
 def _write_star(database: Database, source: Source, job: Job) -> Draft:
     spark, draft = database.spark, database.store.draft()
-    star = job.build(*(read_input(spark, source, name) for name in job.inputs))
 
-    def write(table: model.Table) -> None:
-        draft.replace(table.name, table.bind(star[table]))
+    def write(table: model.Table, rows: DataFrame) -> None:
+        draft.replace(table.name, table.bind(rows))
         if log.isEnabledFor(logging.INFO):
             log.info("%s: %d rows in %s", job.name, draft.read(table.name).count(), table.name)
 
-    concurrently(spark, *(partial(write, table) for table in star))
+    with staging_scope(spark):
+        star = job.build(*(read_input(spark, source, name) for name in job.inputs))
+        concurrently(spark, *(partial(write, table, rows) for table, rows in star.items()))
     return draft
 
 

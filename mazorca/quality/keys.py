@@ -30,6 +30,7 @@ class _Key(NamedTuple):
 
     @property
     def kind(self) -> str:
+        """``primary`` or ``foreign``."""
         return "primary" if self.table == self.owner else "foreign"
 
 

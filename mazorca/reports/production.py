@@ -51,7 +51,7 @@ def province_yields(spark: SparkSession, source: Source) -> DataFrame:
     )
     region = Window.partitionBy("anio", "region", "tipo_cultivo")
     region_yield = F.sum("produccion_tm").over(region) / F.sum("sup_cosechada_ha").over(region)
-    year_before = Window.partitionBy(*names).orderBy("anio").rangeBetween(-1, -1)
+    year_before = Window.partitionBy(*names).orderBy(F.expr("bigint(anio)")).rangeBetween(-1, -1)
     return yields.withColumns(
         {
             "region_index": F.try_divide("yield_tm_ha", region_yield),

@@ -6,6 +6,9 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from mazorca.filesystem import FileSystem
 
 _SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -37,15 +42,29 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike after ``checkpoint()``,
     later steps read only the columns they need, and joins are planned from the true size. That is
     why small aggregates are staged before they are joined back: Spark would otherwise shuffle the
-    large side by their few keys. The files last until the application ends.
+    large side by their few keys.
+
+    The files last until the enclosing ``staging_scope`` ends, or else the application.
     """
     spark = rows.sparkSession
-    path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged within the block at its end, for work that stores its own results."""
+    root = shared_root(spark)
+    with FileSystem(spark, root).temporary_folder(root, "staged") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 @functools.lru_cache(maxsize=8)
-def _staging_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
-    return FileSystem(spark, root).make_temporary_folder(root, "staged")
+    return FileSystem(spark, root).application_folder(root, "staged")

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -70,7 +71,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def in_background(spark: SparkSession, *actions: Callable[[], T]) -> Iterator[list[Future[T]]]:
     """Start the actions in the caller's job group; leaving the block waits for all of them."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        yield [pool.submit(copy_context().run, target) for target in targets]
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -7,8 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from mazorca.filesystem import FileSystem
 from mazorca.operators.columns import literal_table
-from mazorca.scratch import shared_root, stage
+from mazorca.scratch import shared_root, stage, staging_scope
+from mazorca.session import concurrently
 from mazorca.storage.catalog import Database
 from mazorca.storage.spreadsheets import write_sheets
 from mazorca.storage.tables import MissingTableError, TableStore
@@ -87,6 +89,17 @@ def test_staged_rows_lie_in_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_what_its_threads_staged_and_nothing_else(spark):
+    def exists(rows):
+        return all(FileSystem(spark, file).exists(file) for file in rows.inputFiles())
+
+    outside = stage(spark.range(3))
+    with staging_scope(spark):
+        (inside,) = concurrently(spark, lambda: stage(spark.range(3)))
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -70,6 +70,23 @@ def test_product_keys_survive_a_replayed_batch(deliver, store, tmp_path):
     assert rows_of(facts) == [(1, 3, "P002"), (1, 4, "P001"), (5, 3, "P001")]
 
 
+def test_a_running_job_takes_a_backlog_in_small_batches(spark, store, tmp_path):
+    inbox, setting = str(tmp_path / "inbox"), "spark.sql.shuffle.partitions"
+    records = [(n, 1, None, "1", "2", 9, datetime(2025, 1, 10)) for n in range(3)]
+    literal_table(spark, records, SCHEMAS["export_rows"]).write.parquet(inbox)
+    stream = read_inbox(spark, inbox, "export_rows", max_bytes_per_batch=1)
+    partitions = spark.conf.get(setting)
+    query = exports.arrival_windows_job(stream, store).start(processingTime="0 seconds")
+    try:
+        assert spark.conf.get(setting) == partitions
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.manifest().number == len(records)
+    windows = rows_of(store.read(exports.ARRIVAL_WINDOWS))
+    assert windows == [(date(2025, 1, day), 3, 3, 0, 6.0) for day in range(4, 11)]
+
+
 def test_the_streamed_products_star_has_the_facts_of_a_full_load(spark, awkward_data):
     star = sheets.stream_product_star(spark, awkward_data)
     expected = run_sql(plain_sql.statement("product_facts"), awkward_data)
