@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mazorca.incremental.merge import batches_by_arrival, merge_into
+from mazorca.incremental.merge import MergedTable, batches_by_arrival
 from mazorca.operators.versions import latest_per_key
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.price_sheets import QUOTE_KEY, QUOTE_PRECEDENCE, weekly_quotes
@@ -35,7 +35,8 @@ def apply_quotes(store: TableStore, price_files: DataFrame, label: str) -> None:
     """Merge price files into ``weekly_quotes``. A blank or bad cell erases no earlier price."""
     draft = store.draft()
     if not draft.is_applied(label):
-        merge_into(draft, QUOTES, weekly_quotes(price_files), "anio", winning_quotes)
+        quotes = MergedTable(QUOTES, QUOTE_KEY, "anio", winning_quotes)
+        quotes.merge(draft, weekly_quotes(price_files))
         draft.publish(label)
 
 
@@ -43,7 +44,8 @@ def apply_editions(store: TableStore, price_files: DataFrame, label: str) -> Non
     """Let price files replace their senders' years in ``yearly_prices``, unless they are older."""
     draft = store.draft()
     if not draft.is_applied(label):
-        merge_into(draft, YEARLY_PRICES, weekly_quotes(price_files), "anio", newest_editions)
+        editions = MergedTable(YEARLY_PRICES, ("sender_id", "anio"), "anio", newest_editions)
+        editions.merge(draft, weekly_quotes(price_files))
         draft.publish(label)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mazorca.functions.numbers import plain_number, total
-from mazorca.incremental.merge import Buckets, merge_into
+from mazorca.incremental.merge import Buckets, MergedTable
 from mazorca.operators.dimensions import attach_label
 from mazorca.operators.partitions import tasks_for
 from mazorca.plans.calendar import read_calendar
@@ -139,6 +139,7 @@ def deliveries_job(records: DataFrame, store: TableStore) -> StreamJob:
     sessions with every batch. Here a batch is reduced to one piece per sender and half hour, so
     that even the busiest sender has few, and the pieces are merged with the stored deliveries.
     """
+    deliveries = MergedTable(DELIVERIES, ("sender_id",), DELIVERY_BUCKETS.column, merge_deliveries)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         draft, label = store.draft(), f"{DELIVERIES} batch {batch_no}"
@@ -150,8 +151,7 @@ def deliveries_job(records: DataFrame, store: TableStore) -> StreamJob:
             F.count("*").alias("n_rows"),
             total(VALUE).alias(VALUE),
         )
-        pieces = DELIVERY_BUCKETS.assign(half_hours.drop("window"))
-        merge_into(draft, DELIVERIES, pieces, DELIVERY_BUCKETS.column, merge_deliveries)
+        deliveries.merge(draft, DELIVERY_BUCKETS.assign(half_hours.drop("window")))
         draft.publish(label)
 
     valued = records.select("sender_id", "received_at", plain_number("fob").alias(VALUE))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.incremental import products
-from mazorca.incremental.merge import Buckets, merge_into
+from mazorca.incremental.merge import Buckets, MergedTable
 from mazorca.sources.landing import Source
 from mazorca.sources.price_sheets import QUOTE_PRECEDENCE, weekly_quotes
 from mazorca.storage.tables import TableStore
@@ -50,10 +50,12 @@ def price_board_job(price_files: DataFrame, store: TableStore) -> StreamJob:
     def merge_boards(boards: DataFrame) -> DataFrame:
         return price_board(boards.select("sender_id", "id_grado", F.inline_outer("quotes")))
 
+    board = MergedTable(PRICE_BOARD, ("sender_id", "id_grado"), BOARD_BUCKETS.column, merge_boards)
+
     def apply(batch: DataFrame, _batch_no: int) -> None:
         # Merging the same files again picks the same winners, so a replay needs no label.
-        draft, board = store.draft(), price_board(weekly_quotes(batch))
-        merge_into(draft, PRICE_BOARD, board, BOARD_BUCKETS.column, merge_boards)
+        draft = store.draft()
+        board.merge(draft, price_board(weekly_quotes(batch)))
         draft.publish()
 
     return StreamJob(price_files.sparkSession, batch_writer(price_files, store, PRICE_BOARD, apply))

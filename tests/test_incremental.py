@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from mazorca import plain_sql
-from mazorca.incremental import exports, prices, products
+from mazorca import jobs, plain_sql
+from mazorca.incremental import exports, merge, prices, products
 from mazorca.operators.columns import literal_table
 from mazorca.sources.landing import SCHEMAS, read_input
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.inputs import price_file, product_file
 
+apply_with_totals = partial(exports.apply_upsert, keep_totals=True)
+
 
 def record(record_id, country, fob, day):
     return record_id, country, 1, "1", fob, 9, datetime(2025, 1, day)
@@ -29,7 +32,7 @@ def batch(spark):
     ("apply", "input_name", "table", "sql"),
     [
         (exports.apply_upsert, "export_rows", exports.CURRENT, "upsert_export_facts"),
-        (exports.apply_to_totals, "export_rows", exports.TOTALS, "maintain_export_totals"),
+        (apply_with_totals, "export_rows", exports.TOTALS, "maintain_export_totals"),
         (prices.apply_quotes, "price_files", prices.QUOTES, "upsert_weekly_prices"),
     ],
 )
@@ -43,6 +46,22 @@ def test_batching_order_and_repeats_do_not_matter(
     assert_same_rows(store.read(table).select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upsert_export_facts",
+        "upsert_weekly_prices",
+        "replace_price_years",
+        "stream_delivery_sessions",
+        "stream_latest_prices",
+    ],
+)
+def test_merging_by_broadcast_keys_gives_the_same_table(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(merge, "_MUCH_LARGER", 0)
+    expected = run_sql(plain_sql.statement(name), awkward_data)
+    assert_same_rows(jobs.BY_NAME[name](spark, awkward_data), expected)
+
+
 def test_appending_binds_by_position_once_and_keeps_earlier_files(spark, store):
     other_names = "a int, b int, c int, d string, e string"
     rows = literal_table(spark, [(1, None, 2, "", "2,5")], other_names)
@@ -73,10 +92,11 @@ def test_a_failed_merge_changes_nothing_and_can_be_retried(batch, store):
 def test_a_correction_leaves_no_trace_in_totals_and_rewrites_only_its_bucket(batch, store):
     far_id = 5 * exports.ID_BUCKETS.run_length
     first = [record(1, 5, "1e300", 1), record(2, 5, "0,1", 1), record(3, 6, "1", 1)]
-    exports.apply_to_totals(store, batch("export_rows", *first, record(far_id, 8, "4", 1)), "a")
+    exports.apply_upsert(store, batch("export_rows", record(far_id, 8, "4", 1)), "before totals")
+    apply_with_totals(store, batch("export_rows", *first), "a")
     files_before = set(store.read(exports.CURRENT).inputFiles())
     corrections = batch("export_rows", record(1, 7, "2", 2), record(3, 7, "1", 2))
-    exports.apply_to_totals(store, corrections, "b")
+    exports.apply_upsert(store, corrections, "b")
     totals = store.read(exports.TOTALS).select("id_pais", "n_exports", "fob_usd_miles")
     assert rows_of(totals) == [(5, 1, 0.1), (7, 2, 3.0), (8, 1, 4.0)]
     untouched = files_before & set(store.read(exports.CURRENT).inputFiles())
