@@ -11,10 +11,10 @@ from mazorca.scratch import stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` of the undirected edges ``(a, b)``: one of its nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step every node
-    merges into the first of itself and its neighbours, in a fresh pseudo-random order. That
-    removes a constant share of the nodes on average, so even a long chain takes a logarithmic
-    number of steps. Neighbours are only ever aggregated, so a hub needs no more room than a leaf.
+    This is local contraction (Łącki, Mirrokni and Włodarczyk, 2018). In each step every node merges
+    into the first node within two hops, in a fresh pseudo-random order. A star so collapses at
+    once, and even a long chain takes a logarithmic number of steps. Neighbours are only ever
+    aggregated, so a hub needs no more room than a leaf.
     """
     remaining = stage(edges.select("a", "b"))
     steps: list[DataFrame] = []
@@ -33,9 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-    first = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
-    return candidates.groupBy("node").agg(first.alias("component"))
+    near = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, component)")
+    first = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
+    within_one_hop = near.groupBy("node").agg(first).toDF("neighbour", "component")
+    offered = near.toDF("node", "neighbour").join(within_one_hop, "neighbour")
+    return offered.groupBy("node").agg(first)
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
