@@ -81,16 +81,12 @@ def data_lines(sheets: DataFrame) -> DataFrame:
 
 def with_year_layout(sheets: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
     """Add ``layout``: for each wanted year its ``status`` and the cell index of both measures."""
-    found = sheets.withColumn("layout", F.lit(list(rules.years))).withColumn(
-        "layout",
-        F.expr(
-            f"""transform(layout, anio -> named_struct(
-                'anio', anio,
-                'weights', {_cell_indexes(WEIGHT_SUFFIX)},
-                'values', {_cell_indexes(VALUE_SUFFIX)}))"""
-        ),
-    )
-    judged = """transform(layout, year -> named_struct(
+    years = ", ".join(f"{year:d}" for year in rules.years)
+    found = f"""transform(array({years}), anio -> named_struct(
+        'anio', anio,
+        'weights', {_cell_indexes(WEIGHT_SUFFIX)},
+        'values', {_cell_indexes(VALUE_SUFFIX)}))"""
+    layout = f"""transform({found}, year -> named_struct(
         'anio', year.anio,
         'status', CASE
             WHEN size(lines) = 0 THEN 'no_data'
@@ -99,7 +95,7 @@ def with_year_layout(sheets: DataFrame, rules: ProductRules = DEFAULT_RULES) ->
             ELSE 'ok' END,
         'weight_at', get(year.weights, 0),
         'value_at', get(year.values, 0)))"""
-    return found.withColumn("layout", F.expr(judged))
+    return sheets.withColumn("layout", F.expr(layout))
 
 
 def year_pairs(lines: DataFrame) -> DataFrame:
@@ -148,5 +144,6 @@ def read_product_files(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _cell_indexes(suffix: str) -> str:
+    """SQL for the indexes of all cells whose column is named ``anio`` plus ``suffix``."""
     matching = f"(name, index) -> if(name = concat(anio, '{suffix}'), index + 1, NULL)"
     return f"array_compact(transform(column_names, {matching}))"

@@ -95,11 +95,10 @@ def arrival_windows_job(records: DataFrame, store: TableStore) -> StreamJob:
     a record is counted once rather than copied into seven windows.
     """
     parsed = records.withColumns({name: plain_number(name) for name in ("peso", "fob")})
+    lacks_a_key = "id_exportacion IS NULL OR id_pais IS NULL OR id_periodo IS NULL"
     days = parsed.groupBy(F.expr("date(received_at) AS day")).agg(
         F.count("*").alias("n_rows"),
-        F.expr(
-            "count_if(id_exportacion IS NULL OR id_pais IS NULL OR id_periodo IS NULL)"
-        ).alias("n_missing_key"),
+        F.expr(f"count_if({lacks_a_key}) AS n_missing_key"),
         F.expr("count_if(peso IS NULL OR fob IS NULL) AS n_bad_measure"),
         total("fob").alias(VALUE),
     )
