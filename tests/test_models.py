@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import date, datetime, timedelta
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,11 @@ from pyspark.ml import PipelineModel
 
 from mazorca.models.market_index import market_index, market_price_index
 from mazorca.models.price_forecast import forecast_weekly_prices
-from mazorca.models.product_categories import learn_product_categories
+from mazorca.models.product_categories import (
+    fit_category_model,
+    learn_product_categories,
+    predict_categories,
+)
 from mazorca.models.production_estimates import impute_missing_production
 from mazorca.models.sender_segments import TRAITS, segment_senders, with_log_traits
 from mazorca.models.trade_matrix import balance_trade_matrix
@@ -199,3 +205,26 @@ def test_a_name_is_predicted_without_its_own_label(spark, tmp_path, own_label):
     folder = write_inputs(tmp_path, product_files=files, product_labels=list(labels.items()))
     found = rows_of(learn_product_categories(spark, folder))
     assert [predicted for *_, predicted in found] == ["Café", "Otros"]
+
+
+def test_predictions_equal_those_of_models_refitted_without_each_name(spark):
+    # Random labels on similar names make for close calls, which any trace of a label would tip.
+    random = Random(5)
+    names = ("".join(random.choices("ab", k=random.randint(5, 14))) for _ in range(40))
+    labels = {name: random.choice(["Cacao", "Flores", "Otros"]) for name in names}
+    grams = {name: {f" {name} "[i : i + 4] for i in range(len(name) - 1)} for name in labels}
+
+    def refitted_prediction(name):
+        seen = [(gram, labels[other]) for other in labels if other != name for gram in grams[other]]
+        pairs, (by_gram, by_category) = Counter(seen), map(Counter, zip(*seen, strict=True))
+
+        def score(category):
+            prior = by_category[category] / len(seen)
+            shares = (pairs[gram, category] / (by_gram[gram] + 20) for gram in grams[name])
+            return math.log(prior) + sum(math.log1p(share / prior) for share in shares)
+
+        return max(by_category, key=score)
+
+    table = literal_table(spark, labels.items(), "nombre_producto string, reviewed_category string")
+    predicted = dict(predict_categories(fit_category_model(table), table).collect())
+    assert predicted == {name: refitted_prediction(name) for name in labels}
