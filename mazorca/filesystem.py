@@ -50,13 +50,21 @@ class FileSystem:
         finally:
             stream.close()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def create_text(self, path: str, text: str) -> None:
+        """Write a new UTF-8 file that appears whole or not at all."""
+        self.create_bytes(path, text.encode("utf-8"))
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Write a new file that appears whole or not at all."""
         folder = path.rpartition("/")[0]
         pending = f"{folder}/_{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(pending), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         self.move(pending, path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mazorca.scratch import stage
+from mazorca.scratch import stage, stage_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,11 +16,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     once, and even a long chain takes a logarithmic number of steps. Neighbours are only ever
     aggregated, so a hub needs no more room than a leaf.
     """
-    remaining = stage(edges.select("a", "b"))
+    remaining, n_edges = stage_counted(edges.select("a", "b"))
     steps: list[DataFrame] = []
-    while not remaining.isEmpty():
+    while n_edges:
         step = stage(_merge_targets(remaining, seed=len(steps)))
-        remaining = stage(_contract(remaining, step))
+        remaining, n_edges = stage_counted(_contract(remaining, step))
         steps.append(step)
 
     components = steps.pop() if steps else remaining.toDF("node", "component")

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from mazorca.filesystem import FileSystem
 
@@ -47,11 +48,18 @@ def stage(rows: DataFrame) -> DataFrame:
     The files last until the enclosing ``staging_scope`` ends, or else the application.
     """
     spark = rows.sparkSession
-    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_scope_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``stage``, and the number of rows, counted while they are written."""
+    written = Observation()
+    staged = stage(rows.observe(written, F.count("*").alias("rows")))
+    return staged, written.get["rows"]
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged within the block at its end, for work that stores its own results."""
@@ -65,6 +73,7 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @functools.lru_cache(maxsize=8)
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A folder below the shared one that lasts as long as the application."""
     root = shared_root(spark)
     return FileSystem(spark, root).application_folder(root, "staged")
