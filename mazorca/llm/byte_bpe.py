@@ -19,9 +19,9 @@ import regex
 from pyspark.sql import DataFrame
 
 from mazorca.llm.perfect_hash import PerfectHash
-from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, encodable, pretokenize, read_vocabulary
+from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, pretokenize, read_vocabulary
 from mazorca.llm.ragged import offsets_of, ranges
-from mazorca.llm.tasks import batch_function
+from mazorca.llm.tasks import batch_function, valid_text
 
 # Each worker remembers the ids of so many merged pre-tokens, of at most so many bytes.
 _REMEMBERED, _REMEMBERED_BYTES = 400_000, 32
@@ -35,7 +35,7 @@ def encode_texts(docs: DataFrame, codec: ByteBpe, text: str = "text") -> DataFra
         return shared.value.encode(texts)
 
     encoded = batch_function(docs.sparkSession, encode, "array<int>", BATCH_BYTES)
-    return docs.withColumn("token_ids", encoded(encodable(text)))
+    return docs.withColumn("token_ids", encoded(valid_text(text)))
 
 
 def decode_tokens(rows: DataFrame, codec: ByteBpe, token_ids: str = "token_ids") -> DataFrame:
@@ -61,7 +61,7 @@ def encode_and_decode(docs: DataFrame, codec: ByteBpe, text: str = "text") -> Da
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
     result_type = "struct<ids: array<int>, decoded: binary>"
-    both = batch_function(docs.sparkSession, round_trip, result_type, BATCH_BYTES)(encodable(text))
+    both = batch_function(docs.sparkSession, round_trip, result_type, BATCH_BYTES)(valid_text(text))
     return docs.withColumns({"token_ids": both["ids"], "decoded": both["decoded"]})
 
 

@@ -9,8 +9,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from mazorca.llm.ragged import offsets_of
 
@@ -43,11 +41,6 @@ def pretokenize(texts: pa.Array, split: Callable[[str], list[str]]) -> Pretokens
     return Pretokens(distinct, coded.indices.to_numpy(), offsets_of(counts))
 
 
-def encodable(text: str) -> Column:
-    """A text column as tokenizers need it: empty for null, and U+FFFD for invalid UTF-8."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def read_vocabulary(file: str | Path) -> bytes:
     """The content of a tokenizer file. A bare name is looked up in the folder ``TOKENIZER_DIR``."""
     path = Path(file)

@@ -10,17 +10,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.llm.byte_bpe import ByteBpe, encode_and_decode
+from mazorca.llm.decontamination import find_benchmark_overlap
+from mazorca.llm.factorization import FactorizationMachine
+from mazorca.llm.licence_catalogue import common_licences
+from mazorca.llm.licences import scan_licences
 from mazorca.llm.quality import judge_quality
 from mazorca.llm.sharding import assign_shards
 from mazorca.llm.simhash import near_duplicate_groups
 from mazorca.llm.substrings import remove_repeated_passages
 from mazorca.llm.tables import read_documents, read_table
 from mazorca.llm.token_counts import count_tokens
+from mazorca.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from mazorca.llm.url_filter import ALLOW, BLOCK, judge_urls
 from mazorca.llm.words import SPACE
+from mazorca.operators.columns import literal_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# Host, path and verdict of the rules that pages are held to.
+URL_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
+
+# The fifth of the documents whose labels are kept back, so that scores can be checked on them.
+_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, and whether it is fit to keep among its language and source."""
@@ -47,6 +66,27 @@ def token_counts(
     return counted.select("doc_id", _n_bytes().alias("n_bytes"), "n_tokens", over_limit)
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and of which items these are."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return find_benchmark_overlap(read_documents(spark, folder), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _list_digest(F.sort_array(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
+        F.expr("n_hit > 0 AS contaminated"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of the fit."""
+    scored = score_toxicity(read_documents(spark, folder), toxicity_model(spark, folder))
+    return scored.selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted"
+    )
+
+
 def shard_assignment(spark: SparkSession, folder: str, n_shards: int = 40) -> DataFrame:
     """Each document's shard and slot, with its record size and checksum.
 
@@ -61,6 +101,17 @@ def shard_assignment(spark: SparkSession, folder: str, n_shards: int = 40) -> Da
     )
 
 
+def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The common licences that each document is, or has a notice of, joined by commas."""
+    return scan_licences(read_documents(spark, folder), common_licences(spark)).select(
+        "doc_id",
+        "canonical_sha256",
+        F.size("licences").cast("long").alias("n_licences"),
+        F.array_join("licences", ",").alias("licences"),
+        "is_licence",
+    )
+
+
 def token_round_trip(spark: SparkSession, folder: str, ranks: str = ENCODING_RANKS) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     encoded = encode_and_decode(read_documents(spark, folder), ByteBpe.from_file(ranks))
@@ -73,6 +124,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the rule that decides on it, and whether it is allowed."""
+    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(read_table(spark, folder, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> FactorizationMachine:
+    """A model fitted on the folder's labelled documents, but for those held out."""
+    labels = read_table(spark, folder, "labels").where(f"NOT {_HELD_OUT}")
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def token_digests() -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a result of ``encode_and_decode``."""
     return [

@@ -18,6 +18,11 @@ def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
+def as_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive values as Arrow lists of these sizes."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence of integers; 0 for an empty one."""
     return np.diff(offsets_of(values)[offsets])

@@ -78,9 +78,8 @@ def fingerprint(spark: SparkSession, text: Column | str, shingle_words: int = 3)
 
     def simhash(texts: pa.Array) -> pa.Array:
         words = Words(texts, LOWER_CASED)
-        widths = np.minimum(words.counts, shingle_words)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        shingles = words.phrases(ranges(words.first[:-1], counts), np.repeat(widths, counts))
+        counts, first_words, widths = words.windows_or_whole(shingle_words)
+        shingles = words.phrases(first_words, widths)
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8", counts.sum())
         return pa.array(_majority_bits(hashes, counts))
 

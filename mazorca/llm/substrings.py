@@ -22,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
@@ -57,6 +57,29 @@ def remove_repeated_passages(
     others. ``block_bytes`` is the text that a task holds at a time, in about 40 times the memory.
     It never changes the result; larger blocks make fewer and fuller messages.
     """
+    cut = _cut(docs, window, block_bytes)
+    names = (name for name in docs.columns if name.lower() not in ("n_words", "n_removed"))
+    return cut.select(*_restored(names, {"text": cut["text"]}), "n_words", "n_removed")
+
+
+def without_repeated_passages(
+    docs: DataFrame, window: int = 50, block_bytes: int = 4 << 20
+) -> DataFrame:
+    """``remove_repeated_passages`` with just the columns of ``docs``.
+
+    A document that loses all its words goes. One that loses some has its ``n_chars``, if there is
+    such a column, counted anew.
+    """
+    cut = _cut(docs, window, block_bytes).where("n_removed = 0 OR n_removed < n_words")
+    n_chars = F.expr("if(n_removed > 0, length(text), rest.n_chars)")
+    return cut.select(*_restored(docs.columns, {"text": cut["text"], "n_chars": n_chars}))
+
+
+def _restored(names: Iterable[str], changed: dict[str, Column]) -> list[Column]:
+    return [changed.get(name.lower(), F.col("rest")[name]).alias(name) for name in names]
+
+
+def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark = docs.sparkSession
@@ -84,14 +107,10 @@ def remove_repeated_passages(
     verdicts = digests.groupBy("shard").applyInArrow(_group_digests, _VERDICTS)
     result = StructType.fromDDL("text string, n_words long, n_removed long")
     judged = by_block().cogroup(verdicts.groupBy("block"))
-    cut = judged.applyInArrow(
+    return judged.applyInArrow(
         lambda rows, mail: steps.cut(rows, mail), result.add(blocks.schema["rest"])
     )
 
-    names = (name for name in docs.columns if name.lower() not in ("n_words", "n_removed"))
-    columns = ((cut if name.lower() == "text" else cut["rest"])[name].alias(name) for name in names)
-    return cut.select(*columns, "n_words", "n_removed")
-
 
 def estimate_counts(keys: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
     """Add sparse entries into a count-min sketch, and read each key's estimate back from it.

@@ -72,3 +72,8 @@ def batch_function(
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)
+
+
+def valid_text(column: str) -> Column:
+    """A text column as Python strings need it: empty for null, and U+FFFD for invalid UTF-8."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))

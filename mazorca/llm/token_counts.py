@@ -17,9 +17,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, encodable, pretokenize, read_vocabulary
+from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, pretokenize, read_vocabulary
 from mazorca.llm.ragged import flat_bytes, offsets_of, ranges, run_bounds, sums
-from mazorca.llm.tasks import batch_function
+from mazorca.llm.tasks import batch_function, valid_text
 
 _NO_MERGE = np.iinfo(np.int32).max
 _PIECES = regex.compile(PATTERN)
@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, text: str = "text"
         return pa.array(merges.value.count(texts))
 
     count = batch_function(spark, token_count, "long", BATCH_BYTES)
-    return docs.withColumn("n_tokens", count(encodable(text)))
+    return docs.withColumn("n_tokens", count(valid_text(text)))
 
 
 @dataclass(frozen=True)

@@ -55,6 +55,15 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return np.repeat(np.arange(len(counts)), counts), ranges(self.first[:-1], counts)
 
+    def windows_or_whole(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of windows per text, and the first word and the width of each window.
+
+        A text with fewer than ``width`` words, but not none, is a single shorter window.
+        """
+        widths = np.minimum(self.counts, width)
+        counts = np.where(widths > 0, self.counts - widths + 1, 0)
+        return counts, ranges(self.first[:-1], counts), np.repeat(widths, counts)
+
     def window_hashes(self, first_words: np.ndarray, width: np.ndarray | int) -> np.ndarray:
         """A rolling 64-bit hash of the ``width`` words from each of ``first_words`` on."""
         powers = np.full(len(self.starts), _GAMMA, np.uint64).cumprod()
