@@ -15,11 +15,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from mazorca.llm.perfect_hash import PerfectHash
-from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, pretokenize, read_vocabulary
+from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, pretokenize, read_vocabulary, splitter
 from mazorca.llm.ragged import offsets_of, ranges
 from mazorca.llm.tasks import batch_function, valid_text
 
@@ -72,7 +71,7 @@ class ByteBpe:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for every byte")
         self._ranks = ranks
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
         self._tokens = pa.array(list(ranks), pa.large_binary())
         self._ids = np.fromiter(ranks.values(), np.int32)
         self._whole_tokens = PerfectHash(self._tokens)
@@ -86,7 +85,7 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        pretokens = pretokenize(texts, self._pattern.findall)
+        pretokens = pretokenize(texts, splitter(self._pattern, texts))
         found = self._whole_tokens.find(pretokens.distinct)
         missed = np.flatnonzero(found < 0)
         pieces = pretokens.distinct.take(missed).to_numpy(zero_copy_only=False)

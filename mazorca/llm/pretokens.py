@@ -9,12 +9,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
 from mazorca.llm.ragged import offsets_of
 
 # The split pattern of byte-level tokenizers: contractions, letters, digits, the rest, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16. The regex package knows them,
+# but the libraries that define the vocabularies do not, and split them off like punctuation.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS)
+
 # Each distinct pre-token of a batch is encoded once, so these batches are larger than others.
 BATCH_BYTES = 4 << 20
 
@@ -31,6 +45,14 @@ class Pretokens:
     offsets: np.ndarray
 
 
+def splitter(pattern: str, texts: pa.Array) -> Callable[[str], list[str]]:
+    """A function that finds all matches in any of ``texts``, by the classes of Unicode 16."""
+    if pc.any(pc.match_substring_regex(texts, f"[{_NEWER}]")).as_py():
+        older_only = regex.sub(r"\\p\{[LN][a-z]?\}", rf"[\g<0>--[{_NEWER}]]", pattern)
+        return regex.compile(older_only, regex.VERSION1).findall
+    return regex.compile(pattern).findall
+
+
 def pretokenize(texts: pa.Array, split: Callable[[str], list[str]]) -> Pretokens:
     """Split texts that are not null, keeping Python strings for one text at a time."""
     pieces = (split(text.as_py()) for text in texts)

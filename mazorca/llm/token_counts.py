@@ -17,12 +17,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, pretokenize, read_vocabulary
+from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, pretokenize, read_vocabulary, splitter
 from mazorca.llm.ragged import flat_bytes, offsets_of, ranges, run_bounds, sums
 from mazorca.llm.tasks import batch_function, valid_text
 
 _NO_MERGE = np.iinfo(np.int32).max
-_PIECES = regex.compile(PATTERN)
 
 # The bytes that byte-level vocabularies spell as themselves. The others follow from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -82,16 +81,18 @@ class MergeTable:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        pretokens = pretokenize(texts, self._split)
-        return sums(self._survivors(pretokens.distinct)[pretokens.sequence], pretokens.offsets)
+        pieces_of = splitter(PATTERN, texts)
+
+        def split(text: str) -> list[str]:
+            first, *others = self.added_tokens.split(text)
+            pieces = pieces_of(first)
+            for part in others:
+                # An added token counts as one, and so does the single byte that stands in for it.
+                pieces += [" ", *pieces_of(part)]
+            return pieces
 
-    def _split(self, text: str) -> list[str]:
-        first, *others = self.added_tokens.split(text)
-        pieces = _PIECES.findall(first)
-        for part in others:
-            # An added token counts as one, and so does the single byte that stands in for it.
-            pieces += [" ", *_PIECES.findall(part)]
-        return pieces
+        pretokens = pretokenize(texts, split)
+        return sums(self._survivors(pretokens.distinct)[pretokens.sequence], pretokens.offsets)
 
     def _survivors(self, pretokens: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(pretokens)
