@@ -62,8 +62,12 @@ def repeated_passages(docs: Texts, width: int = 50) -> list[tuple]:
     return result
 
 
+def library_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def token_counts(docs: Texts) -> list[tuple]:
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = library_tokenizer()
     encoded = tokenizer.encode_batch([text or "" for _, text in docs], add_special_tokens=False)
     return [
         (doc_id, len((text or "").encode()), len(tokens), len(tokens) > 512)
