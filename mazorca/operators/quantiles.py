@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mazorca.operators.exact_sums import is_not_negative, split_into_limbs
 from mazorca.operators.joins import join_null_safe
 from mazorca.scratch import stage
 
@@ -24,10 +25,6 @@ FANOUT = 8192
 # offset lifts the logarithm of the least double above zero, which keeps the two signs apart.
 _LOG_BUCKET = "if(_value = 0, 0, floor(signum(_value) * (ln(abs(_value)) + 746) * 64))"
 
-_HOLDS_HALF_THE_WEIGHT = (
-    "((_w_before + _w) * 2 >= _w_total AND (_w_before * 2 < _w_total OR _n_before = 0))"
-)
-
 
 def exact_quantiles(
     rows: DataFrame,
@@ -39,30 +36,30 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with ``n_values`` and a column for each named quantile of ``value``.
 
-    Quantile ``p`` interpolates the sorted non-null values at position ``p * (n - 1)``. With an
-    integer ``weight`` there is also ``weighted_median``: the least value that, together with the
-    smaller ones, holds half of the group's weight. ``rows`` is read once per pass, so stage it
-    first if it is costly or if its values could differ between runs.
+    Quantile ``p`` interpolates the sorted non-null values at position ``p * (n - 1)``. With a
+    non-negative ``weight`` there is also ``weighted_median``: the least value that, together with
+    the smaller ones, holds half of the group's weight, added as exact decimals. ``rows`` is read
+    once per pass, so stage it first if it is costly or if its values could differ between runs.
     """
-    amounts = {"_n": F.lit(1)} if weight is None else {"_n": F.lit(1), "_w": weight}
-    values = (
-        rows.withColumns({"_value": F.col(value).cast("double"), **amounts})
-        .where("_value IS NOT NULL AND NOT isnan(_value)")
-        .select(*group_by, "_value", *amounts)
-    )
+    numbers = rows.withColumns({"_value": F.col(value).cast("double"), "_n": F.lit(1)})
+    values, limbs = numbers.where("_value IS NOT NULL AND NOT isnan(_value)"), {}
+    if weight is not None:
+        weighed = values.select(*group_by, "_value", "_n", weight.alias("_w"))
+        values, limbs = split_into_limbs(weighed, "_w")
+    amounts = ["_n", *limbs.values()]
     wanted = [_holds_rank(side, p) for p in quantiles.values() for side in ("floor", "ceil")]
     results = [f"{_interpolate(p)} AS `{name}`" for name, p in quantiles.items()]
     if weight is not None:
-        wanted.append(_HOLDS_HALF_THE_WEIGHT)
-        results.append(f"min(if({_HOLDS_HALF_THE_WEIGHT}, _low, NULL)) AS weighted_median")
+        wanted.append(_holds_half_the_weight(limbs))
+        results.append(f"min(if({wanted[-1]}, _low, NULL)) AS weighted_median")
     is_wanted = " OR ".join(wanted)
 
-    ranges = _first_ranges(values, group_by, list(amounts))
+    ranges = _first_ranges(values, group_by, amounts)
     last_pass = False
     while not last_pass:
         kept = stage(ranges.where(is_wanted))
         last_pass = kept.where(f"_n > {fanout} AND _low < _high").isEmpty()
-        ranges = _divide(values, kept, group_by, list(amounts), fanout)
+        ranges = _divide(values, kept, group_by, amounts, fanout)
     return (
         ranges.where(is_wanted)
         .groupBy(*group_by)
@@ -134,6 +131,15 @@ def _sum_below(amount: str, keys: Sequence[str]) -> Column:
     return F.sum(amount).over(Window.partitionBy(*keys).orderBy("_low")) - F.col(amount)
 
 
+def _holds_half_the_weight(limbs: Mapping[int, str]) -> str:
+    def reaches_half(weight: str) -> str:
+        surplus = f"{weight} - ({{0}}_total - ({weight}))"
+        return is_not_negative({place: surplus.format(limb) for place, limb in limbs.items()})
+
+    before, with_own = reaches_half("{0}_before"), reaches_half("{0}_before + {0}")
+    return f"({with_own} AND (NOT {before} OR _n_before = 0))"
+
+
 def _position(p: float) -> str:
     return f"double({p!r}) * (_n_total - 1)"
 

@@ -113,6 +113,23 @@ def test_quantiles_are_exact_however_values_cluster(scattered, fanout):
         assert weighted_median == values[np.searchsorted(np.cumsum(weights), sum(weights) / 2)]
 
 
+def test_weights_of_any_magnitude_are_added_as_exact_decimals(spark):
+    medians = {
+        (1e17, 3e17): 2,
+        (1e-13, 3e-13): 2,
+        (0.3, 0.1, 0.2): 1,
+        (0.1, 0.7, 0.8): 2,
+        (1e300, 1e-300, 1e300): 2,
+        (1e300, 1e300, 1e-300): 2,
+        (1e18, 9.99999999999999e17, 999.5, 0.5): 1,
+        (1e18, 9.99999999999999e17, 999.5, 0.5000000000000001): 2,
+    }
+    rows = [(g, v, w) for g, weights in enumerate(medians) for v, w in enumerate(weights, start=1)]
+    table = literal_table(spark, rows, "g int, v int, w double")
+    found = rows_of(exact_quantiles(table, ["g"], "v", {}, F.col("w")))
+    assert [row[-1] for row in found] == list(medians.values())
+
+
 def test_the_latest_row_wins_with_its_nulls(spark):
     rows = literal_table(spark, [(1, 1, "old"), (1, 2, None)], "id int, at int, v string")
     assert rows_of(latest_per_key(rows, ["id"], ["at"])) == [(1, 2, None)]
