@@ -1,19 +1,22 @@
-"""The command line: load the warehouse, refresh and audit it, or run any job by name."""
+"""The command line: load, extend, refresh and audit the warehouse, or run any job by name."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mazorca import jobs
+from mazorca.incremental.stars import extend_stars
 from mazorca.plans import warehouse
 from mazorca.quality.keys import audit_keys
-from mazorca.reports.dashboards import refresh_reports, refresh_tiles, saved_queries
+from mazorca.reports.dashboards import refresh_reports, refresh_tiles, starter_queries
 from mazorca.session import build_session
-from mazorca.sources.landing import SCHEMAS, Source, SourceFiles
+from mazorca.sources.landing import EXPORT_LAYOUT, SCHEMAS, Source, SourceFiles, read_input
+from mazorca.sources.semicolon_files import SemicolonFiles
 from mazorca.storage.catalog import Database
 
 
@@ -36,15 +39,27 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    selected = [job for job in warehouse.JOBS if not args.job or job.name in args.job]
     database = Database(spark, args.database, args.location)
-    warehouse.run_jobs(database, _source(args), selected, args.run_id)
-    return warehouse.row_counts(database, selected)
+    warehouse.run_jobs(database, _source(args), _selected_jobs(args), args.run_id)
+    return warehouse.row_counts(database, _selected_jobs(args))
+
+
+def _extend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    database = Database(spark, args.database, args.location)
+    extend_stars(database, _source(args), _selected_jobs(args))
+    return warehouse.row_counts(database, _selected_jobs(args))
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    verdicts = SemicolonFiles(spark, args.paths, EXPORT_LAYOUT).verdicts
+    return verdicts.orderBy("n_records", "file_id").select("file_path", "status", "n_records")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     database = Database(spark, args.database, args.location)
-    refresh_tiles(database, saved_queries(args.saved_queries))
+    source = SourceFiles(saved_queries=args.saved_queries) if args.saved_queries else args.landed
+    saved = read_input(spark, source, "saved_queries") if source else starter_queries(spark)
+    refresh_tiles(database, saved)
     return refresh_reports(database)
 
 
@@ -53,19 +68,34 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse.register_tables(Database(spark, args.database, args.location))
+    Database(spark, args.database, args.location).register()
     return spark.sql(args.statement)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return jobs.BY_NAME[args.name](spark, _source(args))
+    job, destination = jobs.BY_NAME[args.name], {}
+    parameters = inspect.signature(job).parameters
+    database = Database(spark, args.database, args.location) if args.database else None
+    if database and "database" in parameters:
+        destination = {"database": database}
+    elif (database or args.store) and "output" in parameters:
+        destination = {"output": database.store if database else args.store}
+    elif database or args.store or args.location:
+        stores = {"database", "output"} & set(parameters)
+        raise SystemExit(f"{args.name} {'needs --database' if stores else 'stores nothing'}")
+    return job(spark, _source(args), **destination)
+
+
+def _selected_jobs(args: argparse.Namespace) -> list[warehouse.Job]:
+    return [job for job in warehouse.JOBS if not args.job or job.name in args.job]
 
 
 def _source(args: argparse.Namespace) -> Source:
     files = {name: getattr(args, name) for name in SCHEMAS if getattr(args, name)}
     if bool(files) == bool(args.landed):
         raise SystemExit("give either --landed or the delivered files")
-    return args.landed or SourceFiles(**files)
+    senders = {"sender_id": args.sender_id, "sender_pattern": args.sender_pattern}
+    return args.landed or SourceFiles(**files, **senders)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,6 +107,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--landed", metavar="FOLDER", help="read each input from <input>.parquet")
     for name in SCHEMAS:
         source.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="PATH")
+    sender = source.add_mutually_exclusive_group()
+    sender.add_argument("--sender-id", type=int, default=0, help="who delivered all the files")
+    sender.add_argument("--sender-pattern", help="a regex whose group finds the sender in a path")
+
+    stars = argparse.ArgumentParser(add_help=False)
+    stars.add_argument("--job", nargs="+", choices=[job.name for job in warehouse.JOBS])
 
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", default="cacao")
@@ -86,13 +122,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all jobs")
 
-    load = commands.add_parser("load", parents=[source, database, result], help="load the stars")
-    load.add_argument("--job", nargs="+", choices=[job.name for job in warehouse.JOBS])
+    loading = [source, stars, database, result]
+    load = commands.add_parser("load", parents=loading, help="load the stars")
     load.add_argument("--run-id", help="repeat a run's id to resume it after a failure")
     load.set_defaults(action=_load)
 
+    extend = commands.add_parser("extend", parents=loading, help="add unseen deliveries to them")
+    extend.set_defaults(action=_extend)
+
+    check = commands.add_parser("check", parents=[result], help="find unreadable export files")
+    check.add_argument("paths", nargs="+", metavar="PATH")
+    check.set_defaults(action=_check)
+
     refresh = commands.add_parser("refresh", parents=[database, result], help="refresh dashboards")
-    refresh.add_argument("--saved-queries", metavar="FOLDER", help="your own <tile>.sql files")
+    saved = refresh.add_mutually_exclusive_group()
+    saved.add_argument("--saved-queries", nargs="+", metavar="PATH", help="<dashboard>/<tile>.sql")
+    saved.add_argument("--landed", metavar="FOLDER", help="the folder of saved_queries.parquet")
     refresh.set_defaults(action=_refresh)
 
     audit = commands.add_parser("audit", parents=[database, result], help="audit the stored keys")
@@ -104,5 +149,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[source, result], help="run one job")
     run.add_argument("name", choices=jobs.BY_NAME, metavar="name")
+    destination = run.add_mutually_exclusive_group()
+    destination.add_argument("--store", metavar="FOLDER", help="keep the job's tables here")
+    destination.add_argument("--database", help="or in this database, where SQL finds them")
+    run.add_argument("--location", help="the database's folder, if not the session's default")
     run.set_defaults(action=_run)
     return parser

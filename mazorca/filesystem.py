@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +15,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -25,15 +25,10 @@ class FileSystem:
         """Whether there is a file or folder of exactly this name."""
         return self._fs.exists(self._path(path))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether a path, which may have wildcards, names anything."""
-        return bool(self._fs.globStatus(self._path(pattern)))
-
-    def last_file(self, folder: str, suffix: str) -> str | None:
-        """The file with this suffix whose name sorts last, without fetching all the names."""
-        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/*{suffix}"
-        found = self._fs.globStatus(self._path(pattern))
-        return found[-1].getPath().toString() if found else None
+    def matching(self, pattern: str) -> list[str]:
+        """The files and folders that a path, which may have wildcards, names."""
+        found = self._fs.globStatus(self._path(pattern)) or ()
+        return [status.getPath().toString() for status in found]
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is absent."""
@@ -78,22 +73,32 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot move {source} to {target}")
 
+    def fresh_path(self, parent: str, prefix: str) -> str:
+        """A path that nothing has had before. What is written there is this object's own."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._own.add(path)
+        return path
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder whose name came from this object's ``fresh_path``, and no other."""
+        if path not in self._own:
+            raise PermissionError(f"{path} was not made in this run")
+        self._own.remove(path)
+        self._fs.delete(self._path(path), True)
+
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Create a folder with a fresh name, and remove that folder at the end of the block."""
-        path = self._make_fresh_folder(parent, prefix)
+        path = self.fresh_path(parent, prefix)
+        self.make_folder(path)
         try:
             yield path
         finally:
-            self._fs.delete(self._path(path), True)
+            self.remove_own(path)
 
     def application_folder(self, parent: str, prefix: str) -> str:
         """Create a folder with a fresh name that is removed when the application ends."""
-        path = self._make_fresh_folder(parent, prefix)
-        self._fs.deleteOnExit(self._path(path))
-        return path
-
-    def _make_fresh_folder(self, parent: str, prefix: str) -> str:
-        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        path = self.fresh_path(parent, prefix)
         self.make_folder(path)
+        self._fs.deleteOnExit(self._path(path))
         return path

@@ -1,7 +1,7 @@
 """Lines and cells of delimited text that is held in a column.
 
 A line ends at LF or CRLF. A cell wholly in double quotes loses them, may hold the separator,
-and has ``""`` for a quote. No cell spans lines.
+and has ``""`` for a quote. Only ``split_records`` lets such a cell span lines.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def numbered_lines(text: Column | str, keep: Callable[[Column], Column]) -> Colu
 
 def split_cells(line: Column | str, separator: str) -> Column:
     """The unquoted cells of a line. Only lines with a quote in them pay for the regex."""
-    mark = separator if separator.isalnum() else "\\" + separator
+    mark = _escaped(separator)
     cell = rf"{mark}({_QUOTED}(?={mark}|\z)|[^{mark}]*+)"
     raw_cells = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell), 1)
     return F.when(F.contains(line, F.lit('"')), F.transform(raw_cells, _unquote)).otherwise(
@@ -43,6 +43,20 @@ def split_cells(line: Column | str, separator: str) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column | str, separator: str) -> Column:
+    """Whether a line's last cell opens a quote that the line does not close."""
+    mark = _escaped(separator)
+    shape = rf'\A(?:(?:{_QUOTED}|(?!")[^{mark}]*+){mark})*+"[^"]*+(?:""[^"]*+)*+\z'
+    return F.contains(line, F.lit('"')) & F.rlike(line, F.lit(shape))
+
+
+def split_records(text: Column | str, separator: str) -> Column:
+    """The non-empty lines of a text without their LF, taking one inside a quoted cell as text."""
+    mark = _escaped(separator)
+    cell = rf"(?:{_QUOTED}(?={mark}|\r?\n|\z))?+[^{mark}\n]*+"
+    return F.regexp_extract_all(text, F.lit(rf"(?=[^\n])(?:{cell}{mark})*+{cell}"), 0)
+
+
 def cell_at(cells: Column | str, index: Column | str | int) -> Column:
     """The cell at a zero-based index; null if it is empty or the index is out of range."""
     return F.nullif(F.get(cells, index), F.lit(""))
@@ -54,6 +68,10 @@ def quote_cell(text: Column, separator: str) -> Column:
     return F.when(text.contains(separator) | text.rlike('["\r\n]'), quoted).otherwise(text)
 
 
+def _escaped(separator: str) -> str:
+    return separator if separator.isalnum() else "\\" + separator
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(F.rlike(cell, F.lit(rf"\A{_QUOTED}\z")), inner).otherwise(cell)

@@ -46,3 +46,8 @@ def keyword_category(name: Column | str, rules: Sequence[tuple[str, str]], defau
 def prefixed_key(prefix: str, number: Column | str) -> Column:
     """Keys such as ``P007``. Three digits is the least width, so 1234 gives ``P1234``."""
     return F.format_string("%s%03d", F.lit(prefix), number)
+
+
+def key_number(key: str) -> Column:
+    """The number in a key, be it a ``prefixed_key`` or a number itself."""
+    return F.regexp_replace(F.col(key).cast("string"), "^[A-Z]+", "").cast("bigint")

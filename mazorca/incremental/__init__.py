@@ -4,7 +4,6 @@ Each ``apply_*`` function takes a ``TableStore``, one batch and a label for it.
 label are published in one step, so a batch that is offered again changes nothing and one that
 fails leaves the previous tables readable.
 
-The functions that take a source backfill a new table: they feed the whole source through these
-steps in order of arrival. Repeating one resumes after its last published batch, so rows that have
-arrived since then need an ``apply_*`` call with a label of their own.
+The functions that take a source need no labels. They keep a ledger of what they have taken in, so
+running one again into the same output adds just what the source has gained, however late it came.
 """

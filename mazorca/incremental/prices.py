@@ -8,11 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mazorca.incremental.merge import MergedTable, batches_by_arrival
+from mazorca.incremental.batches import apply_labelled, apply_unseen
+from mazorca.incremental.merge import MergedTable
 from mazorca.operators.versions import latest_per_key
-from mazorca.sources.landing import Source, read_input
+from mazorca.scratch import stage
+from mazorca.sources.landing import Source, read_deliveries
 from mazorca.sources.price_sheets import QUOTE_KEY, QUOTE_PRECEDENCE, weekly_quotes
-from mazorca.storage.tables import TableStore
+from mazorca.storage.ledger import Ledger
+from mazorca.storage.tables import Draft, Output, TableStore, open_store
 
 QUOTES, YEARLY_PRICES = "weekly_quotes", "yearly_prices"
 
@@ -31,47 +34,61 @@ def newest_editions(quotes: DataFrame) -> DataFrame:
     return marked.where("is_newest").drop("is_newest")
 
 
-def apply_quotes(store: TableStore, price_files: DataFrame, label: str) -> None:
+def merge_quotes(draft: Draft, price_files: DataFrame) -> None:
     """Merge price files into ``weekly_quotes``. A blank or bad cell erases no earlier price."""
-    draft = store.draft()
-    if not draft.is_applied(label):
-        quotes = MergedTable(QUOTES, QUOTE_KEY, "anio", winning_quotes)
-        quotes.merge(draft, weekly_quotes(price_files))
-        draft.publish(label)
+    # A delivered file is one sender's year, so in this order it touches about one stored file.
+    quotes = MergedTable(QUOTES, QUOTE_KEY, ("anio", "sender_id"), winning_quotes)
+    quotes.merge(draft, weekly_quotes(price_files))
+
+
+def replace_editions(draft: Draft, price_files: DataFrame) -> None:
+    """Let price files replace their senders' years in ``yearly_prices``, unless they are older.
+
+    The folders of the years that they touch are rewritten, with other senders' rows unchanged.
+    """
+    if not draft.has(YEARLY_PRICES):
+        draft.replace(YEARLY_PRICES, newest_editions(weekly_quotes(price_files)), "anio")
+        return
+    quotes, edition = stage(weekly_quotes(price_files)), ["sender_id", "anio"]
+    offered = stage(quotes.select(*edition).distinct())
+    years = [year for (year,) in offered.select("anio").distinct().collect()]
+    stored = draft.read(YEARLY_PRICES).where(F.col("anio").isin(years))
+    settled = newest_editions(quotes.unionByName(stored.join(offered, edition, "left_semi")))
+    others = stored.join(offered, edition, "left_anti")
+    draft.replace_partitions(YEARLY_PRICES, settled.unionByName(others), "anio")
+
+
+def apply_quotes(store: TableStore, price_files: DataFrame, label: str) -> None:
+    """``merge_quotes``, exactly once."""
+    apply_labelled(store, merge_quotes, price_files, label)
 
 
 def apply_editions(store: TableStore, price_files: DataFrame, label: str) -> None:
-    """Let price files replace their senders' years in ``yearly_prices``, unless they are older."""
-    draft = store.draft()
-    if not draft.is_applied(label):
-        editions = MergedTable(YEARLY_PRICES, ("sender_id", "anio"), "anio", newest_editions)
-        editions.merge(draft, weekly_quotes(price_files))
-        draft.publish(label)
+    """``replace_editions``, exactly once."""
+    apply_labelled(store, replace_editions, price_files, label)
 
 
 def upsert_weekly_prices(
     spark: SparkSession,
     source: Source,
-    output: str | None = None,
+    output: Output = None,
     cutoffs: Sequence[date] = (date(2025, 1, 15),),
 ) -> DataFrame:
-    """Backfill the current quote per sender, grade and week, in batches divided at ``cutoffs``."""
-    store = TableStore(spark, output)
-    for label, batch in batches_by_arrival(read_input(spark, source, "price_files"), cutoffs):
-        apply_quotes(store, batch, label)
+    """Merge the unseen price files into the current quote per sender, grade and week."""
+    store, files = open_store(spark, output), read_deliveries(spark, source, "price_files")
+    apply_unseen(store, Ledger(QUOTES), merge_quotes, files, cutoffs)
     return store.read(QUOTES).selectExpr(*QUOTE_KEY, "anio", "semana", "valor_fob", "file_id")
 
 
 def replace_price_years(
     spark: SparkSession,
     source: Source,
-    output: str | None = None,
+    output: Output = None,
     cutoffs: Sequence[date] = (date(2025, 1, 15),),
 ) -> DataFrame:
-    """Backfill prices by whole editions, and describe the one kept for each sender and year."""
-    store = TableStore(spark, output)
-    for label, batch in batches_by_arrival(read_input(spark, source, "price_files"), cutoffs):
-        apply_editions(store, batch, label)
+    """Take in unseen price files as whole editions; describe the one kept per sender and year."""
+    store, files = open_store(spark, output), read_deliveries(spark, source, "price_files")
+    apply_unseen(store, Ledger(YEARLY_PRICES), replace_editions, files, cutoffs)
     editions = store.read(YEARLY_PRICES).groupBy("sender_id", "anio", "file_id")
     return editions.agg(
         F.count("*").alias("n_quotes"),

@@ -4,60 +4,71 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mazorca.incremental.merge import batches_by_arrival
-from mazorca.operators.dimensions import attach_key, first_seen, number_members
-from mazorca.plans.stars import product_dimension
-from mazorca.scratch import stage, staging_scope
-from mazorca.sources.landing import Source, read_input
-from mazorca.sources.product_sheets import DEFAULT_RULES, ProductRules, product_facts
-from mazorca.storage.tables import Draft, TableStore
+from mazorca.incremental.batches import apply_labelled, apply_unseen
+from mazorca.incremental.stars import append_star
+from mazorca.operators.columns import literal_table
+from mazorca.plans import model
+from mazorca.plans.stars import numbered_product_facts, star_of_product_facts
+from mazorca.session import concurrently
+from mazorca.sources.landing import Source, read_deliveries
+from mazorca.sources.product_sheets import DEFAULT_RULES, ProductRules
+from mazorca.storage.ledger import Ledger
+from mazorca.storage.tables import Draft, Output, TableStore, open_store
 
-PRODUCTS, FACTS = "dim_producto", "fact_exportaciones"
+PRODUCTS, FACTS = model.DIM_PRODUCT.name, model.FACT_PRODUCTS.name
 
+# The file, line and load of each fact that was added here, and the number of the last load.
+ORIGINS, _LAST_LOAD = "product_fact_origins", "_last_product_load"
 
-def apply_product_files(
-    store: TableStore, files: DataFrame, load_no: int, rules: ProductRules = DEFAULT_RULES
-) -> None:
-    """Append the new products and all facts of one numbered load, exactly once.
 
-    New names continue the stored numbering in order of their first fact. A fact is identified by
-    its file, line and year, which unlike a running number do not depend on earlier loads.
+def add_product_files(draft: Draft, files: DataFrame, rules: ProductRules = DEFAULT_RULES) -> None:
+    """Append the new products and all facts of some files, as the next numbered load.
+
+    The tables are those of the warehouse, so this also extends one that a full load stored.
     """
-    draft, label = store.draft(), f"product load {load_no}"
-    if draft.is_applied(label):
-        return
-    with staging_scope(files.sparkSession):
-        facts = stage(product_facts(files, rules).drop("categoria"))
-        new_products = product_dimension(_new_members(draft, facts), rules)
-        draft.append(PRODUCTS, new_products.withColumn("first_load", F.lit(load_no)))
-        keyed = attach_key(facts, draft.read(PRODUCTS), ["nombre_producto"], "producto_id")
-        draft.append(FACTS, keyed.drop("nombre_producto"))
-    draft.publish(label)
+    spark, facts = files.sparkSession, numbered_product_facts(files, rules)
+    n_stored = draft.read(FACTS).count() if draft.has(FACTS) else 0
+    load_no = draft.read(_LAST_LOAD).first()[0] + 1 if draft.has(_LAST_LOAD) else 1
+    origins = facts.selectExpr(
+        f"id_exportacion + {n_stored} AS id_exportacion", "file_id", "line_no", f"{load_no} load_no"
+    )
+    concurrently(
+        spark,
+        lambda: append_star(draft, star_of_product_facts(facts, rules), compact=True),
+        lambda: draft.append_compactly(ORIGINS, origins),
+        lambda: draft.replace(_LAST_LOAD, literal_table(spark, [(load_no,)], "load_no int")),
+    )
+
+
+def apply_product_files(
+    store: TableStore, files: DataFrame, label: str, rules: ProductRules = DEFAULT_RULES
+) -> None:
+    """``add_product_files``, exactly once."""
+    apply_labelled(store, partial(add_product_files, rules=rules), files, label)
 
 
 def extend_product_dimension(
     spark: SparkSession,
     source: Source,
-    output: str | None = None,
+    output: Output = None,
     cutoffs: Sequence[date] = (date(2025, 1, 1),),
 ) -> DataFrame:
-    """Backfill the products star in loads divided at ``cutoffs``, and return its dimension."""
-    store = TableStore(spark, output)
-    loads = batches_by_arrival(read_input(spark, source, "product_files"), cutoffs)
-    for load_no, (_, files) in enumerate(loads, start=1):
-        apply_product_files(store, files, load_no)
-    counts = store.read(FACTS).groupBy("producto_id").agg(F.count("*").alias("n_facts"))
-    return store.read(PRODUCTS).drop("unidad_medida").join(counts, "producto_id")
-
-
-def _new_members(draft: Draft, facts: DataFrame) -> DataFrame:
-    names = first_seen(facts, ["nombre_producto"], F.struct("file_id", "line_no"))
-    if not draft.has(PRODUCTS):
-        return number_members(names)
-    known = draft.read(PRODUCTS)
-    members = number_members(names.join(known, "nombre_producto", "left_anti"))
-    return members.withColumn("member_no", F.col("member_no") + known.count())
+    """Load the product files that ``output`` has not seen, and return the product dimension.
+
+    A first run divides them at ``cutoffs``. Each product comes with the load that brought it, which
+    is 0 for a full load, and with its number of facts.
+    """
+    store, files = open_store(spark, output), read_deliveries(spark, source, "product_files")
+    apply_unseen(store, Ledger(FACTS), add_product_files, files, cutoffs)
+    counts = store.read(FACTS).groupBy("producto_id").agg(
+        F.min("id_exportacion").alias("id_exportacion"), F.count("*").alias("n_facts")
+    )
+    dated = counts.join(store.read(ORIGINS), "id_exportacion", "left").selectExpr(
+        "producto_id", "coalesce(load_no, 0) AS first_load", "n_facts"
+    )
+    return store.read(PRODUCTS).drop("unidad_medida").join(dated, "producto_id")

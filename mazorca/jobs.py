@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from mazorca.incremental import exports as incremental_exports
 from mazorca.incremental import prices as incremental_prices
 from mazorca.incremental import products as incremental_products
+from mazorca.incremental import stars as incremental_stars
 from mazorca.models import (
     market_index,
     price_forecast,
@@ -18,7 +19,7 @@ from mazorca.models import (
     trade_matrix,
     volume_forecast,
 )
-from mazorca.plans import calendar, publishing, warehouse
+from mazorca.plans import calendar, consolidation, publishing, warehouse
 from mazorca.quality import exports as export_checks
 from mazorca.quality import files as file_checks
 from mazorca.quality import keys, product_names, sampling
@@ -43,6 +44,7 @@ _ALL = (
     product_sheets.read_product_files,
     production_reports.read_production_reports,
     calendar.period_calendar,
+    consolidation.consolidate_product_exports,
     publishing.publish_export_mart,
     publishing.publish_product_crosstab,
     warehouse.load_warehouse,
@@ -71,11 +73,13 @@ _ALL = (
     incremental_exports.upsert_export_facts,
     incremental_exports.maintain_export_totals,
     incremental_exports.export_version_history,
+    incremental_exports.export_totals_as_of,
     incremental_exports.diff_export_snapshots,
     incremental_exports.export_revisions,
     incremental_prices.upsert_weekly_prices,
     incremental_prices.replace_price_years,
     incremental_products.extend_product_dimension,
+    incremental_stars.extend_warehouse,
     across_stars.realised_vs_quoted_prices,
     across_stars.value_exports_at_last_quote,
     across_stars.yearly_supply_balance,

@@ -1,69 +1,71 @@
 """One weekly market price that does not move when dear or cheap senders come and go.
 
-The log price is a week effect plus a sender effect, fitted by least squares. Senders grow with
-the data but weeks are bounded by the calendar. So the sender effects are eliminated across the
-cluster, in one pass, and only the remaining equations, one per week, are solved locally.
+The log price is a week effect plus a sender effect, fitted by least squares. With the sender
+effects eliminated, one equation per week remains. Conjugate gradients solve these without ever
+forming their matrix: each step is one pass over the senders, and collects one number per week.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.operators.columns import literal_table
-from mazorca.scratch import stage
+from mazorca.scratch import stage, staging_scope
 from mazorca.sources.landing import Source
 from mazorca.sources.price_sheets import read_top_grade_quotes
 
-# Senders are expanded to dense rows this many at a time.
-_SENDERS_PER_STEP = 1024
+# The fit ends when no week's mean error, in logarithms, is larger.
+TOLERANCE = 1e-11
 
 
-def market_index(quotes: DataFrame) -> DataFrame:
+def market_index(quotes: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Per week: its number of quotes, their geometric mean, and the fitted ``market_price``.
 
     ``quotes`` has at most one price per sender and week. Within each set of weeks and senders that
-    quotes connect, the sender effects average zero.
+    quotes connect, the sender effects average zero. A fit that has not converged after
+    ``max_steps``, by default several per week, raises ``ArithmeticError``.
     """
-    senders = stage(
-        quotes.groupBy("sender_id").agg(
-            F.expr("collect_list(struct(unix_date(week_start) day, ln(valor_fob) y)) AS quotes"),
-            F.avg(F.ln("valor_fob")).alias("sender_mean"),
-            F.expr("1 / count(*) AS part"),
+    with staging_scope(quotes.sparkSession):
+        quote = "struct(int(floor(unix_date(week_start) / 7)) week, week_start, ln(valor_fob) y)"
+        senders = stage(
+            quotes.groupBy("sender_id").agg(
+                F.expr(f"sort_array(collect_list({quote})) AS quotes"),
+                F.avg(F.ln("valor_fob")).alias("sender_mean"),
+                F.expr("1 / count(*) AS part"),
+            )
         )
-    )
-    weeks = (
-        senders.select("sender_mean", "part", F.inline("quotes"))
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("n_senders"),
-            F.exp(F.avg("y")).alias("raw_price"),
-            F.expr("sum(y - sender_mean) AS excess"),
-            F.sum("part").alias("parts"),
-            F.expr("sum(sender_mean * part) AS mean_parts"),
-        )
-        .toArrow()
-        .sort_by("day")
-    )
-    days, n_senders, raw_price, excess, parts, mean_parts = (c.to_numpy() for c in weeks.columns)
-    overlap = _week_overlap(senders, days)
-
-    effects = np.zeros(len(days))
-    for members in _connected_weeks(overlap):
-        equations = np.diag(n_senders[members]) - overlap[np.ix_(members, members)]
-        # The equations fix the effects only up to a constant. The sender effects average zero if
-        # `parts @ effects = sum(mean_parts)`; adding that to every equation settles it.
-        effects[members] = np.linalg.solve(
-            equations + parts[members], excess[members] + mean_parts[members].sum()
+        weeks = (
+            senders.select("sender_mean", "part", F.inline("quotes"))
+            .groupBy("week", "week_start")
+            .agg(
+                F.count("*").alias("n_senders"),
+                F.exp(F.avg("y")).alias("raw_price"),
+                F.expr("sum(y - sender_mean) AS excess"),
+                F.sum("part").alias("parts"),
+                F.expr("sum(sender_mean * part) / sum(part) AS level"),
+            )
+            .toArrow()
+            .sort_by("week")
         )
-    columns = (days.astype("datetime64[D]"), n_senders, raw_price, np.exp(effects))
+        numbers, days, n_senders, raw_price, excess, parts, level = map(np.asarray, weeks.columns)
+        # Senders who quote in the same weeks enter the equations alike.
+        patterns = stage(senders.groupBy(F.col("quotes.week").alias("weeks")).count())
+
+        def left_side(effects: np.ndarray) -> np.ndarray:
+            return n_senders * effects - _sender_means_by_week(patterns, numbers, effects)
+
+        # The equations leave a constant open in each connected set. The sender effects there
+        # average zero if `parts @ effects` equals `parts @ level`, which every step preserves.
+        limit = 100 + 5 * len(days) if max_steps is None else max_steps
+        effects = _solve(left_side, excess, level, parts, TOLERANCE * n_senders, limit)
     return literal_table(
         quotes.sparkSession,
-        zip(*(column.tolist() for column in columns), strict=True),
+        zip(*(c.tolist() for c in (days, n_senders, raw_price, np.exp(effects))), strict=True),
         "week_start date, n_senders bigint, raw_price double, market_price double",
     )
 
@@ -73,35 +75,36 @@ def market_price_index(spark: SparkSession, source: Source) -> DataFrame:
     return market_index(read_top_grade_quotes(spark, source))
 
 
-def _week_overlap(senders: DataFrame, days: np.ndarray) -> np.ndarray:
-    """Week by week, the senders that quote in both, each counted as one over its quotes."""
-
-    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((len(days), len(days)))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _SENDERS_PER_STEP):
-                quoted = batch.column(0).slice(start, _SENDERS_PER_STEP)
-                lengths = quoted.value_lengths().to_numpy()
-                present = np.zeros((len(lengths), len(days)))
-                week_index = np.searchsorted(days, quoted.flatten().to_numpy())
-                present[np.repeat(np.arange(len(lengths)), lengths), week_index] = 1.0
-                gram += (present.T / lengths) @ present
-        cells = np.flatnonzero(gram)
-        yield pa.record_batch({"cell": cells, "weight": gram.ravel()[cells]})
-
-    partial_sums = senders.select("quotes.day").mapInArrow(accumulate, "cell bigint, weight double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
-    overlap = np.zeros((len(days), len(days)))
-    overlap.flat[sums["cell"].to_numpy()] = sums["weight"].to_numpy()
-    return overlap
-
-
-def _connected_weeks(overlap: np.ndarray) -> Iterator[np.ndarray]:
-    unvisited = np.ones(len(overlap), dtype=bool)
-    while unvisited.any():
-        before = unvisited.copy()
-        frontier = np.array([unvisited.argmax()])
-        while frontier.size:
-            unvisited[frontier] = False
-            frontier = np.flatnonzero(overlap[frontier].any(axis=0) & unvisited)
-        yield np.flatnonzero(before & ~unvisited)
+def _sender_means_by_week(patterns: DataFrame, weeks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each week, the sum over its senders of the mean value of all their weeks."""
+    calendar = np.zeros(weeks[-1] - weeks[0] + 1)
+    calendar[weeks - weeks[0]] = values
+    lookup = F.from_json(F.lit(json.dumps(calendar.tolist())), "array<double>")
+    total = F.aggregate("weeks", F.lit(0.0), lambda so_far, w: so_far + lookup[w - int(weeks[0])])
+    means = patterns.withColumn("mean", total * F.expr("count / size(weeks)"))
+    sums = means.select("mean", F.explode("weeks").alias("week")).groupBy("week").sum("mean")
+    return sums.toArrow().sort_by("week")[1].to_numpy()
+
+
+def _solve(
+    left_side: Callable[[np.ndarray], np.ndarray],
+    right_side: np.ndarray,
+    start: np.ndarray,
+    scale: np.ndarray,
+    tolerance: np.ndarray,
+    max_steps: int,
+) -> np.ndarray:
+    """Conjugate gradients from ``start``, preconditioned by the diagonal ``scale``."""
+    if not len(start):
+        return start
+    solution, residual = start, right_side - left_side(start)
+    direction, size = residual / scale, residual @ (residual / scale)
+    for _ in range(max_steps):
+        if (np.abs(residual) <= tolerance).all():
+            return solution
+        response = left_side(direction)
+        step = size / (direction @ response)
+        solution, residual = solution + step * direction, residual - step * response
+        size, size_before = residual @ (residual / scale), size
+        direction = residual / scale + size / size_before * direction
+    raise ArithmeticError(f"the market index has not converged in {max_steps} steps")

@@ -3,10 +3,15 @@
 A log price is taken to be the market's level, plus the series' usual offset from it, plus noise.
 Last week's market and the median of recent offsets give an anchor that is free of the noise in
 the series' last quote. A linear regression learns how far prices then land from that anchor.
+
+Typing slips stay in the data. Market moves and the regression use a Cauchy loss, under which every
+quote counts, but the less the further it lies from the rest.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,21 +19,33 @@ from pyspark.sql import functions as F
 
 from mazorca.operators.columns import literal_table
 from mazorca.reports.prices import SERIES
-from mazorca.scratch import new_folder, stage
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source
 from mazorca.sources.price_sheets import read_quotes
+from mazorca.storage.tables import Output, open_store
 
+MODEL = "price_model"
 FEATURES = ("last_deviation", "market_momentum")
 
-# How many earlier quotes make up a series' usual offset.
-_MEMORY = 13
 
-# A log change beyond this is a typing slip. Slips are predicted like any quote, but move neither
-# the market nor the fit.
-_SLIP = 0.5
+@dataclass(frozen=True)
+class PriceModelSettings:
+    """How the model is fitted.
+
+    A series' usual offset is the median over its last ``memory`` quotes. A log error of
+    ``error_scale`` has half the weight of a small one. The weights are renewed ``refits`` times.
+    """
+
+    memory: int = 13
+    error_scale: float = 0.2
+    refits: int = 1
 
+    def weight_of(self, error: str) -> str:
+        """SQL for the weight that the Cauchy loss gives an error."""
+        return f"(1 / (1 + pow(({error}) / {self.error_scale}, 2)))"
 
-def price_features(quotes: DataFrame) -> DataFrame:
+
+def price_features(quotes: DataFrame, settings: PriceModelSettings) -> DataFrame:
     """Every quote that has an earlier one, with ``anchor`` and features from earlier weeks only."""
     series = Window.partitionBy(*SERIES).orderBy("week_start")
     history = stage(
@@ -41,10 +58,10 @@ def price_features(quotes: DataFrame) -> DataFrame:
             F.lag("week_start").over(series).alias("previous_week"),
         )
     )
-    offsets = history.join(stage(_market(history)), "week_start").withColumn(
+    offsets = history.join(stage(_market(history, settings)), "week_start").withColumn(
         "offset", F.expr("ln(valor_fob) - market_before - market_move")
     )
-    recent = F.sort_array(F.collect_list("offset").over(series.rowsBetween(-_MEMORY, -1)))
+    recent = F.sort_array(F.collect_list("offset").over(series.rowsBetween(-settings.memory, -1)))
     last_offset = F.lag("offset").over(series)
     remembered = offsets.withColumns({"recent": recent, "last_offset": last_offset})
     usual_offset = "(get(recent, (size(recent) - 1) div 2) + get(recent, size(recent) div 2)) / 2"
@@ -52,28 +69,42 @@ def price_features(quotes: DataFrame) -> DataFrame:
         *history.columns,
         f"market_before + {usual_offset} AS anchor",
         f"last_offset - {usual_offset} AS raw_deviation",
-        f"if(abs(raw_deviation) < {_SLIP}, raw_deviation, 0) AS last_deviation",
+        f"raw_deviation * {settings.weight_of('raw_deviation')} AS last_deviation",
         "market_momentum",
     ).drop("previous_week", "raw_deviation")
 
 
-def fit_price_model(features: DataFrame) -> LinearRegressionModel:
-    """Regress the distance of the log price from its anchor on ``FEATURES``."""
+def fit_price_model(features: DataFrame, settings: PriceModelSettings) -> LinearRegressionModel:
+    """Regress the distance of the log price from its anchor on ``FEATURES``, reweighting errors."""
     examples = features.selectExpr(*FEATURES, "ln(valor_fob) - anchor AS surprise")
-    examples = examples.where(f"abs(surprise) < {_SLIP}")
     # With this neutral example a model can be fitted without any history; it predicts the anchor.
     neutral = literal_table(features.sparkSession, [[0.0] * len(examples.columns)], examples.schema)
-    regression = LinearRegression(labelCol="surprise", solver="normal", regParam=1e-6)
-    return regression.fit(_with_vector(examples.union(neutral)))
+    examples = _with_vector(examples.union(neutral))
+    regression = LinearRegression(
+        labelCol="surprise", weightCol="weight", solver="normal", regParam=1e-6
+    )
+
+    def refit(predicted: DataFrame) -> LinearRegressionModel:
+        weight = F.expr(settings.weight_of("surprise - prediction"))
+        return regression.fit(predicted.withColumn("weight", weight).drop("prediction"))
+
+    model = refit(examples.withColumn("prediction", F.lit(0.0)))
+    for _ in range(settings.refits):
+        model = refit(model.transform(examples))
+    return model
 
 
 def forecast_weekly_prices(
-    spark: SparkSession, source: Source, model_path: str | None = None, test_year: int = 2025
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    test_year: int = 2025,
+    settings: PriceModelSettings = PriceModelSettings(),
 ) -> DataFrame:
     """Fit on the years before ``test_year``, save the model, and predict every later quote."""
-    model_path = model_path or new_folder(spark, "price-model")
-    features = stage(price_features(read_quotes(spark, source)))
-    fit_price_model(features.where(F.col("anio") < test_year)).save(model_path)
+    features = stage(price_features(read_quotes(spark, source), settings))
+    model = fit_price_model(features.where(F.col("anio") < test_year), settings)
+    model_path = open_store(spark, output).replace_folder(MODEL, model.save)
     later = _with_vector(features.where(F.col("anio") >= test_year))
     predicted = LinearRegressionModel.load(model_path).transform(later)
     # The limits are those of a double; they only matter for absurd quotes.
@@ -87,12 +118,12 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
-def _market(history: DataFrame) -> DataFrame:
+def _market(history: DataFrame, settings: PriceModelSettings) -> DataFrame:
     """Per week: the mean change of all series, that of the week before, and the sum until then."""
     change = "ln(valor_fob) - ln(previous_price)"
-    is_usable = f"datediff(week_start, previous_week) = 7 AND abs({change}) < {_SLIP}"
+    weight = f"if(datediff(week_start, previous_week) = 7, {settings.weight_of(change)}, NULL)"
     moves = history.groupBy("week_start").agg(
-        F.expr(f"coalesce(avg({change}) FILTER (WHERE {is_usable}), 0) AS market_move")
+        F.expr(f"coalesce(sum({weight} * ({change})) / sum({weight}), 0) AS market_move")
     )
     # One row per week of the calendar.
     weeks = Window.orderBy("week_start")

@@ -16,7 +16,7 @@ from mazorca.scratch import stage
 from mazorca.session import concurrently
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.product_sheets import DEFAULT_RULES, read_product_facts
-from mazorca.storage.tables import TableStore
+from mazorca.storage.tables import Output, open_store
 
 MODEL_TABLE = "category_model"
 
@@ -77,7 +77,7 @@ def predict_categories(model: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def learn_product_categories(
-    spark: SparkSession, source: Source, model_path: str | None = None
+    spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Every loaded product name with its keyword, labelled and predicted category.
 
@@ -89,7 +89,7 @@ def learn_product_categories(
     names, model = concurrently(
         spark,
         lambda: stage(products.join(labels, "nombre_producto", "left")),
-        lambda: TableStore(spark, model_path).replace(MODEL_TABLE, fit_category_model(labels)),
+        lambda: open_store(spark, output).replace(MODEL_TABLE, fit_category_model(labels)),
     )
     predicted = predict_categories(model, over_all_cores(names, "nombre_producto"))
     judged = names.join(predicted, "nombre_producto", "left")

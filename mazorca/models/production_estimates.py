@@ -7,6 +7,8 @@ towards zero where it rests on few lines. An unseen province so gets the yield o
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,28 +16,40 @@ from mazorca.functions.text import fold
 from mazorca.scratch import stage
 from mazorca.sources.landing import Source
 from mazorca.sources.production_reports import IS_DETAIL, read_production_reports
-from mazorca.storage.tables import Draft, TableStore
+from mazorca.storage.tables import Draft, Output, TableStore, open_store
 
 FACTORS = ("tipo_cultivo", "region", "provincia")
 
-# An effect is shrunk as if this many more lines had shown none.
-_PRIOR_LINES = 2
+_FOOTNOTE_MARK = r"\s+[0-9]+/\z"
 
-# The trend is carried no further than this many years from the middle of the training years.
-_TREND_REACH = 10
 
-_FOOTNOTE_MARK = r"\s+[0-9]+/\z"
+@dataclass(frozen=True)
+class YieldModelSettings:
+    """How the model is fitted.
 
+    An effect is shrunk as if ``prior_lines`` more lines had shown none. The trend is carried no
+    further than ``trend_reach`` years from the middle of the training years. A production of zero
+    or less has no logarithm: such lines count with ``failed_yield`` tonnes per hectare, or without
+    one not at all, so that the estimates are those of a crop that did not fail.
+    """
 
-def fit_yield_model(store: TableStore, lines: DataFrame) -> None:
+    prior_lines: float = 2
+    trend_reach: float = 10
+    failed_yield: float | None = None
+
+
+def fit_yield_model(
+    store: TableStore, lines: DataFrame, settings: YieldModelSettings = YieldModelSettings()
+) -> None:
     """Fit on lines with an area and a production; save ``yield_trend`` and a table per factor."""
-    examples = lines.where("produccion_tm > 0").withColumn(
-        "observed", F.expr("ln(produccion_tm) - ln(sup_cosechada_ha)")
-    )
+    failed = F.ln(F.lit(settings.failed_yield))
+    observed = F.coalesce(F.expr("ln(produccion_tm) - ln(sup_cosechada_ha)"), failed)
+    examples = lines.withColumn("observed", observed).dropna(subset="observed")
     trend = examples.agg(
         F.avg("observed").alias("level"),
         F.avg("anio").alias("middle_year"),
         F.regr_slope("observed", "anio").alias("slope"),
+        F.lit(float(settings.trend_reach)).alias("reach"),
     )
     draft = store.draft()
     draft.replace("yield_trend", trend)
@@ -46,8 +60,8 @@ def fit_yield_model(store: TableStore, lines: DataFrame) -> None:
     )
     fitted = _with_trend(cells, draft)
     for factor in FACTORS:
-        effect = F.expr(f"sum(n * (observed - log_yield)) / (sum(n) + {_PRIOR_LINES}) AS effect")
-        draft.replace(f"yield_by_{factor}", fitted.groupBy(factor).agg(effect))
+        effect = F.expr("sum(n * (observed - log_yield))") / (F.sum("n") + settings.prior_lines)
+        draft.replace(f"yield_by_{factor}", fitted.groupBy(factor).agg(effect.alias("effect")))
         fitted = _with_effect(fitted, draft, factor)
     draft.publish()
 
@@ -63,7 +77,11 @@ def predict_production(store: TableStore, lines: DataFrame) -> DataFrame:
 
 
 def impute_missing_production(
-    spark: SparkSession, source: Source, model_path: str | None = None, test_year: int = 2025
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    test_year: int = 2025,
+    settings: YieldModelSettings = YieldModelSettings(),
 ) -> DataFrame:
     """Estimate the production of every detail line with a harvested area.
 
@@ -81,8 +99,8 @@ def impute_missing_production(
             {"row_role": role, **{factor: _plain_name(factor) for factor in FACTORS}}
         )
     )
-    store = TableStore(spark, model_path)
-    fit_yield_model(store, lines.where("row_role = 'train'"))
+    store = open_store(spark, output)
+    fit_yield_model(store, lines.where("row_role = 'train'"), settings)
     return predict_production(store, lines).selectExpr(
         "file_id", "line_no", "row_role", "sup_cosechada_ha", "produccion_tm", "predicted_tm"
     )
@@ -93,9 +111,9 @@ def _plain_name(name: str) -> Column:
 
 
 def _with_trend(rows: DataFrame, model: Draft) -> DataFrame:
-    level, middle_year, slope = (F.lit(value) for value in model.read("yield_trend").first())
+    level, middle_year, slope, reach = map(F.lit, model.read("yield_trend").first())
     years_on = F.zeroifnull(F.col("anio") - middle_year)
-    reached = F.greatest(F.lit(-_TREND_REACH), F.least(F.lit(_TREND_REACH), years_on))
+    reached = F.greatest(-reach, F.least(reach, years_on))
     return rows.withColumn("log_yield", level + F.zeroifnull(slope * reached))
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.operators.quantiles import exact_medians
-from mazorca.scratch import new_folder, stage
+from mazorca.scratch import stage
 from mazorca.session import concurrently
 from mazorca.sources.exports import WEIGHT, read_export_facts, with_unit_value
 from mazorca.sources.landing import Source
+from mazorca.storage.tables import Output, open_store
 
+MODEL = "segment_model"
 TRAITS = ("median_weight", "median_unit_value", "n_countries")
 
 # k-means settles in a local optimum, so it is started this many times and the best result kept.
@@ -40,14 +42,14 @@ def fit_segments(senders: DataFrame, n_segments: int) -> PipelineModel:
     assembler = VectorAssembler(inputCols=[f"log_{trait}" for trait in TRAITS], outputCol="logs")
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     scaling = Pipeline(stages=[assembler, scaler]).fit(senders)
-    points = scaling.transform(senders).select("features")
+    points = stage(scaling.transform(senders).select("features"))
     starts = (partial(KMeans(k=n_segments, seed=seed).fit, points) for seed in range(_N_STARTS))
     fits = concurrently(senders.sparkSession, *starts)
     return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
 
 
 def segment_senders(
-    spark: SparkSession, source: Source, model_path: str | None = None, n_segments: int = 4
+    spark: SparkSession, source: Source, output: Output = None, n_segments: int = 4
 ) -> DataFrame:
     """Every sender with its traits and its ``segment``, from 1. Scaling and centres are saved."""
     traits = stage(sender_traits(read_export_facts(spark, source)))
@@ -55,5 +57,5 @@ def segment_senders(
         return traits.withColumn("segment", F.lit(None).cast("int"))
     senders = with_log_traits(traits)
     model = fit_segments(senders, n_segments)
-    model.save(model_path or new_folder(spark, "segment-model"))
+    open_store(spark, output).replace_folder(MODEL, model.save)
     return model.transform(senders).selectExpr(*traits.columns, "prediction + 1 AS segment")

@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.reports.destinations import monthly_tonnage
 from mazorca.scratch import stage
 from mazorca.sources.landing import Source
-from mazorca.storage.tables import TableStore
+from mazorca.storage.tables import Output, open_store
+
 
-# One delivery weighed in quintals can multiply a month. For fitting, a month counts with at most
-# this multiple of its year's third highest.
-_SPIKE = 1.5
+@dataclass(frozen=True)
+class VolumeModelSettings:
+    """How the model is fitted.
 
-# Each year weighs this much of the year after it.
-_DECAY = 0.5
+    One delivery weighed in quintals can multiply a month, so for the fit a month counts with at
+    most ``spike`` times its year's third highest. Each year weighs ``decay``, below 1, of the year
+    after it. A few small years can exaggerate a trend, so yearly log growth stays within
+    ``max_growth``. ``math.inf`` lifts either limit.
+    """
 
-# The limit on a destination's yearly log growth, which a few small years can exaggerate.
-_MAX_GROWTH = 0.3
+    spike: float = 1.5
+    decay: float = 0.5
+    max_growth: float = 0.3
 
 
-def fit_volume_model(history: DataFrame, year: int) -> DataFrame:
+def fit_volume_model(
+    history: DataFrame, year: int, settings: VolumeModelSettings = VolumeModelSettings()
+) -> DataFrame:
     """Per destination: the ``level`` expected for ``year``, and twelve monthly shares, ``season``.
 
     ``history`` has the ``tonnes`` per destination and month before that year. A destination's
     growth is the mean of its own trend and that of all destinations, weighted by tonnage.
     """
+    spike, decay, max_growth = (f"double('{value}')" for value in astuple(settings))
     by_month = ", ".join(f"sum(if(month(month_start) = {n}, tonnes, 0))" for n in range(1, 13))
     years = (
         history.groupBy("id_pais", F.expr(f"{year} - year(month_start) AS age"))
         .agg(F.expr(f"array({by_month}) AS raw"))
-        .withColumn("ceiling", F.expr(f"{_SPIKE} * nullifzero(sort_array(raw, false)[2])"))
+        .withColumn("ceiling", F.expr(f"{spike} * nullifzero(sort_array(raw, false)[2])"))
         .withColumn("months", F.expr("transform(raw, tonnes -> least(tonnes, ceiling))"))
         .withColumn("tonnes", F.expr("aggregate(months, 0D, (so_far, tonnes) -> so_far + tonnes)"))
     )
@@ -41,14 +51,14 @@ def fit_volume_model(history: DataFrame, year: int) -> DataFrame:
         F.expr("-regr_slope(ln(tonnes), age) AS own_growth"),
         F.sum("tonnes").alias("all_tonnes"),
         F.collect_list(F.struct("age", "tonnes")).alias("years"),
-        F.expr(f"{_DECAY} * (1 - pow({_DECAY}, max(age))) / (1 - {_DECAY}) AS weight_of_years"),
+        F.expr(f"{decay} * (1 - pow({decay}, max(age))) / (1 - {decay}) AS weight_of_years"),
     )
     pooled = countries.where("own_growth IS NOT NULL").selectExpr(
         "coalesce(sum(own_growth * all_tonnes) / sum(all_tonnes), 0)"
     )
-    growth = f"""greatest(-{_MAX_GROWTH}, least({_MAX_GROWTH},
+    growth = f"""greatest(-{max_growth}, least({max_growth},
         (coalesce(own_growth, pooled_growth) + pooled_growth) / 2))"""
-    carried_forward = f"past.tonnes * pow({_DECAY} * exp({growth}), past.age)"
+    carried_forward = f"past.tonnes * pow({decay} * exp({growth}), past.age)"
     weighted_sum = f"aggregate(years, 0D, (so_far, past) -> so_far + {carried_forward})"
     smoothed = "share / 2 + (shares[(index + 11) % 12] + shares[(index + 1) % 12]) / 4"
     return countries.withColumn("pooled_growth", pooled.scalar()).selectExpr(
@@ -59,14 +69,18 @@ def fit_volume_model(history: DataFrame, year: int) -> DataFrame:
 
 
 def forecast_destination_volumes(
-    spark: SparkSession, source: Source, output: str | None = None, year: int = 2025
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    year: int = 2025,
+    settings: VolumeModelSettings = VolumeModelSettings(),
 ) -> DataFrame:
     """Forecast the months of ``year`` from earlier ones, and store them as ``volume_forecasts``.
 
     Beside each forecast stand the actual tonnage and, as a baseline, a twelfth of the year before.
     """
     tonnage = stage(monthly_tonnage(spark, source))
-    model = fit_volume_model(tonnage.where(F.year("month_start") < year), year)
+    model = fit_volume_model(tonnage.where(F.year("month_start") < year), year, settings)
     forecasts = model.selectExpr("*", "posexplode_outer(season) AS (index, share)").selectExpr(
         "id_pais", f"make_date({year}, index + 1, 1) AS month_start", "level * share AS forecast_t"
     )
@@ -81,4 +95,4 @@ def forecast_destination_volumes(
         .selectExpr("id_pais", "month_start", "tonnes AS actual_t", "baseline_t", "forecast_t")
         .fillna(0.0, ["actual_t", "baseline_t"])
     )
-    return TableStore(spark, output).replace("volume_forecasts", compared)
+    return open_store(spark, output).replace("volume_forecasts", compared)

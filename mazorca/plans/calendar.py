@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mazorca.functions.dates import FIRST_YEAR, LAST_YEAR, month_number
 from mazorca.sources.exports import VALUE, WEIGHT, read_export_facts
 from mazorca.sources.landing import Source, read_input
-from mazorca.storage.tables import TableStore
+from mazorca.storage.tables import Output, open_store
 
 
 def calendar_of(period_list: DataFrame) -> DataFrame:
@@ -52,6 +52,6 @@ def read_all_facts_with_dates(spark: SparkSession, source: Source) -> DataFrame:
     return dated.fillna(0, ["anio", "quarter_no"])
 
 
-def period_calendar(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def period_calendar(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Store the calendar as the table ``dim_calendario`` and return it."""
-    return TableStore(spark, output).replace("dim_calendario", read_calendar(spark, source))
+    return open_store(spark, output).replace("dim_calendario", read_calendar(spark, source))

@@ -12,29 +12,33 @@ from mazorca.operators.dimensions import attach_label
 from mazorca.plans.calendar import read_all_facts_with_dates
 from mazorca.plans.model import FACT_COUNTRIES
 from mazorca.plans.stars import country_dimension
-from mazorca.scratch import new_folder, stage
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.product_sheets import DEFAULT_RULES, read_product_facts
+from mazorca.storage.catalog import Database, open_database
 from mazorca.storage.spreadsheets import write_sheets
-from mazorca.storage.tables import TableStore
+from mazorca.storage.tables import Output, open_store
+
+MART, PRODUCT_SHEETS = "export_mart", "product_sheets"
 
 # The second header line of a product sheet repeats these labels under every year.
 _METRIC_LABELS = ("Peso (t)", "FOB (USD miles)")
 
 
 def publish_export_mart(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, database: Database | str | None = None
 ) -> DataFrame:
     """Store every export fact with its country and month as ``export_mart``, a folder per year.
 
-    Undated facts go to year 0. Returns control totals per year, read back from the folders.
+    Undated facts go to year 0. Returns control totals per year, read back from the folders. SQL
+    finds the table in the database, and other tools at ``database.store.location("export_mart")``.
     """
     countries = country_dimension(read_input(spark, source, "country_list"))
     facts = read_all_facts_with_dates(spark, source)
     flat = attach_label(facts, countries, "id_pais", "nombre_pais").selectExpr(
         *FACT_COUNTRIES.columns, "nombre_pais", "month_start", "anio"
     )
-    mart = TableStore(spark, output).replace("export_mart", flat, partition_by="anio")
+    mart = open_database(spark, database).replace(MART, flat, partition_by="anio")
     # Two distinct counts make Spark copy each input row, so they run on a small aggregate.
     cells = mart.groupBy("anio", "id_pais", "month_start").agg(
         F.count("*").alias("n_rows"),
@@ -63,14 +67,19 @@ def product_crosstab(facts: DataFrame, years: Sequence[int] = DEFAULT_RULES.year
 
 
 def publish_product_crosstab(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
-    """Write the product totals into a new folder, as sheets that the products load can read."""
+    """Write the product totals as sheets that the products load can read.
+
+    The current ones are in the store's ``location("product_sheets")``.
+    """
     years = DEFAULT_RULES.years
     crosstab = stage(product_crosstab(read_product_facts(spark, source), years))
     header_lines = [
         ["Producto", *(str(year) for year in years for _ in _METRIC_LABELS)],
         ["", *(_METRIC_LABELS * len(years))],
     ]
-    write_sheets(crosstab, output or new_folder(spark, "product-sheets"), header_lines, "\t")
+    open_store(spark, output).replace_folder(
+        PRODUCT_SHEETS, lambda folder: write_sheets(crosstab, folder, header_lines, "\t")
+    )
     return crosstab

@@ -1,8 +1,12 @@
-"""How each star is built from its inputs. Nothing here touches a warehouse table."""
+"""How each star is built from its inputs. Nothing here touches a warehouse table.
+
+A star that is to replace a stored one is ``guarded`` against inputs that hold nothing usable.
+"""
 
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +34,40 @@ PRODUCT_UNIT = "Toneladas"
 GRADES = ((1, "Cacao_Grado_1"), (2, "Cacao_Grado_2"), (3, "Cacao_Grado_3"))
 
 
-def products_star(product_files: DataFrame, rules: ProductRules = DEFAULT_RULES) -> model.Star:
-    """The product dimension and a fact per line and year. Raises if no fact results."""
+class GeneratedKey(NamedTuple):
+    """How a dimension's keys are spelt, and the attributes that tell its members apart."""
+
+    prefix: str
+    attributes: tuple[str, ...]
+
+
+GENERATED_DIMENSIONS = {
+    model.DIM_PRODUCT: GeneratedKey(PRODUCT_PREFIX, ("nombre_producto",)),
+    model.DIM_PRICE_PERIOD: GeneratedKey("", ("anio", "mes")),
+    model.DIM_PROVINCE: GeneratedKey(PROVINCE_PREFIX, ("nombre_provincia", "region")),
+    model.DIM_CROP_TYPE: GeneratedKey(CROP_TYPE_PREFIX, ("nombre_tipo_cultivo",)),
+}
+
+
+def products_star(
+    product_files: DataFrame, rules: ProductRules = DEFAULT_RULES, guarded: bool = True
+) -> model.Star:
+    """The product dimension and a fact per line and year. The guard raises if no fact results."""
+    facts = numbered_product_facts(product_files, rules)
+    if guarded and facts.isEmpty():
+        raise ValueError("the product files hold no loadable figures")
+    return star_of_product_facts(facts, rules)
+
+
+def numbered_product_facts(product_files: DataFrame, rules: ProductRules) -> DataFrame:
+    """The facts of some files with their origin, numbered from 1 by file, line and year."""
     # Ordering the files rather than the facts means that each file is parsed only once.
     unnumbered = product_facts(product_files.repartitionByRange("file_id"), rules).drop("categoria")
-    facts = number_ranged_rows(unnumbered, ["file_id", "line_no", "anio"], "id_exportacion")
-    if facts.isEmpty():
-        raise ValueError("the product files hold no loadable figures")
+    return number_ranged_rows(unnumbered, ["file_id", "line_no", "anio"], "id_exportacion")
+
+
+def star_of_product_facts(facts: DataFrame, rules: ProductRules) -> model.Star:
+    """Derive the dimension from ``numbered_product_facts``, and give the facts its keys."""
     members = number_members(first_seen(facts, ["nombre_producto"], "id_exportacion"))
     products = product_dimension(members, rules)
     keyed = attach_key(facts, products, ["nombre_producto"], "producto_id")
@@ -54,9 +85,14 @@ def product_dimension(members: DataFrame, rules: ProductRules = DEFAULT_RULES) -
 
 
 def countries_star(
-    country_list: DataFrame, period_list: DataFrame, export_rows: DataFrame
+    country_list: DataFrame, period_list: DataFrame, export_rows: DataFrame, guarded: bool = True
 ) -> model.Star:
-    """The three inputs with blanks zero-filled. Repeats and orphans stay, for the audit to find."""
+    """The three inputs with blanks zero-filled. The guard warns if there is no export record.
+
+    Repeats and orphans stay, for the audit to find.
+    """
+    if guarded and export_rows.isEmpty():
+        log.warning("the export files hold no record; their fact table will be empty")
     return {
         model.DIM_COUNTRY: country_dimension(country_list),
         model.DIM_PERIOD: period_dimension(period_list),
@@ -76,9 +112,10 @@ def period_dimension(period_list: DataFrame) -> DataFrame:
     return zero_fill(first_columns(period_list, columns), columns)
 
 
-def prices_star(price_files: DataFrame) -> model.Star:
-    """Period and grade dimensions and three facts per line. Raises if all files lack a column."""
-    price_sheets.require_price_columns(price_files)
+def prices_star(price_files: DataFrame, guarded: bool = True) -> model.Star:
+    """Periods, grades and three facts per line. The guard raises if all files lack a column."""
+    if guarded:
+        price_sheets.require_price_columns(price_files)
     in_file_order = _price_lines(price_files.repartitionByRange("file_id"))
     lines = number_ranged_rows(in_file_order, ["file_id", "line_no"], "row_no")
     periods = number_members(first_seen(lines, ["anio", "mes"], "row_no")).withColumnRenamed(
@@ -119,10 +156,10 @@ def production_facts(production_lines: DataFrame) -> DataFrame:
     )
 
 
-def production_star(production_lines: DataFrame) -> model.Star:
-    """Province and crop type dimensions and the production facts. Without facts it is empty."""
+def production_star(production_lines: DataFrame, guarded: bool = True) -> model.Star:
+    """Provinces, crop types and the production facts. Without facts the guard gives no tables."""
     facts = number_rows(production_facts(production_lines), ["file_id", "line_no"], "id_registro")
-    if facts.isEmpty():
+    if guarded and facts.isEmpty():
         log.warning("the production reports hold no loadable line; their tables stay as they are")
         return {}
 

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.functions.numbers import total
+from mazorca.functions.text import key_number
 from mazorca.operators.columns import literal_table
 from mazorca.operators.dimensions import attach_label
 from mazorca.plans import model, stars
 from mazorca.scratch import staging_scope
 from mazorca.session import concurrently, in_background
-from mazorca.sources.landing import Source, read_input, require_inputs
+from mazorca.sources.landing import Source, read_deliveries, read_input, require_inputs
 from mazorca.sources.product_sheets import DEFAULT_RULES, ProductRules
-from mazorca.storage.catalog import Database
+from mazorca.storage.catalog import Database, open_database
+from mazorca.storage.ledger import Ledger, content_of
 from mazorca.storage.tables import Draft, MissingTableError
 
 log = logging.getLogger(__name__)
@@ -26,7 +28,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Job:
-    """The load of one star. ``build`` takes the named inputs, in that order."""
+    """The load of one star. ``build`` takes the named inputs: any lists, then the deliveries."""
 
     name: str
     inputs: tuple[str, ...]
@@ -39,6 +41,11 @@ class Job:
         """The tables that this job, and no other, writes."""
         return (*self.fact.dimensions, self.fact)
 
+    @property
+    def ledger(self) -> Ledger:
+        """The record of the deliveries that the star holds."""
+        return Ledger(self.fact.name)
+
 
 PRODUCTS = Job(
     "products", ("product_files",), stars.products_star, model.FACT_PRODUCTS, "valor_fob_miles_usd"
@@ -77,7 +84,7 @@ def run_jobs(
     database.require_replaceable(table.name for job in pending for table in job.tables)
 
     attempt = _record_attempt(database, run_id) if run_id else 1
-    builds = (partial(_write_star, database, source, job) for job in pending)
+    builds = (partial(_load_star, database, source, job) for job in pending)
     with in_background(database.spark, *builds) as futures:
         drafts = dict(zip(pending, futures, strict=True))
         for job in jobs:
@@ -85,7 +92,7 @@ def run_jobs(
                 drafts[job].result().publish(_job_label(run_id, job), attempt=attempt)
             else:
                 log.info("skipping %s: run %s has already loaded it", job.name, run_id)
-            database.register({table.name: table.properties for table in job.tables})
+            database.register(table.name for table in job.tables)
 
 
 def require_tables(database: Database) -> None:
@@ -96,10 +103,20 @@ def require_tables(database: Database) -> None:
             raise MissingTableError(f"table {table.name} is missing from database {database.name}")
 
 
-def register_tables(database: Database) -> None:
-    """Make everything stored in the database known to SQL, also in a session that is new."""
-    declared = {table.name: table.properties for table in TABLES}
-    database.register({name: declared.get(name, {}) for name in database.store.manifest().tables})
+def read_job_inputs(spark: SparkSession, source: Source, job: Job) -> list[DataFrame]:
+    """The inputs of a job, the last of them with what its ledger needs."""
+    *lists, delivered = job.inputs
+    reads = [partial(read_input, spark, source, name) for name in lists]
+    return concurrently(spark, *reads, partial(read_deliveries, spark, source, delivered))
+
+
+def write_star(draft: Draft, star: model.Star) -> None:
+    """Replace the tables of a star side by side, with their declared types and keys."""
+
+    def write(table: model.Table) -> None:
+        draft.replace(table.name, table.bind(star[table]), properties=table.properties)
+
+    concurrently(draft.spark, *(partial(write, table) for table in star))
 
 
 def stored_rows(database: Database, table: model.Table) -> DataFrame:
@@ -131,6 +148,31 @@ def row_counts(database: Database, jobs: Sequence[Job] = JOBS) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def control_totals(database: Database) -> DataFrame:
+    """Figures that tell whether two warehouses are equal, read back from all eleven tables.
+
+    They are each table's ``n_rows``, the sum of an amount, and that sum weighted by the number in
+    the row's key. The amount of a fact is its main measure, that of a member its name's length.
+    """
+
+    def amounts(job: Job, table: model.Table) -> DataFrame:
+        rows = stored_rows(database, table)
+        names = (column for column, kind in rows.dtypes[1:] if kind == "string")
+        amount = F.col(job.control_measure) if table is job.fact else F.length(next(names))
+        named = F.lit(table.name).alias("table_name")
+        return rows.select(named, amount.cast("double").alias("amount"), key_number(table.key))
+
+    rows = reduce(DataFrame.union, (amounts(job, table) for job in JOBS for table in job.tables))
+    totals = rows.toDF("table_name", "amount", "number").groupBy("table_name")
+    figures = totals.agg(
+        F.count("*").alias("n_rows"),
+        F.sum("amount").alias("control_total"),
+        F.expr("sum(amount * number) AS id_weighted_total"),
+    )
+    tables = literal_table(database.spark, [(table.name,) for table in TABLES], "table_name string")
+    return tables.join(figures, "table_name", "left").fillna(0)
+
+
 def run_report(database: Database, run_id: str) -> DataFrame:
     """Per fact table: the attempt of the run that published it, and control totals."""
     applied = database.store.manifest().applied
@@ -150,16 +192,22 @@ def run_report(database: Database, run_id: str) -> DataFrame:
 
 
 def loaded_database(
-    spark: SparkSession, source: Source, name: str | None = None, jobs: Sequence[Job] = JOBS
+    spark: SparkSession,
+    source: Source,
+    database: Database | str | None = None,
+    jobs: Sequence[Job] = JOBS,
 ) -> Database:
-    """Run the jobs into the named database, or into a new one."""
-    database = Database(spark, name)
+    """Run the jobs into the given or named database, or into a new one."""
+    database = open_database(spark, database)
     run_jobs(database, source, jobs)
     return database
 
 
 def load_warehouse(
-    spark: SparkSession, source: Source, database: str | None = None, job: str | None = None
+    spark: SparkSession,
+    source: Source,
+    database: Database | str | None = None,
+    job: str | None = None,
 ) -> DataFrame:
     """Load all four stars, or the one named ``job``, and report the rows stored per table."""
     jobs = [candidate for candidate in JOBS if job in (None, candidate.name)]
@@ -171,7 +219,7 @@ def load_warehouse(
 def load_products_star(
     spark: SparkSession,
     source: Source,
-    database: str | None = None,
+    database: Database | str | None = None,
     rules: ProductRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Load yearly exports by product, and return the stored facts with their products."""
@@ -180,7 +228,7 @@ def load_products_star(
 
 
 def load_countries_star(
-    spark: SparkSession, source: Source, database: str | None = None
+    spark: SparkSession, source: Source, database: Database | str | None = None
 ) -> DataFrame:
     """Load exports by destination, and return the stored facts with country and month names."""
     loaded = loaded_database(spark, source, database, [COUNTRIES])
@@ -190,29 +238,30 @@ def load_countries_star(
     return rows.selectExpr(*COUNTRIES.fact.columns, "nombre_pais", "descripcion")
 
 
-def load_prices_star(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
+def load_prices_star(
+    spark: SparkSession, source: Source, database: Database | str | None = None
+) -> DataFrame:
     """Load weekly prices, and return the stored facts with their periods and grades."""
     return star_view(loaded_database(spark, source, database, [PRICES]), PRICES.fact)
 
 
 def load_production_star(
-    spark: SparkSession, source: Source, database: str | None = None
+    spark: SparkSession, source: Source, database: Database | str | None = None
 ) -> DataFrame:
     """Load farm production, and return the stored facts with their places and crop types."""
     return star_view(loaded_database(spark, source, database, [PRODUCTION]), PRODUCTION.fact)
 
 
-def _write_star(database: Database, source: Source, job: Job) -> Draft:
+def _load_star(database: Database, source: Source, job: Job) -> Draft:
     spark, draft = database.spark, database.store.draft()
-
-    def write(table: model.Table, rows: DataFrame) -> None:
-        draft.replace(table.name, table.bind(rows))
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s: %d rows in %s", job.name, draft.read(table.name).count(), table.name)
-
     with staging_scope(spark):
-        star = job.build(*(read_input(spark, source, name) for name in job.inputs))
-        concurrently(spark, *(partial(write, table, rows) for table, rows in star.items()))
+        *lists, delivered = read_job_inputs(spark, source, job)
+        if star := job.build(*lists, content_of(delivered)):
+            record = partial(job.ledger.restart, draft, delivered)
+            concurrently(spark, partial(write_star, draft, star), record)
+    if log.isEnabledFor(logging.INFO):
+        for table in star:
+            log.info("%s: %d rows in %s", job.name, draft.read(table.name).count(), table.name)
     return draft
 
 

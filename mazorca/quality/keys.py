@@ -79,7 +79,9 @@ def audit_keys(database: Database) -> DataFrame:
     return key_summary(tables, stored[AUDIT_TABLE])
 
 
-def audit_star_keys(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
+def audit_star_keys(
+    spark: SparkSession, source: Source, database: Database | str | None = None
+) -> DataFrame:
     """Load the warehouse, then report its duplicate, null and orphan keys. Nothing is blocked."""
     return audit_keys(loaded_database(spark, source, database))
 

@@ -2,11 +2,11 @@
 -- twice or not at all, so names are reduced to one per id and joined after the sum.
 WITH totals AS (
     SELECT id_pais, coalesce(sum(fob_usd_miles), 0) AS value
-    FROM ${database}.fact_exportaciones_pais
+    FROM fact_exportaciones_pais
     GROUP BY id_pais
 ),
 countries AS (
-    SELECT id_pais, min(nombre_pais) AS nombre_pais FROM ${database}.dim_pais GROUP BY id_pais
+    SELECT id_pais, min(nombre_pais) AS nombre_pais FROM dim_pais GROUP BY id_pais
 )
 SELECT
     'FOB' AS series,

@@ -4,6 +4,6 @@ SELECT
     f.anio AS label,
     sum(CASE WHEN p.categoria = 'Cacao' THEN f.valor_fob_miles_usd ELSE 0 END)
         / nullif(sum(f.valor_fob_miles_usd), 0) AS value
-FROM ${database}.fact_exportaciones AS f
-JOIN ${database}.dim_producto AS p USING (producto_id)
+FROM fact_exportaciones AS f
+JOIN dim_producto AS p USING (producto_id)
 GROUP BY f.anio

@@ -11,7 +11,7 @@ from mazorca.operators.columns import zero_fill
 from mazorca.sources.exports import read_export_facts, with_unit_value
 from mazorca.sources.landing import Source, read_input
 from mazorca.sources.product_sheets import data_lines, open_sheets
-from mazorca.storage.tables import TableStore
+from mazorca.storage.tables import Output, open_store
 
 ID_SKETCHES = "export_id_sketches"
 
@@ -53,11 +53,11 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_exports(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Store sketches as ``export_id_sketches`` and estimate distinct records from them alone."""
     sketches = sketch_export_ids(read_input(spark, source, "export_rows"))
-    return roll_up_sketches(TableStore(spark, output).replace(ID_SKETCHES, sketches))
+    return roll_up_sketches(open_store(spark, output).replace(ID_SKETCHES, sketches))
 
 
 def approx_unit_value_percentiles(spark: SparkSession, source: Source) -> DataFrame:

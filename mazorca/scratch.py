@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.filesystem import FileSystem
@@ -47,8 +47,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The files last until the enclosing ``staging_scope`` ends, or else the application.
     """
-    spark = rows.sparkSession
-    path = f"{_scope_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+    spark, path = rows.sparkSession, _staging_path(rows.sparkSession)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -60,6 +59,15 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return staged, written.get["rows"]
 
 
+def stage_by_number(rows: DataFrame, number: Column) -> list[tuple[int, DataFrame]]:
+    """``stage`` the rows apart for each of the few values of a number that is never null."""
+    spark, path = rows.sparkSession, _staging_path(rows.sparkSession)
+    rows.withColumn("staged_as", number).write.parquet(path, partitionBy="staged_as")
+    folders = {int(name.partition("=")[2]): name for name in FileSystem(spark, path).names(path)}
+    reader = spark.read.schema(rows.schema)
+    return [(value, reader.parquet(f"{path}/{folders[value]}")) for value in sorted(folders)]
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged within the block at its end, for work that stores its own results."""
@@ -77,3 +85,7 @@ def application_folder(spark: SparkSession) -> str:
     """A folder below the shared one that lasts as long as the application."""
     root = shared_root(spark)
     return FileSystem(spark, root).application_folder(root, "staged")
+
+
+def _staging_path(spark: SparkSession) -> str:
+    return f"{_scope_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"

@@ -32,6 +32,8 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_MOST_ACTIONS = 16
+
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -70,7 +72,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def in_background(spark: SparkSession, *actions: Callable[[], T]) -> Iterator[list[Future[T]]]:
     """Start the actions in the caller's job group; leaving the block waits for all of them."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_ACTIONS) as pool:
         targets = (inheritable_thread_target(spark)(action) for action in actions)
         yield [pool.submit(copy_context().run, target) for target in targets]
 

@@ -1,51 +1,12 @@
-"""Telling the encoding of delivered files from their bytes, and decoding them."""
+"""Reporting the encodings in which product files are delivered."""
 
 from __future__ import annotations
 
-import codecs
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from mazorca.sources.decoding import with_decoded_text
 from mazorca.sources.landing import Source, read_input
 
-LATIN_1 = "ISO-8859-1"
-WINDOWS_1252 = "windows-1252"
-
-# Spark cannot test bytes for UTF-16, and `decode` raises on bad ones. Read as Latin-1, each byte
-# is one character, so a regex can check for whole code units and paired surrogates.
-_VALID_UTF_16LE = r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z"
-_VALID_UTF_16BE = r"(?s)\A(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+\z"
-
-
-def with_decoded_text(files: DataFrame, fallback: str = LATIN_1) -> DataFrame:
-    """Add ``encoding``, ``used_bom`` and ``text``, decoded from ``file_bytes`` without the mark.
-
-    A byte order mark is believed only if the whole file is valid in the encoding it announces.
-    Any other file is UTF-8 if it is valid as such, and else in the single-byte ``fallback``,
-    which is ``LATIN_1`` or ``WINDOWS_1252``.
-    """
-    content = F.col("file_bytes")
-    as_utf_8, as_latin_1 = content.cast("string"), F.decode(content, LATIN_1)
-    marks = (codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
-    utf_8_mark, little_mark, big_mark = (F.startswith(content, F.lit(mark)) for mark in marks)
-    detected = (
-        F.when(F.is_valid_utf8(as_utf_8), "UTF-8")
-        .when(little_mark & as_latin_1.rlike(_VALID_UTF_16LE), "UTF-16LE")
-        .when(big_mark & as_latin_1.rlike(_VALID_UTF_16BE), "UTF-16BE")
-        .otherwise(fallback)
-    )
-    is_utf_8, is_utf_16 = F.expr("encoding = 'UTF-8'"), F.expr("encoding LIKE 'UTF-16%'")
-    after_mark = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
-    text = (
-        F.when(is_utf_8, F.when(utf_8_mark, after_mark).otherwise(content).cast("string"))
-        .when(is_utf_16, F.decode(content, "UTF-16"))
-        .otherwise(_single_byte_text(as_latin_1, fallback))
-    )
-    return files.withColumn("encoding", detected).withColumns(
-        {"used_bom": is_utf_16 | (is_utf_8 & utf_8_mark), "text": text}
-    )
-
 
 def detect_file_encodings(spark: SparkSession, source: Source) -> DataFrame:
     """The encoding of every product file, with its length in bytes and in characters."""
@@ -56,14 +17,3 @@ def detect_file_encodings(spark: SparkSession, source: Source) -> DataFrame:
         "bigint(length(file_bytes)) AS n_bytes",
         "bigint(length(text)) AS n_chars",
     )
-
-
-def _single_byte_text(as_latin_1: Column, encoding: str) -> Column:
-    if encoding == LATIN_1:
-        return as_latin_1
-    if encoding != WINDOWS_1252:
-        raise ValueError(f"the fallback must be {LATIN_1} or {WINDOWS_1252}, not {encoding}")
-    # Spark lacks this code page. It differs from Latin-1 only in the bytes 0x80 to 0x9F.
-    signs = {chr(byte): bytes([byte]).decode(encoding, "ignore") for byte in range(0x80, 0xA0)}
-    assigned = {control: sign for control, sign in signs.items() if sign}
-    return F.translate(as_latin_1, "".join(assigned), "".join(assigned.values()))

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mazorca.functions.numbers import plain_number, whole_number
+from mazorca.functions.numbers import plain_number
 from mazorca.operators.columns import with_parsed, zero_fill
-from mazorca.sources.files import read_semicolon_files
-from mazorca.sources.landing import EXPORT_FILE_COLUMNS, Source, read_input
+from mazorca.sources.landing import EXPORT_FILE_COLUMNS, EXPORT_LAYOUT, Source, read_input
+from mazorca.sources.semicolon_files import SemicolonFiles
 
 WEIGHT, VALUE = "peso_t_miles", "fob_usd_miles"
 
 _CELL_OF = {WEIGHT: "peso", VALUE: "fob"}
-_IDS = EXPORT_FILE_COLUMNS[:3]
 
 
 def export_facts(records: DataFrame, measures: Sequence[str] = (WEIGHT, VALUE)) -> DataFrame:
@@ -43,14 +42,11 @@ def read_export_facts(
     return export_facts(read_input(spark, source, "export_rows"), measures)
 
 
-def scan_export_files(
-    spark: SparkSession, paths: Sequence[str], multiline: bool = False
-) -> DataFrame:
+def scan_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read export files without filling blanks, counting each record's malformed measures."""
-    cells = read_semicolon_files(spark, paths, EXPORT_FILE_COLUMNS, multiline=multiline)
+    cells = SemicolonFiles(spark, paths, EXPORT_LAYOUT).records()
     typed = cells.withColumns(
         {
-            **{name: whole_number(name, "bigint") for name in _IDS},
             **{name: plain_number(name) for name in _CELL_OF.values()},
             "n_filled": F.expr("if(peso != '', 1, 0) + if(fob != '', 1, 0)"),
         }

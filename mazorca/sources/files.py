@@ -1,114 +1,143 @@
-"""Reading delivered files by path. A path may be a file, a folder or a pattern."""
+"""Reading delivered files by path. A path may be a file, a folder or a pattern.
+
+However many paths there are, they are read in one scan. Their order, and the files without a single
+byte, which no scan returns, come from a listing that is joined to it.
+"""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cache
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mazorca.filesystem import FileSystem
-from mazorca.functions.delimited import split_cells
-from mazorca.operators.ordering import number_rows
+from mazorca.operators.columns import literal_table
 from mazorca.scratch import stage
+from mazorca.session import overridden
+
+_FILE_SYSTEM = re.compile(r"(?:[\w+.-]+:(?://[^/]*)?/)?")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# What every scan says about the origin of a row, beside its ``value``.
+_ORIGIN = {
+    "file_path string": "regexp_replace(_metadata.file_path, '^([^/]*:)///', '$1/')",
+    "split_start bigint": "_metadata.file_block_start",
+    "received_at timestamp_ntz": "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)",
+    "edition bigint": "xxhash64(_metadata.file_modification_time, _metadata.file_size)",
+}
+
+
+@dataclass(frozen=True)
+class FileScan:
+    """The ``rows`` of some files, and their ``listing``: ``file_id``, ``file_path``, ``file_name``.
+
+    Ids follow the order of the paths, then the file path. A file that is named twice has two ids,
+    but its rows are there once.
+    """
 
+    rows: DataFrame
+    listing: DataFrame
 
-def require_paths(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Raise ``FileNotFoundError`` for the first path that names nothing."""
-    for path in paths:
-        if not FileSystem(spark, path).matches(path):
+
+def require_paths(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files and folders that each path names; ``FileNotFoundError`` if one names nothing."""
+    file_system = cache(lambda root: FileSystem(spark, root or "."))
+    matches = [file_system(_FILE_SYSTEM.match(path)[0]).matching(path) for path in paths]
+    for path, found in zip(paths, matches, strict=True):
+        if not found:
             raise FileNotFoundError(f"source file is missing: {path}")
+    return matches
+
+
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> FileScan:
+    """The lines of files of any size, with a ``row_id`` that counts up within each split."""
+    scan = _scan(spark, spark.read.format("text").option("lineSep", "\n"), "value", paths)
+    columns = {"value": without_return("value"), "row_id": F.monotonically_increasing_id()}
+    return FileScan(scan.rows.withColumns(columns), scan.listing)
+
+
+def scan_whole_files(spark: SparkSession, paths: Sequence[str]) -> FileScan:
+    """A row per file that has any bytes. Spark limits a file that is read whole to 2 GB."""
+    return _scan(spark, spark.read.format("binaryFile"), "content", paths)
 
 
 def read_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file: ``file_id``, ``file_name``, ``received_at`` and ``file_bytes``.
+    """The listing with each file's ``file_bytes``, and ``received_at``, its modification time.
 
-    Ids follow the order of ``paths``, then the file path. ``received_at`` is the modification
-    time. Spark limits a file that is read whole to 2 GB.
+    An empty file has a row too, without a time.
     """
-    files = _union_in_order(spark, spark.read.format("binaryFile"), paths)
-    return files.join(_file_ids(files), ["path_no", "file_path"]).select(
-        "file_id",
-        "file_name",
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    scan = scan_whole_files(spark, paths)
+    filled = scan.rows.join(scan.listing, "file_path").withColumnRenamed("value", "file_bytes")
+    empty = scan.listing.join(scan.rows, "file_path", "left_anti")
+    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 
 def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per line: ``file_id``, ``file_name``, ``line_no`` and the undecoded ``line_bytes``.
+    """The listing with a row per line: its ``line_no`` and the undecoded ``line_bytes``.
 
     Files of any size are read in splits. A line's number is its place in its split plus the
     number of lines in the file's earlier splits, so the lines themselves are never sorted.
     """
-    split_key = ["path_no", "file_path", "file_block_start"]
-    text = _union_in_order(spark, spark.read.format("text").option("lineSep", "\n"), paths)
-    lines = stage(
-        text.withColumns(
-            {"value": F.col("value").cast("binary"), "row_id": F.monotonically_increasing_id()}
-        )
-    )
-    splits = lines.groupBy(*split_key).agg(
-        F.count("*").alias("n_lines"), F.min("row_id").alias("first_row_id")
-    )
-    so_far = Window.partitionBy("path_no", "file_path").orderBy("file_block_start")
-    offsets = splits.withColumn("lines_before", F.sum("n_lines").over(so_far) - F.col("n_lines"))
-    numbered_splits = offsets.join(_file_ids(splits), ["path_no", "file_path"])
-    return lines.join(numbered_splits, split_key).selectExpr(
-        "file_id",
-        "file_name",
-        "lines_before + row_id - first_row_id + 1 AS line_no",
-        "if(endswith(value, X'0D'), substr(value, 1, length(value) - 1), value) AS line_bytes",
-    )
-
-
-def read_semicolon_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    names: Sequence[str],
-    at_least: int | None = None,
-    multiline: bool = False,
-) -> DataFrame:
-    """Read UTF-8 files with a header line as text columns, bound to ``names`` by position.
-
-    Every file must have exactly as many columns as there are names. With ``at_least`` it may
-    have any number from that one up: surplus columns are dropped and absent ones are null.
-    ``multiline`` allows line ends in quoted cells, at the price of one task per file.
-    """
-    for file_path, width in _header_widths(spark, paths):
-        if width != len(names) and (at_least is None or width < at_least):
-            raise ValueError(f"{file_path} has {width} columns, expected {', '.join(names)}")
-    reader = spark.read.schema(", ".join(f"`{name}` string" for name in names))
-    return reader.csv(list(paths), sep=";", header=True, escape='"', multiLine=multiline)
-
-
-def _header_widths(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int]]:
-    """Each number of header cells that occurs, with one file that has it."""
-    first_splits = _union_in_order(spark, spark.read.format("text"), paths).where(
-        "file_block_start = 0 AND value != ''"
-    )
-    headers = (
-        first_splits.withColumn("row_id", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("value", "row_id").alias("header"))
-    )
-    widths = headers.groupBy(F.size(split_cells("header", ";"))).agg(F.min("file_path"))
-    return sorted((file_path, width) for width, file_path in widths.collect())
-
-
-def _union_in_order(
-    spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]
-) -> DataFrame:
-    require_paths(spark, paths)
-    origin = ("_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start")
-    scans = (
-        reader.load(path).selectExpr("*", *origin, f"{path_no} AS path_no")
-        for path_no, path in enumerate(paths)
-    )
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _file_ids(rows: DataFrame) -> DataFrame:
-    files = rows.select("path_no", "file_path").distinct()
-    return number_rows(files, ["path_no", "file_path"], "file_id")
+    scan, split = scan_lines(spark, paths), ["file_path", "split_start"]
+    lines = stage(scan.rows)
+    splits = lines.groupBy(*split).agg(F.expr("count(*) n_lines"), F.expr("min(row_id) first_id"))
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = splits.select(*split, (so_far - F.expr("n_lines + first_id - 1")).alias("shift"))
+    placed = lines.join(shifts.join(scan.listing, "file_path"), split)
+    numbered = placed.withColumn("line_no", F.expr("row_id + shift")).drop("row_id", "shift")
+    return numbered.withColumnRenamed("value", "line_bytes")
+
+
+def without_return(line: str) -> Column:
+    """The bytes of a line without the CR of a CRLF."""
+    return F.expr(f"if(endswith({line}, X'0D'), substr({line}, 1, length({line}) - 1), {line})")
+
+
+def literal_path(file_path: str) -> str:
+    """The path that names just the file with this ``file_path``, which is a URI."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_path))
+
+
+def _scan(
+    spark: SparkSession, reader: DataFrameReader, content: str, paths: Sequence[str]
+) -> FileScan:
+    columns = {"value binary": f"binary({content})", **_ORIGIN}
+    rows, files = literal_table(spark, [], ", ".join(columns)), []
+    if paths:
+        roots = require_paths(spark, paths)
+        # Spark would list each path in a task of its own.
+        with overridden(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            loaded = reader.load(list(paths), recursiveFileLookup=True)
+            files = _in_order(loaded.inputFiles(), paths, roots)
+            if len(set(files)) < len(files):
+                loaded = reader.load(sorted(set(map(literal_path, files))))
+        rows = loaded.selectExpr(*columns.values()).toDF(*rows.columns)
+    listed = ((n, file, unquote(file.rpartition("/")[2])) for n, file in enumerate(files, start=1))
+    listing = literal_table(spark, listed, "file_id bigint, file_path string, file_name string")
+    return FileScan(rows, listing)
+
+
+def _in_order(files: list[str], paths: Sequence[str], roots: list[list[str]]) -> list[str]:
+    below = defaultdict(list)
+    # Spark spells a URI without a host as file:/a in some places and as file:///a in others.
+    for file in (re.sub("^([^/]*:)///", r"\1/", uri) for uri in files):
+        for root in accumulate(_segments(unquote(file)), "{}/{}".format):
+            below[root].append(file)
+    ordered = []
+    for path, matches in zip(paths, roots, strict=True):
+        found = sorted(file for root in matches for file in below["/".join(_segments(root))])
+        if not found:
+            raise FileNotFoundError(f"source file is missing: {path} has none that is not hidden")
+        ordered += found
+    return ordered
+
+
+def _segments(path: str) -> list[str]:
+    return [segment for segment in path.split("/") if segment]

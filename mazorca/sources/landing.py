@@ -5,19 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
 
 from mazorca.functions.numbers import whole_number
 from mazorca.operators.partitions import over_all_cores
 from mazorca.session import tune
-from mazorca.sources.files import (
-    read_numbered_lines,
-    read_semicolon_files,
-    read_whole_files,
-    require_paths,
-)
+from mazorca.sources.decoding import with_decoded_text
+from mazorca.sources.files import read_numbered_lines, read_whole_files, require_paths
+from mazorca.sources.semicolon_files import Layout, SemicolonFiles
 
 SCHEMAS = {
     "country_list": "id_pais bigint, nombre_pais string",
@@ -36,52 +32,90 @@ SCHEMAS = {
     ),
     "product_labels": "nombre_producto string, categoria string",
     "production_lines": "file_id bigint, line_no bigint, anio int, line_bytes binary",
+    "saved_queries": "tile_id bigint, dashboard string, tile string, sql_text string",
 }
 
 EXPORT_FILE_COLUMNS = ("id_exportacion", "id_pais", "id_periodo", "peso", "fob")
+EXPORT_LAYOUT = Layout(EXPORT_FILE_COLUMNS)
+
+DELIVERY, RECORD_HASH = "delivery", "record_hash"
 
 _WHOLE_FILE_INPUTS = ("price_files", "product_files")
 _YEAR_IN_FILE_NAME = r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"
 
-Paths = str | Sequence[str]
+Paths = str | Sequence[str] | None
 
 
 @dataclass(frozen=True)
 class SourceFiles:
-    """The files of one sender, by input. Several paths are loaded in the order given."""
-
-    product_files: Paths = ()
-    country_list: Paths = ()
-    period_list: Paths = ()
-    export_rows: Paths = ()
-    price_files: Paths = ()
-    production_lines: Paths = ()
-    product_labels: Paths = ()
+    """Delivered files, by input. Several paths are loaded in the order given.
+
+    An empty list says that there are no such files, whereas a job that needs an input that was left
+    out fails. A file's sender is the number that the first group of ``sender_pattern`` finds in its
+    path, as ``/senders/([0-9]+)/`` does; without a pattern all files are from ``sender_id``.
+    """
+
+    product_files: Paths = None
+    country_list: Paths = None
+    period_list: Paths = None
+    export_rows: Paths = None
+    price_files: Paths = None
+    production_lines: Paths = None
+    product_labels: Paths = None
+    saved_queries: Paths = None
     sender_id: int = 0
+    sender_pattern: str | None = None
+
+    def sender_of(self, file_path: str) -> Column:
+        """The sender of each file in a column of URIs. A path that names none is an error."""
+        if self.sender_pattern is None:
+            return F.lit(self.sender_id).cast("bigint")
+        path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+        named = whole_number(F.regexp_extract(path, self.sender_pattern, 1), "bigint")
+        return F.coalesce(named, F.raise_error(F.concat(F.lit("no sender is named in "), path)))
 
 
 # Either a folder that holds each input as `<name>.parquet`, or the delivered files themselves.
 Source = str | SourceFiles
 
 
+def input_columns(name: str) -> list[str]:
+    """The names of an input's columns."""
+    return [definition.split()[0] for definition in SCHEMAS[name].split(",")]
+
+
 def input_paths(source: Source, name: str) -> list[str]:
     """Where one input lies."""
     if not isinstance(source, SourceFiles):
         return [f"{source}/{name}.parquet"]
     paths = getattr(source, name)
-    if not paths:
+    if paths is None:
         raise FileNotFoundError(f"no source file was given for {name}")
     return [paths] if isinstance(paths, str) else list(paths)
 
 
 def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input, with the columns declared in ``SCHEMAS`` whichever form the source has."""
-    tune(spark)
-    paths = input_paths(source, name)
-    if isinstance(source, SourceFiles):
-        return _land_files(spark, name, paths, source.sender_id)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
-    return over_all_cores(rows, "file_id") if name in _WHOLE_FILE_INPUTS else rows
+    rows = _read(spark, source, name)
+    return rows.select(*input_columns(name)) if isinstance(source, SourceFiles) else rows
+
+
+def read_deliveries(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """An input of files or export records, with each row's ``DELIVERY``, alike in every run.
+
+    In landed tables a delivery is a file id, or one sender's export records of one day. By path it
+    is a file, and a sheet or report counts as another one once its size or modification time has
+    changed. Export records also get a ``RECORD_HASH``, since their deliveries may grow.
+    """
+    by_path, columns = isinstance(source, SourceFiles), input_columns(name)
+    if name == "export_rows":
+        delivery = "file_path" if by_path else "sender_id || ' ' || unix_date(date(received_at))"
+        cells = EXPORT_FILE_COLUMNS if by_path else columns
+        # The hash skips nulls, so it is told where they are.
+        columns.append(f"xxhash64({', '.join(f'{c}, isnull({c})' for c in cells)}) {RECORD_HASH}")
+    else:
+        delivery = "concat_ws(' ', file_path, edition)" if by_path else "string(file_id)"
+    return _read(spark, source, name).selectExpr(*columns, f"{delivery} AS {DELIVERY}")
 
 
 def require_inputs(spark: SparkSession, source: Source, names: Sequence[str]) -> None:
@@ -89,30 +123,34 @@ def require_inputs(spark: SparkSession, source: Source, names: Sequence[str]) ->
     require_paths(spark, [path for name in names for path in input_paths(source, name)])
 
 
-def _land_files(spark: SparkSession, name: str, paths: list[str], sender_id: int) -> DataFrame:
-    schema = StructType.fromDDL(SCHEMAS[name])
+def _read(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    tune(spark)
+    paths = input_paths(source, name)
+    if isinstance(source, SourceFiles):
+        landed = _land_files(spark, name, paths)
+        return landed.withColumn("sender_id", source.sender_of("file_path"))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    return over_all_cores(rows, "file_id") if name in _WHOLE_FILE_INPUTS else rows
+
+
+def _land_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     if name in _WHOLE_FILE_INPUTS:
-        rows = read_whole_files(spark, paths).withColumn(
-            "file_text", F.decode("file_bytes", "UTF-8")
+        files = with_decoded_text(read_whole_files(spark, paths))
+        return files.selectExpr("*", "if(encoding = 'UTF-8', string(file_bytes), text) file_text")
+    if name == "saved_queries":
+        return with_decoded_text(read_whole_files(spark, paths)).selectExpr(
+            "file_path",
+            "file_id AS tile_id",
+            "url_decode(replace(split_part(file_path, '/', -2), '+', '%2B')) AS dashboard",
+            "regexp_replace(file_name, '[.]sql$', '') AS tile",
+            "text AS sql_text",
         )
-    elif name == "production_lines":
+    if name == "production_lines":
         year = F.regexp_substr("file_name", F.lit(_YEAR_IN_FILE_NAME))
-        rows = read_numbered_lines(spark, paths).withColumn("anio", year)
-    elif name == "export_rows":
-        modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-        rows = read_semicolon_files(spark, paths, EXPORT_FILE_COLUMNS).withColumn(
-            "received_at", modified
-        )
-    else:
+        return read_numbered_lines(spark, paths).withColumn("anio", year.cast("int"))
+    if name == "period_list":
         # The year of a period is optional: the countries load needs only its id and month.
-        rows = read_semicolon_files(
-            spark, paths, schema.names, at_least=2 if name == "period_list" else None
-        )
-    text_columns = {column for column, kind in rows.dtypes if kind == "string"}
-    integers = {
-        field.name: whole_number(field.name, field.dataType.simpleString())
-        for field in schema
-        if field.name in text_columns and isinstance(field.dataType, IntegralType)
-    }
-    landed = rows.withColumns({**integers, "sender_id": F.lit(sender_id).cast("bigint")})
-    return landed.select(*schema.names)
+        periods = SemicolonFiles(spark, paths, Layout(input_columns(name), at_least=2)).records()
+        return periods.withColumn("anio", whole_number("anio"))
+    layout = EXPORT_LAYOUT if name == "export_rows" else Layout(input_columns(name))
+    return SemicolonFiles(spark, paths, layout).records()

@@ -12,7 +12,7 @@ from mazorca.functions.numbers import grouped_number
 from mazorca.functions.text import flatten_header, keyword_category, trim
 from mazorca.operators.columns import with_parsed
 from mazorca.operators.reshape import unnest, unpivot_cells
-from mazorca.sources.encodings import LATIN_1, with_decoded_text
+from mazorca.sources.decoding import LATIN_1, with_decoded_text
 from mazorca.sources.landing import Source, read_input
 
 # Keywords and the category that each gives; the first one found in a name decides.
@@ -98,10 +98,10 @@ def with_year_layout(sheets: DataFrame, rules: ProductRules = DEFAULT_RULES) ->
     return sheets.withColumn("layout", F.expr(layout))
 
 
-def year_pairs(lines: DataFrame) -> DataFrame:
-    """One row per data line and usable year: both cells as text, and as numbers if they are."""
+def year_pairs(lines: DataFrame, wanted: str = "status = 'ok'") -> DataFrame:
+    """One row per data line and wanted year: both cells as text, and as numbers if they are."""
     measures = {"peso_text": "weight_at", "fob_text": "value_at"}
-    pairs = unpivot_cells(lines, "cells", "layout", measures).where("status = 'ok'")
+    pairs = unpivot_cells(lines, "cells", "layout", measures).where(wanted)
     return with_parsed(
         pairs,
         peso_toneladas=grouped_number("peso_text"),

@@ -9,7 +9,7 @@ from mazorca.functions.delimited import cell_at, split_cells
 from mazorca.functions.numbers import grouped_number
 from mazorca.operators.columns import with_parsed
 from mazorca.operators.merged_cells import Header, fill_down
-from mazorca.sources.encodings import LATIN_1
+from mazorca.sources.decoding import LATIN_1
 from mazorca.sources.landing import Source, read_input
 
 MEASURES = ("sup_plantada_ha", "sup_cosechada_ha", "produccion_tm", "ventas_tm")

@@ -1,10 +1,16 @@
-"""A database in the session catalog, so that stored tables can be queried with plain SQL."""
+"""A database in the session catalog, so that stored tables can be queried with plain SQL.
+
+A table that lies in one folder is an external Parquet table there. One that grew by appends or
+merges is a view over ``<table>__parts``, which has a partition for each of its folders.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
 from collections.abc import Iterable, Mapping
+from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,12 +22,14 @@ from mazorca.storage.tables import StoredTable, TableStore
 _STORE_FOLDER = "mazorca.tables"
 
 _OWNER_PROPERTY, _OWNER = "created_by", "mazorca"
+_FOLDER_COLUMN = "stored_in"
 
 
 class Database:
     """A catalog database whose tables are those of a ``TableStore`` in its folder.
 
-    If absent, the database is created when tables are first registered: at ``location``, else in
+    Whatever is published to ``store`` shows in the catalog at once, unless its name begins with an
+    underscore. If absent, the database is created with its first table: at ``location``, else in
     the session's warehouse folder. Without a name it gets a fresh one, and a place in the shared
     scratch folder.
     """
@@ -33,7 +41,8 @@ class Database:
             name, location = f"cacao_{uuid.uuid4().hex}", location or new_folder(spark, "warehouse")
         self.spark = spark
         self.name = _identifier(name)
-        self.store = TableStore(spark, f"{location or self._default_location()}/{_STORE_FOLDER}")
+        root = f"{location or self._default_location()}/{_STORE_FOLDER}"
+        self.store = TableStore(spark, root, on_publish=self.register)
         self._registered: dict[str, StoredTable] = {}
 
     def read(self, table: str) -> DataFrame:
@@ -43,61 +52,129 @@ class Database:
     def require_replaceable(self, tables: Iterable[str]) -> None:
         """Raise if the catalog has someone else's table under one of these names."""
         for table in tables:
-            self._has_own(table)
+            self._own_kind(table)
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Publish one table, and read it back."""
+        self.require_replaceable([table])
+        return self.store.replace(table, rows, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Publish several tables in one step, register them, and read them back."""
+        """Publish several tables in one step, and read them back."""
         self.require_replaceable(tables)
         draft = self.store.draft()
         draft.replace_all(tables)
         draft.publish()
-        self.register({name: {} for name in tables})
         return {name: draft.read(name) for name in tables}
 
-    def register(self, tables: Mapping[str, Mapping[str, str]]) -> None:
-        """Point the catalog at the current files of each table, and set its properties.
+    def register(self, tables: Iterable[str] | None = None) -> None:
+        """Point the catalog at the current files of the named tables, or of all.
 
         Tables that were never published are passed over. Registering again is harmless, and
         restores the entries in a session whose catalog is not persistent.
         """
-        location = _literal(self.store.root.removesuffix(f"/{_STORE_FOLDER}"))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
+        if not self._registered:
+            location = _literal(self.store.root.removesuffix(f"/{_STORE_FOLDER}"))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
         stored = self.store.manifest().tables
-        for table, properties in tables.items():
-            if stored.get(table) != self._registered.get(table):
-                self._register(table, stored[table], {**properties, _OWNER_PROPERTY: _OWNER})
-                self._registered[table] = stored[table]
+        for name in stored if tables is None else stored.keys() & set(tables):
+            table = stored[name]
+            if table.schema and not name.startswith("_") and table != self._registered.get(name):
+                (self._register_folder if _is_plain(table) else self._register_parts)(name, table)
+                self._registered[name] = table
 
     def _default_location(self) -> str:
         if self.spark.catalog.databaseExists(self.name):
             return dict(self.spark.sql(f"DESCRIBE DATABASE {self.name}").collect())["Location"]
         return f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name.lower()}.db"
 
-    def _register(self, table: str, stored: StoredTable, properties: Mapping[str, str]) -> None:
-        spark, name = self.spark, f"{self.name}.{table}"
-        schema = StructType.fromJson(stored.schema).toNullable()
-        (folder,) = stored.folders
-        location = _literal(f"{self.store.root}/{table}/{folder}")
-        if self._has_own(table):
-            if spark.table(name).schema.simpleString() == schema.simpleString():
-                spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                spark.catalog.refreshTable(name)
-                return
-            # The table is external, so this drops its catalog entry but none of its files.
-            spark.sql(f"DROP TABLE {name}")
-        pairs = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
+    def _register_folder(self, table: str, stored: StoredTable) -> None:
+        spark, name, schema = self.spark, f"{self.name}.{table}", _schema(stored)
+        location = _literal(f"{self.store.data}/{stored.sole_folder}")
+        kind = self._own_kind(table)
+        if kind == "table" and not stored.partition_by and _has_columns(spark, name, schema):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            spark.catalog.refreshTable(name)
+            return
+        self._drop_entry(name, kind)
+        layout = f"PARTITIONED BY (`{stored.partition_by}`)" if stored.partition_by else ""
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING PARQUET "
-            f"LOCATION {location} TBLPROPERTIES ({pairs})"
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING PARQUET {layout} LOCATION {location} "
+            + _properties(stored.properties, "partitioned table" if layout else "table")
         )
+        if layout:
+            spark.catalog.recoverPartitions(name)
+
+    def _register_parts(self, table: str, stored: StoredTable) -> None:
+        spark, name, schema = self.spark, f"{self.name}.{table}", _schema(stored)
+        parts, keys = f"{name}__parts", [_FOLDER_COLUMN, *filter(None, [stored.partition_by])]
+        wider = _schema(stored).add(_FOLDER_COLUMN, "string")
+        fields = StructType([*(f for f in wider if f.name not in keys), *(wider[k] for k in keys)])
+        if not ((kind := self._own_kind(f"{table}__parts")) and _has_columns(spark, parts, fields)):
+            self._drop_entry(parts, kind)
+            spark.sql(
+                f"CREATE TABLE {parts} ({fields.toDDL()}) USING PARQUET "
+                f"PARTITIONED BY ({', '.join(keys)}) LOCATION {_literal(self.store.data)} "
+                + _properties({}, "partitioned table")
+            )
+        if stored.folders:
+            added = " ".join(self._partition(keys, folder) for folder in stored.folders)
+            spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {added}")
+
+        current = f"{_FOLDER_COLUMN} IN ({_literals(stored.folders or [''])})"
+        if stored.retired:
+            retired = _literals(map(basename, stored.retired))
+            current += f" AND _metadata.file_name NOT IN ({retired})"
+        if (kind := self._own_kind(table)) != "view":
+            self._drop_entry(name, kind)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {name} {_properties(stored.properties, 'view')} AS "
+            f"SELECT {', '.join(f'`{column}`' for column in schema.names)} "
+            f"FROM {parts} WHERE {current}"
+        )
+
+    def _partition(self, keys: list[str], folder: str) -> str:
+        values = (folder, unquote(folder.rpartition("=")[2]))
+        pairs = (f"{key} = {_literal(value)}" for key, value in zip(keys, values, strict=False))
+        return f"PARTITION ({', '.join(pairs)}) LOCATION {_literal(f'{self.store.data}/{folder}')}"
 
-    def _has_own(self, table: str) -> bool:
+    def _drop_entry(self, name: str, kind: str | None) -> None:
+        # The tables are external, so this drops a catalog entry but none of its files.
+        if kind:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'view' else 'TABLE'} {name}")
+
+    def _own_kind(self, table: str) -> str | None:
         name = f"{self.name}.{_identifier(table)}"
         if not self.spark.catalog.tableExists(name):
-            return False
-        if (_OWNER_PROPERTY, _OWNER) not in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if properties.get(_OWNER_PROPERTY) != _OWNER:
             raise ValueError(f"{name} was not created by this library; drop or rename it")
-        return True
+        return properties.get("registered_as", "table")
+
+
+def open_database(spark: SparkSession, database: Database | str | None) -> Database:
+    """The given database, the one of that name, or a new one."""
+    return database if isinstance(database, Database) else Database(spark, database)
+
+
+def _schema(stored: StoredTable) -> StructType:
+    return StructType.fromJson(stored.schema).toNullable()
+
+
+def _is_plain(stored: StoredTable) -> bool:
+    # The catalog would move a partition column to the end; a view keeps its place.
+    return bool(stored.sole_folder) and stored.partition_by in (None, _schema(stored).names[-1])
+
+
+def _has_columns(spark: SparkSession, name: str, schema: StructType) -> bool:
+    return spark.table(name).schema.simpleString() == schema.simpleString()
+
+
+def _properties(declared: Mapping[str, str], kind: str) -> str:
+    properties = {**declared, _OWNER_PROPERTY: _OWNER, "registered_as": kind}
+    pairs = (f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
 
 
 def _identifier(name: str) -> str:
@@ -106,5 +183,9 @@ def _identifier(name: str) -> str:
     return name
 
 
+def _literals(texts: Iterable[str]) -> str:
+    return ", ".join(map(_literal, texts))
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

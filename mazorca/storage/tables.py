@@ -3,12 +3,12 @@
 A job writes into fresh folders and then adds one small manifest, which lists the folders of
 every table and the batches applied so far::
 
-    <root>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
+    <root>/data/write=<table>-<id>/[<column>=<value>/]part-*.parquet
     <root>/_manifests/0000000007.json
 
 Readers follow the newest manifest. So a job that fails leaves the previous tables readable,
 its leftovers are never seen, and a batch is recorded in the same step that makes it visible.
-Nothing is overwritten or removed here; ``unused_folders`` tells a retention job what may go.
+What earlier runs wrote is never removed here; ``unused_folders`` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mazorca.filesystem import FileSystem
@@ -29,6 +31,11 @@ from mazorca.operators.columns import literal_table
 from mazorca.scratch import new_folder
 from mazorca.session import concurrently
 
+FILE_COLUMN = "_file"
+
+# A table that is rewritten bit by bit has its newest folders folded together beyond this many.
+_MANY_FOLDERS = 8
+
 # Streams of one application may share a store; they publish from threads of their own.
 _PUBLISHING = threading.Lock()
 
@@ -39,37 +46,82 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The schema of a table, as JSON, and its folders, relative to the table's own."""
+    """A table's schema as JSON, its folders, and the files in those that no longer count.
+
+    Output that is not Parquet, such as a model, has one folder and no schema.
+    """
 
-    schema: dict[str, Any]
+    schema: dict[str, Any] | None
     folders: list[str]
     partition_by: str | None = None
+    retired: list[str] = field(default_factory=list)
+    properties: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def writes(self) -> set[str]:
+        """The top folders, one for each write, that hold some of the table."""
+        return {folder.partition("/")[0] for folder in self.folders}
+
+    @property
+    def sole_folder(self) -> str | None:
+        """The one folder that holds the table and nothing else, if there is such a folder."""
+        folders = self.writes if self.partition_by else set(self.folders)
+        return folders.pop() if len(folders) == 1 and not self.retired else None
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The tables at one moment, and the notes left by each labelled publication."""
+    """The tables at one moment, and the latest notes published under each label."""
 
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     applied: dict[str, dict[str, Any]] = field(default_factory=dict)
 
+    @property
+    def writes(self) -> set[str]:
+        """The top folders that any table uses."""
+        return {write for table in self.tables.values() for write in table.writes}
 
-class TableStore:
-    """The tables below ``root``, or below a new shared folder if no root is given."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+class TableStore:
+    """The tables below ``root``, or below a new shared folder if no root is given.
+
+    A long-running stream may ask to ``keep_versions``: a folder that this very object wrote is then
+    removed once none of that many latest publications uses it. ``on_publish`` is told the names of
+    the tables that each publication changed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        keep_versions: int | None = None,
+        on_publish: Callable[[Collection[str]], None] | None = None,
+    ) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("the current version must be kept")
         root = root or new_folder(spark, "tables")
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
+        self.data = f"{self.root}/data"
+        self._keep_versions = keep_versions
+        self._on_publish = on_publish
+        self._known_number = 0
+        self._last_use: dict[str, int] = {}
 
     def manifest(self) -> Manifest:
-        """The newest published state."""
-        newest = self.files.last_file(f"{self.root}/_manifests", ".json")
-        if newest is None:
+        """The newest published state, found by a few probes however many there have been."""
+        number, step = self._known_number, 1
+        while step:
+            if self.files.exists(self._manifest_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if not number:
             return Manifest()
-        saved = json.loads(self.files.read_text(newest))
+        self._known_number = number
+        saved = json.loads(self.files.read_text(self._manifest_path(number)))
         tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
         return Manifest(saved["number"], tables, saved["applied"])
 
@@ -77,6 +129,13 @@ class TableStore:
         """The table as it stands now; later publications do not change the result."""
         return self.draft().read(name)
 
+    def location(self, name: str) -> str:
+        """The folder in which other tools find the current version of what was written whole."""
+        folder = self.draft().table(name).sole_folder
+        if folder is None:
+            raise ValueError(f"{name} is not one folder; read it through the store or the catalog")
+        return f"{self.data}/{folder}"
+
     def draft(self) -> Draft:
         """Begin a set of changes, starting from the newest published state."""
         return Draft(self, self.manifest())
@@ -88,24 +147,60 @@ class TableStore:
         draft.publish()
         return draft.read(name)
 
+    def replace_folder(self, name: str, write: Callable[[str], None]) -> str:
+        """Publish what ``write`` puts at a fresh path as the new version of ``name``."""
+        draft = self.draft()
+        draft.replace_folder(name, write)
+        draft.publish()
+        return f"{self.data}/{draft.table(name).sole_folder}"
+
     def unused_folders(self) -> list[str]:
         """Folders that no current table uses: superseded, abandoned or still being written."""
-        tables = self.manifest().tables
-        used = {
-            (name, folder.partition("/")[0]) for name in tables for folder in tables[name].folders
-        }
-        return [
-            f"{self.root}/{name}/{folder}"
-            for name in self.files.names(self.root)
-            for folder in self.files.names(f"{self.root}/{name}")
-            if folder.startswith("write=") and (name, folder) not in used
-        ]
+        used = self.manifest().writes
+        return [f"{self.data}/{name}" for name in self.files.names(self.data) if name not in used]
+
+    def commit(
+        self, base: Manifest, changed: Mapping[str, StoredTable], notes: Mapping[str, dict]
+    ) -> None:
+        """Add the manifest with a draft's changes, unless another job changed the same tables."""
+        with _PUBLISHING:
+            latest = self.manifest()
+            for name in changed:
+                if latest.tables.get(name) != base.tables.get(name):
+                    raise RuntimeError(f"another job changed table {name}; run this one again")
+            new = Manifest(latest.number + 1, latest.tables | changed, latest.applied | notes)
+            self.files.create_text(self._manifest_path(new.number), json.dumps(asdict(new)))
+            if self._on_publish and changed:
+                self._on_publish(changed)
+            if self._keep_versions:
+                self._expire(new, written=new.writes - latest.writes)
+
+    def _expire(self, manifest: Manifest, written: set[str]) -> None:
+        in_use = manifest.writes & {*self._last_use, *written}
+        self._last_use |= dict.fromkeys(in_use, manifest.number)
+        for folder, number in list(self._last_use.items()):
+            if number <= manifest.number - self._keep_versions:
+                self.files.remove_own(f"{self.data}/{folder}")
+                del self._last_use[folder]
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/_manifests/{number:010d}.json"
+
+
+# Where a job stores its tables: a folder, an open store such as a database's, or a new folder.
+Output = str | TableStore | None
+
+
+def open_store(spark: SparkSession, output: Output) -> TableStore:
+    """The store that ``output`` stands for."""
+    return output if isinstance(output, TableStore) else TableStore(spark, output)
 
 
 class Draft:
     """Changes that are written at once but that nobody else sees before ``publish``."""
 
     def __init__(self, store: TableStore, base: Manifest) -> None:
+        self.spark = store.spark
         self._store = store
         self._base = base
         self._changed: dict[str, StoredTable] = {}
@@ -114,84 +209,155 @@ class Draft:
         """Whether changes were already published under this label."""
         return label in self._base.applied
 
+    def notes(self, label: str) -> dict[str, Any]:
+        """The notes last published under this label, if any."""
+        return self._base.applied.get(label, {})
+
     def has(self, name: str) -> bool:
         """Whether the table is published or part of this draft."""
-        return self._find(name) is not None
+        return name in self._changed or name in self._base.tables
 
-    def require_partitioning(self, name: str, partition_by: str | None) -> None:
-        """Raise if the table exists and is divided into folders in another way."""
-        table = self._find(name)
-        if table and table.partition_by != partition_by:
-            raise ValueError(f"{name} is partitioned by {table.partition_by}, not {partition_by}")
-
-    def read(self, name: str) -> DataFrame:
-        """The table with this draft's changes."""
-        table = self._find(name)
-        if table is None:
+    def table(self, name: str) -> StoredTable:
+        """Where the table lies with this draft's changes; a missing one raises an error."""
+        if not self.has(name):
             raise MissingTableError(f"table {name} is missing from {self._store.root}")
-        return self._scan(name, StructType.fromJson(table.schema), table.folders)
-
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        return self._changed.get(name) or self._base.tables[name]
+
+    def read(self, name: str, with_file: bool = False) -> DataFrame:
+        """The table with this draft's changes, and if asked each row's file in ``FILE_COLUMN``."""
+        return self._scan(self.table(name), with_file)
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        properties: Mapping[str, str] | None = None,
+        rows_per_file: int | None = None,
+    ) -> None:
         """Make ``rows`` the whole table, with a folder per value of ``partition_by`` if given."""
-        folders = self._write(name, rows, partition_by)
-        self._changed[name] = StoredTable(rows.schema.jsonValue(), folders, partition_by)
+        folders = self._write(name, rows, partition_by, rows_per_file)
+        schema = rows.schema.jsonValue()
+        self._changed[name] = StoredTable(schema, folders, partition_by, [], dict(properties or {}))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, side by side."""
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
-        concurrently(self._store.spark, *writes)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows without rewriting earlier ones."""
-        earlier = self._folders_to_extend(name, rows, None)
-        folders = earlier + self._write(name, rows, None)
-        self._changed[name] = StoredTable(rows.schema.jsonValue(), folders)
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Replace only the partitions that occur in ``rows``, and read those back."""
-        earlier = self._folders_to_extend(name, rows, partition_by)
-        written = self._write(name, rows, partition_by)
-        newest = {folder.partition("/")[2]: folder for folder in earlier + written}
-        self._changed[name] = StoredTable(rows.schema.jsonValue(), [*newest.values()], partition_by)
-        return self._scan(name, rows.schema, written)
+        concurrently(self.spark, *writes)
+
+    def replace_routed(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass, each with its columns of the rows ``by`` names it."""
+        folders = self._write(by, rows, by)
+        for name, columns in tables.items():
+            own = [folder for folder in folders if basename(folder) == f"{by}={name}"]
+            self._changed[name] = StoredTable(rows.select(*columns).schema.jsonValue(), own)
+
+    def replace_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` put files of any kind at a fresh path, as the new version of ``name``."""
+        path = self._fresh_path(name)
+        write(path)
+        self._changed[name] = StoredTable(None, [basename(path)])
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows without rewriting earlier ones, and read the added ones back."""
+        table, written = self._to_extend(name, rows), self._write(name, rows)
+        self._changed[name] = replace(table, folders=table.folders + written)
+        return self._scan(StoredTable(table.schema, written))
+
+    def append_compactly(self, name: str, rows: DataFrame) -> None:
+        """Add rows, rewriting small recent additions with them once there are many."""
+        if self.has(name) and len(self.table(name).folders) >= _MANY_FOLDERS:
+            self.rewrite(name, (), lambda recent: recent.unionByName(rows).hint("rebalance"))
+        else:
+            self.append(name, rows)
+
+    def rewrite(
+        self,
+        name: str,
+        file_names: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        rows_per_file: int | None = None,
+    ) -> DataFrame:
+        """Replace some files of an unpartitioned table by a ``change`` of their rows.
+
+        Small recent writes are taken along once there are many, so the number of folders grows
+        only with the logarithm of the table's size. Returns the rows that ``change`` was given.
+        """
+        table, recent = self.table(name), self._small_recent_folders(name)
+        listed = ("/".join(path.split("/")[-2:]) for path in self.read(name).inputFiles())
+        live = set(listed) - set(table.retired)
+        taken = {file for file in live if basename(file) in file_names or dirname(file) in recent}
+        before = self._scan(StoredTable(table.schema, sorted(taken)))
+        after = change(before)
+        self._to_extend(name, after)
+
+        staying = set(map(dirname, live - taken))
+        folders = [folder for folder in table.folders if folder in staying]
+        retired = sorted(file for file in {*table.retired, *taken} if dirname(file) in staying)
+        folders += self._write(name, after, rows_per_file=rows_per_file)
+        self._changed[name] = replace(table, folders=folders, retired=retired)
+        return before
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Replace only the partitions that occur in ``rows``."""
+        table = self._to_extend(name, rows, partition_by)
+        folders = table.folders + self._write(name, rows, partition_by)
+        newest = {basename(folder): folder for folder in folders}
+        self._changed[name] = replace(table, folders=[*newest.values()])
 
     def publish(self, label: str | None = None, **notes: Any) -> None:
         """Make all changes visible, and record ``label`` with its notes in the same step."""
-        with _PUBLISHING:
-            latest = self._store.manifest()
-            for name in self._changed:
-                if latest.tables.get(name) != self._base.tables.get(name):
-                    raise RuntimeError(f"another job changed table {name}; run this one again")
-            applied = latest.applied if label is None else {**latest.applied, label: notes}
-            manifest = Manifest(latest.number + 1, {**latest.tables, **self._changed}, applied)
-            path = f"{self._store.root}/_manifests/{manifest.number:010d}.json"
-            self._store.files.create_text(path, json.dumps(asdict(manifest)))
-
-    def _find(self, name: str) -> StoredTable | None:
-        return self._changed.get(name) or self._base.tables.get(name)
-
-    def _folders_to_extend(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        table = self._find(name)
-        if table is None:
-            return []
-        self.require_partitioning(name, partition_by)
+        if self._changed or label is not None:
+            self._store.commit(self._base, self._changed, {} if label is None else {label: notes})
+
+    def _to_extend(
+        self, name: str, rows: DataFrame, partition_by: str | None = None
+    ) -> StoredTable:
+        if not self.has(name):
+            return StoredTable(rows.schema.jsonValue(), [], partition_by)
+        table = self.table(name)
+        if table.partition_by != partition_by:
+            raise ValueError(f"{name} is partitioned by {table.partition_by}, not {partition_by}")
         columns = StructType.fromJson(table.schema).simpleString()
         if rows.schema.simpleString() != columns:
             raise ValueError(f"{name} has the columns {columns}, not {rows.schema.simpleString()}")
-        return table.folders
-
-    def _scan(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
-        spark, home = self._store.spark, f"{self._store.root}/{name}"
-        if not folders:
-            return literal_table(spark, [], schema)
-        reader = spark.read.schema(schema).option("basePath", home)
-        rows = reader.parquet(*(f"{home}/{folder}" for folder in folders))
-        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = f"write={uuid.uuid4()}"
-        path = f"{self._store.root}/{name}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        return table
+
+    def _small_recent_folders(self, name: str) -> list[str]:
+        """The folders from the first one on that is no larger than all later ones together."""
+        folders, store = self.table(name).folders, self._store
+        if len(folders) < _MANY_FOLDERS:
+            return []
+        sizes = [store.files.size(f"{store.data}/{folder}") for folder in folders]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return folders[next(outgrown, len(folders)) :]
+
+    def _scan(self, table: StoredTable, with_file: bool = False) -> DataFrame:
+        spark, data, schema = self.spark, self._store.data, StructType.fromJson(table.schema)
+        columns = [f"`{column}`" for column in schema.names]
+        if not table.folders:
+            nothing = literal_table(spark, [], schema)
+            return nothing.withColumn(FILE_COLUMN, F.lit("")) if with_file else nothing
+        reader = spark.read.schema(schema).option("basePath", data)
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in table.folders))
+        if table.retired:
+            # Spark applies this to the list of files, so the retired ones are not opened.
+            rows = rows.where(~F.col("_metadata.file_name").isin(*map(basename, table.retired)))
+        return rows.selectExpr(*columns, *[f"_metadata.file_name AS {FILE_COLUMN}"] * with_file)
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        rows_per_file: int | None = None,
+    ) -> list[str]:
+        path = self._fresh_path(name)
+        limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        rows.write.options(**limit).parquet(path, partitionBy=partition_by)
         if partition_by is None:
-            return [folder]
-        return [f"{folder}/{partition}" for partition in self._store.files.names(path)]
+            return [basename(path)]
+        return [f"{basename(path)}/{partition}" for partition in self._store.files.names(path)]
+
+    def _fresh_path(self, name: str) -> str:
+        return self._store.files.fresh_path(self._store.data, f"write={name}")

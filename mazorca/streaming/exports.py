@@ -11,22 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mazorca.functions.numbers import plain_number, total
-from mazorca.incremental.merge import Buckets, MergedTable
+from mazorca.incremental.merge import MergedTable
 from mazorca.operators.dimensions import attach_label
 from mazorca.operators.partitions import tasks_for
 from mazorca.plans.calendar import read_calendar
 from mazorca.plans.stars import country_dimension
-from mazorca.scratch import new_folder, stage
+from mazorca.scratch import stage
 from mazorca.sources.exports import VALUE, WEIGHT, export_facts
 from mazorca.sources.landing import EXPORT_FILE_COLUMNS, Source, read_input
-from mazorca.storage.tables import TableStore
-from mazorca.streaming.inbox import StreamJob, batch_writer, replay
+from mazorca.storage.tables import Draft, Output, TableStore, open_store
+from mazorca.streaming.inbox import StreamJob, batch_writer, replay, replayed_tables, stepwise_job
 
 MONTHLY_TOTALS, ARRIVAL_WINDOWS, DELIVERIES = "monthly_totals", "arrival_windows", "deliveries"
+DISTINCT_RECORDS = "distinct_records"
 
 WINDOW_DAYS = 7
 DELIVERY_GAP = "30 minutes"
-DELIVERY_BUCKETS = Buckets("sender_id", run_length=5_000)
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -122,7 +122,7 @@ def merge_deliveries(pieces: DataFrame) -> DataFrame:
     numbered = pieces.withColumn("starts_anew", F.col("first_received") > open_until).withColumn(
         "delivery_no", F.count_if("starts_anew").over(in_time)
     )
-    merged = numbered.groupBy("sender_id", DELIVERY_BUCKETS.column, "delivery_no").agg(
+    merged = numbered.groupBy("sender_id", "delivery_no").agg(
         F.min("first_received").alias("first_received"),
         F.max("last_received").alias("last_received"),
         F.sum("n_rows").alias("n_rows"),
@@ -137,57 +137,60 @@ def deliveries_job(records: DataFrame, store: TableStore) -> StreamJob:
     Spark's session windows would need a watermark, which drops late records, or would emit all
     sessions with every batch. Here a batch is reduced to one piece per sender and half hour, so
     that even the busiest sender has few, and the pieces are merged with the stored deliveries.
+    These are kept in order of time, so a batch that is not late touches only the newest files.
     """
-    deliveries = MergedTable(DELIVERIES, ("sender_id",), DELIVERY_BUCKETS.column, merge_deliveries)
+    gap = f"INTERVAL {DELIVERY_GAP}"
+    adjoins = f"""stored.first_received <= batch.last_received + {gap}
+        AND batch.first_received <= stored.last_received + {gap}"""
+    order = ("last_received", "sender_id")
+    deliveries = MergedTable(DELIVERIES, ("sender_id",), order, merge_deliveries, adjoins)
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        draft, label = store.draft(), f"{DELIVERIES} batch {batch_no}"
-        if draft.is_applied(label):
-            return
+    def merge(draft: Draft, batch: DataFrame) -> None:
         half_hours = batch.groupBy("sender_id", F.window("received_at", DELIVERY_GAP)).agg(
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
             F.count("*").alias("n_rows"),
             total(VALUE).alias(VALUE),
         )
-        deliveries.merge(draft, DELIVERY_BUCKETS.assign(half_hours.drop("window")))
-        draft.publish(label)
+        deliveries.merge(draft, merge_deliveries(half_hours))
 
     valued = records.select("sender_id", "received_at", plain_number("fob").alias(VALUE))
-    return StreamJob(records.sparkSession, batch_writer(valued, store, DELIVERIES, apply))
+    return stepwise_job(valued, store, DELIVERIES, merge)
 
 
-def stream_export_totals(spark: SparkSession, source: Source) -> DataFrame:
+def stream_export_totals(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Replay the export records through the job that keeps totals by destination and month."""
-    store = TableStore(spark)
     calendar = stage(read_calendar(spark, source))
     countries = country_dimension(read_input(spark, source, "country_list"))
-    job = partial(monthly_totals_job, store=store, calendar=calendar, countries=countries)
-    replay(spark, source, "export_rows", job)
-    return store.read(MONTHLY_TOTALS)
+    job = partial(monthly_totals_job, calendar=calendar, countries=countries)
+    return replayed_tables(spark, source, "export_rows", job, output).read(MONTHLY_TOTALS)
 
 
-def stream_distinct_exports(spark: SparkSession, source: Source) -> DataFrame:
+def stream_distinct_exports(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Replay the export records through the job that drops copies and resends."""
-    folder = new_folder(spark, "distinct-exports")
     n_tasks = tasks_for(read_input(spark, source, "export_rows"))
-    job = partial(distinct_records_job, folder=folder, state_partitions=n_tasks)
-    replay(spark, source, "export_rows", job)
+
+    def replay_into(folder: str) -> None:
+        job = partial(distinct_records_job, folder=folder, state_partitions=n_tasks)
+        replay(spark, source, "export_rows", job)
+
+    folder = open_store(spark, output).replace_folder(DISTINCT_RECORDS, replay_into)
     return spark.read.parquet(f"{folder}/records")
 
 
-def stream_arrival_windows(spark: SparkSession, source: Source) -> DataFrame:
+def stream_arrival_windows(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Replay the export records through the job that monitors seven-day volume and faults."""
-    store = TableStore(spark)
-    replay(spark, source, "export_rows", partial(arrival_windows_job, store=store))
+    store = replayed_tables(spark, source, "export_rows", arrival_windows_job, output)
     return store.read(ARRIVAL_WINDOWS)
 
 
-def stream_delivery_sessions(spark: SparkSession, source: Source) -> DataFrame:
+def stream_delivery_sessions(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Replay the export records through the job that groups them into deliveries."""
-    store = TableStore(spark)
-    replay(spark, source, "export_rows", partial(deliveries_job, store=store))
-    return store.read(DELIVERIES).drop(DELIVERY_BUCKETS.column)
+    return replayed_tables(spark, source, "export_rows", deliveries_job, output).read(DELIVERIES)
 
 
 def _with_small_state(spark: SparkSession, writer: DataStreamWriter) -> StreamJob:

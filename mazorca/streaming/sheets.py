@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mazorca.incremental import products
-from mazorca.incremental.merge import Buckets, MergedTable
+from mazorca.incremental.merge import MergedTable
 from mazorca.sources.landing import Source
 from mazorca.sources.price_sheets import QUOTE_PRECEDENCE, weekly_quotes
-from mazorca.storage.tables import TableStore
-from mazorca.streaming.inbox import StreamJob, batch_writer, replay
+from mazorca.storage.tables import Draft, Output, TableStore
+from mazorca.streaming.inbox import StreamJob, replayed_tables, stepwise_job
 
 PRICE_BOARD = "price_board"
-BOARD_BUCKETS = Buckets("sender_id", run_length=100_000)
 
 
 def price_board(quotes: DataFrame) -> DataFrame:
@@ -30,7 +27,7 @@ def price_board(quotes: DataFrame) -> DataFrame:
     )
     wins_its_week = "(quote, index) -> NOT quote.week_start <=> get(ranked, index - 1).week_start"
     latest = series.withColumn("quotes", F.expr(f"slice(filter(ranked, {wins_its_week}), 1, 2)"))
-    board = latest.selectExpr(
+    return latest.selectExpr(
         "sender_id",
         "id_grado",
         "quotes[0].week_start AS week_start",
@@ -41,7 +38,6 @@ def price_board(quotes: DataFrame) -> DataFrame:
         "quotes[0].valor_fob / get(quotes, 1).valor_fob AS change_factor",
         "quotes",
     )
-    return BOARD_BUCKETS.assign(board)
 
 
 def price_board_job(price_files: DataFrame, store: TableStore) -> StreamJob:
@@ -50,39 +46,31 @@ def price_board_job(price_files: DataFrame, store: TableStore) -> StreamJob:
     def merge_boards(boards: DataFrame) -> DataFrame:
         return price_board(boards.select("sender_id", "id_grado", F.inline_outer("quotes")))
 
-    board = MergedTable(PRICE_BOARD, ("sender_id", "id_grado"), BOARD_BUCKETS.column, merge_boards)
+    series = ("sender_id", "id_grado")
+    board = MergedTable(PRICE_BOARD, series, series, merge_boards)
 
-    def apply(batch: DataFrame, _batch_no: int) -> None:
-        # Merging the same files again picks the same winners, so a replay needs no label.
-        draft = store.draft()
+    def merge(draft: Draft, batch: DataFrame) -> None:
         board.merge(draft, price_board(weekly_quotes(batch)))
-        draft.publish()
 
-    return StreamJob(price_files.sparkSession, batch_writer(price_files, store, PRICE_BOARD, apply))
+    return stepwise_job(price_files, store, PRICE_BOARD, merge)
 
 
 def products_star_job(product_files: DataFrame, store: TableStore) -> StreamJob:
     """Load product files as they land. A product keeps the key that it was first given."""
-
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        products.apply_product_files(store, batch, load_no=batch_no + 1)
-
-    writer = batch_writer(product_files, store, products.FACTS, apply)
-    return StreamJob(product_files.sparkSession, writer)
+    return stepwise_job(product_files, store, products.FACTS, products.add_product_files)
 
 
-def stream_latest_prices(spark: SparkSession, source: Source) -> DataFrame:
+def stream_latest_prices(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Replay the price files through the job that keeps each sender's latest price per grade."""
-    store = TableStore(spark)
-    replay(spark, source, "price_files", partial(price_board_job, store=store))
-    return store.read(PRICE_BOARD).drop("quotes", BOARD_BUCKETS.column)
+    store = replayed_tables(spark, source, "price_files", price_board_job, output)
+    return store.read(PRICE_BOARD).drop("quotes")
 
 
-def stream_product_star(spark: SparkSession, source: Source) -> DataFrame:
+def stream_product_star(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Replay the product files through the continuous load; return facts with their products."""
-    store = TableStore(spark)
-    replay(spark, source, "product_files", partial(products_star_job, store=store))
-    star = store.read(products.FACTS).join(store.read(products.PRODUCTS), "producto_id", "left")
+    store = replayed_tables(spark, source, "product_files", products_star_job, output)
+    traced = store.read(products.FACTS).join(store.read(products.ORIGINS), "id_exportacion")
+    star = traced.join(store.read(products.PRODUCTS), "producto_id", "left")
     return star.selectExpr(
         "file_id",
         "line_no",

@@ -17,6 +17,31 @@ from mazorca.sources.landing import SCHEMAS
 BOM, NO_BREAK = "\N{BYTE ORDER MARK}", "\N{NO-BREAK SPACE}"
 PRICE_HEADER = "anio;mes;semana;cacao_grado_1;cacao_grado_2;cacao_grado_3"
 
+METRICS = "\tPeso (t)\tFOB (USD miles)"
+PRODUCT_SHEET = [
+    "Producto\t2020\t2020\t2021\t2021\t2022\t2022\t2023",
+    METRICS * 3 + "\tPeso (t)",
+    " Cacao en grano \t1\t1\t1.200,5\t3.000\t1.300\t3.500,25\t9",
+    "\t\t\t\t\t\t\t",
+    "Atún\t1\t1\t-\t5\t\t\t9",
+    "Café tostado\t1\t1\t10\t20\tn/d\t30\t9",
+    "Coliflor\t1\t1\t7\t8\t0\t0\t9",
+    "Banano con cacao\t1\t1\t1.5\t2\t3\t\t9",
+]
+PRODUCTION_REPORT = [
+    "Informe de ejemplo",
+    ";;;;;;;",
+    "Región;Provincia;Tipo;Plantada;Cosechada;Producción;Ventas;",
+    "TOTAL;;;9.999;9.999;9.999;9.999;",
+    "Norte ; Álamo;Solo;1.200;1.000;850,5;800;",
+    ";;Asociado;300;-;120;;",
+    ";Brezo;Solo;50;40;-;10;",
+    ";;Asociado;20;10;5;5;",
+    "Sur;;Solo;70;60;30;25;",
+    "Sur;Cañada;Solo;70;60;30;25;",
+    "Fuente: ejemplo;;;;;;;",
+]
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -93,6 +118,10 @@ def awkward_inputs(seed: int) -> dict[str, list[tuple]]:
         "production_lines": [
             line for file_id in (-7, 0, 3, 4, 5, 6, _HUGE) for line in _report(random, file_id)
         ],
+        "saved_queries": [
+            (1, " Precios", "Grado", "SELECT 1 series, nombre_grado label, 2 value FROM dim_grado"),
+            (2, None, None, None),
+        ],
     }
 
 

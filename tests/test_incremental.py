@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -10,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mazorca import jobs, plain_sql
-from mazorca.incremental import exports, merge, prices, products
+from mazorca.incremental import exports, prices, products
+from mazorca.operators import joins
 from mazorca.operators.columns import literal_table
-from mazorca.sources.landing import SCHEMAS, read_input
+from mazorca.sources.landing import SCHEMAS, SourceFiles, read_input
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.inputs import price_file, product_file
+from tests.inputs import awkward_inputs, price_file, product_file, write_inputs
 
 apply_with_totals = partial(exports.apply_upsert, keep_totals=True)
 
@@ -56,10 +56,50 @@ def test_batching_order_and_repeats_do_not_matter(
         "stream_latest_prices",
     ],
 )
-def test_merging_by_broadcast_keys_gives_the_same_table(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(merge, "_MUCH_LARGER", 0)
+def test_merging_into_many_files_without_broadcasts(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     expected = run_sql(plain_sql.statement(name), awkward_data)
-    assert_same_rows(jobs.BY_NAME[name](spark, awkward_data), expected)
+    assert_same_rows(jobs.BY_NAME[name](session, awkward_data), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "append_export_facts",
+        "upsert_export_facts",
+        "maintain_export_totals",
+        "upsert_weekly_prices",
+        "replace_price_years",
+        "extend_product_dimension",
+    ],
+)
+def test_a_rerun_takes_in_what_the_source_has_gained_exactly_once(spark, store, tmp_path, name):
+    # The rows that come later are of all dates, and some are copies of rows that were there.
+    inputs, job = awkward_inputs(seed=1), jobs.BY_NAME[name]
+    folder = write_inputs(tmp_path / "landed", **{key: rows[::2] for key, rows in inputs.items()})
+    job(spark, folder, store.root)
+    write_inputs(tmp_path / "landed", **inputs)
+    grown = job(spark, folder, store.root).drop("producto_id", "first_load")
+    assert_same_rows(grown, run_sql(plain_sql.statement(name), folder).select(grown.columns))
+    if store.draft().has(exports.REJECTS):
+        without_id = [row for row in inputs["export_rows"] if row[0] is None]
+        assert store.read(exports.REJECTS).count() == len(without_id)
+
+    published = store.manifest()
+    job(spark, folder, store.root)
+    assert store.manifest() == published
+
+
+def test_an_export_file_that_grows_adds_only_its_new_records(spark, store, tmp_path):
+    source = SourceFiles(export_rows=str(tmp_path / "exports.csv"))
+    for records in (["1;1;1;2;3"], ["1;1;1;2;3"] * 9000 + ["1;1;1;;2", "1;1;1;2;"]):
+        (tmp_path / "exports.csv").write_text("\n".join(["a;b;c;d;e", *records]))
+        exports.append_export_facts(spark, source, store)
+    facts = store.read("fact_exportaciones_pais").groupBy("peso_t_miles", "fob_usd_miles").count()
+    assert rows_of(facts) == [(0, 2, 1), (2, 0, 1), (2, 3, 9000)]
 
 
 def test_appending_binds_by_position_once_and_keeps_earlier_files(spark, store):
@@ -89,25 +129,28 @@ def test_a_failed_merge_changes_nothing_and_can_be_retried(batch, store):
     assert rows_of(store.read(exports.REJECTS)) == [record(None, 5, "30", 2)]
 
 
-def test_a_correction_leaves_no_trace_in_totals_and_rewrites_only_its_bucket(batch, store):
-    far_id = 5 * exports.ID_BUCKETS.run_length
-    first = [record(1, 5, "1e300", 1), record(2, 5, "0,1", 1), record(3, 6, "1", 1)]
-    exports.apply_upsert(store, batch("export_rows", record(far_id, 8, "4", 1)), "before totals")
+def test_a_correction_leaves_no_trace_in_totals(batch, store):
+    first = [record(1, 5, "1e300", 1), record(2, 5, "0,1", 1), record(3, 6, "1e-320", 1)]
+    exports.apply_upsert(store, batch("export_rows", record(9, 8, "-4", 1)), "before totals")
     apply_with_totals(store, batch("export_rows", *first), "a")
-    files_before = set(store.read(exports.CURRENT).inputFiles())
     corrections = batch("export_rows", record(1, 7, "2", 2), record(3, 7, "1", 2))
     exports.apply_upsert(store, corrections, "b")
     totals = store.read(exports.TOTALS).select("id_pais", "n_exports", "fob_usd_miles")
-    assert rows_of(totals) == [(5, 1, 0.1), (7, 2, 3.0), (8, 1, 4.0)]
-    untouched = files_before & set(store.read(exports.CURRENT).inputFiles())
-    assert {file.split("/")[-2] for file in untouched} == {f"{exports.ID_BUCKETS.column}=5"}
+    assert rows_of(totals) == [(5, 1, 0.1), (7, 2, 3.0), (8, 1, -4.0)]
+
 
+def test_ten_corrections_rewrite_no_more_than_ten_files(batch, store):
+    def files():
+        return {file for *_, file in store.draft().read(exports.CURRENT, with_file=True).collect()}
 
-def test_a_table_refuses_another_bucket_layout(batch, store):
-    records = batch("export_rows", record(1, 5, "10", 1))
-    exports.apply_upsert(store, records, "a")
-    with pytest.raises(ValueError, match="is partitioned by"):
-        exports.apply_upsert(store, records, "b", replace(exports.ID_BUCKETS, count=4096))
+    records = batch("export_rows", *(record(n, 5, "1", 1) for n in range(5000)))
+    apply_with_totals(store, records, "all", rows_per_file=50)
+    before = files()
+    corrections = batch("export_rows", *(record(n, 6, "3", 2) for n in range(7, 5000, 500)))
+    apply_with_totals(store, corrections, "corrections", rows_per_file=50)
+    assert len(before) >= 100 and len(before - files()) == 10
+    assert store.read(exports.CURRENT).count() == 5000
+    assert rows_of(store.read(exports.TOTALS)) == [(5, 1, 4990, 4990, 4990), (6, 1, 10, 10, 30)]
 
 
 def test_an_edition_replaces_its_senders_year_and_nothing_else(batch, store):
@@ -140,7 +183,11 @@ def test_later_loads_continue_the_product_keys(batch, store):
         3: product_file(1, "2024-03-01", "d", "a", "c"),
     }
     for load_no in (1, 2, 3, 3):
-        products.apply_product_files(store, batch("product_files", loads[load_no]), load_no)
-    keys = store.read(products.PRODUCTS).select("producto_id", "nombre_producto", "first_load")
-    assert rows_of(keys) == [("P001", "b", 2), ("P002", "a", 2), ("P003", "d", 3), ("P004", "c", 3)]
-    assert store.read(products.FACTS).count() == 5
+        products.apply_product_files(store, batch("product_files", loads[load_no]), str(load_no))
+    keys = store.read(products.PRODUCTS).select("producto_id", "nombre_producto")
+    assert rows_of(keys) == [("P001", "b"), ("P002", "a"), ("P003", "d"), ("P004", "c")]
+    facts = store.read(products.FACTS).join(store.read(products.ORIGINS), "id_exportacion")
+    assert rows_of(facts.select("id_exportacion", "producto_id", "load_no")) == [
+        *[(1, "P001", 2), (2, "P002", 2)],
+        *[(3, "P003", 3), (4, "P002", 3), (5, "P004", 3)],
+    ]

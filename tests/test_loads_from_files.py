@@ -7,37 +7,16 @@ import logging
 import pytest
 
 from mazorca.plans import warehouse
+from mazorca.sources.encodings import detect_file_encodings
 from mazorca.sources.exports import scan_export_files
 from mazorca.sources.files import read_numbered_lines
-from mazorca.sources.landing import SourceFiles, read_input
+from mazorca.sources.landing import EXPORT_LAYOUT, SourceFiles, read_input
 from mazorca.sources.product_sheets import ProductRules
+from mazorca.sources.semicolon_files import SemicolonFiles, UnreadableFileError
+from mazorca.storage.catalog import Database
 from tests.comparison import rows_of
-from tests.inputs import PRICE_HEADER
-
-METRICS = "\tPeso (t)\tFOB (USD miles)"
-PRODUCT_SHEET = [
-    "Producto\t2020\t2020\t2021\t2021\t2022\t2022\t2023",
-    METRICS * 3 + "\tPeso (t)",
-    " Cacao en grano \t1\t1\t1.200,5\t3.000\t1.300\t3.500,25\t9",
-    "\t\t\t\t\t\t\t",
-    "Atún\t1\t1\t-\t5\t\t\t9",
-    "Café tostado\t1\t1\t10\t20\tn/d\t30\t9",
-    "Coliflor\t1\t1\t7\t8\t0\t0\t9",
-    "Banano con cacao\t1\t1\t1.5\t2\t3\t\t9",
-]
-PRODUCTION_REPORT = [
-    "Informe de ejemplo",
-    ";;;;;;;",
-    "Región;Provincia;Tipo;Plantada;Cosechada;Producción;Ventas;",
-    "TOTAL;;;9.999;9.999;9.999;9.999;",
-    "Norte ; Álamo;Solo;1.200;1.000;850,5;800;",
-    ";;Asociado;300;-;120;;",
-    ";Brezo;Solo;50;40;-;10;",
-    ";;Asociado;20;10;5;5;",
-    "Sur;;Solo;70;60;30;25;",
-    "Sur;Cañada;Solo;70;60;30;25;",
-    "Fuente: ejemplo;;;;;;;",
-]
+from tests.inputs import METRICS, PRICE_HEADER, PRODUCT_SHEET, PRODUCTION_REPORT
+
 EXPORT_HEADER = "id_exportacion;id_pais;id_periodo;Peso;FOB"
 
 
@@ -89,6 +68,54 @@ def test_every_export_file_needs_five_columns(spark, deliver, country_lists, dat
     assert not spark.catalog.databaseExists(database_name)
 
 
+def test_unreadable_export_files_are_named_and_leave_the_tables(
+    spark, deliver, country_lists, database_name, stored
+):
+    # Deliberately damaged files.
+    sound = [EXPORT_HEADER, '1.0; 2 ;;"3;4";n/d', "", "5"]
+    files = {
+        deliver("sound.csv", sound): ("ok", 2),
+        deliver("header only.csv", sound[:1]): ("ok", 0),
+        deliver("no bytes.csv", [], "utf-8"): ("empty", None),
+        deliver("only a mark.csv", [""]): ("empty", None),
+        deliver("latin.csv", ["a;b", "ñ;;;;;"], "latin-1"): ("not_utf8", None),
+        deliver("narrow.csv", ["a;b;c;d", "1;1;1;7;10"]): ("bad_header", None),
+        deliver("wide.csv", [*sound, "1;1;1;7;10;99"]): ("wide_row", None),
+        deliver("bad id.csv", [*sound, "1;1.5;1;7;10"]): ("bad_id", None),
+    }
+    verdicts = SemicolonFiles(spark, list(files), EXPORT_LAYOUT).verdicts.orderBy("file_id")
+    assert verdicts.select("status", "n_records").collect() == list(files.values())
+
+    first, second, *damaged = files
+    source = SourceFiles(export_rows=[first, second], **country_lists)
+    warehouse.load_countries_star(spark, source, database_name)
+    with pytest.raises(UnreadableFileError) as refusal:
+        source = SourceFiles(export_rows=list(files), **country_lists)
+        warehouse.load_countries_star(spark, source, database_name)
+    assert [path for path in files if path in str(refusal.value)] == damaged
+    assert stored("fact_exportaciones_pais") == [(1, 2, 0, None, None), (5, 0, 0, 0.0, 0.0)]
+    assert Database(spark, database_name).store.unused_folders() == []
+
+
+def test_split_files_and_line_ends_in_quotes_lose_no_record(scattered_spark, deliver, tmp_path):
+    long = deliver("long.csv", ["", EXPORT_HEADER, *(f"{n};1;1;2;3" for n in range(1, 3000))])
+    deliver("quoted [1].csv", [EXPORT_HEADER, '0;1;1;"4\r\n";"\n5"', '-1;1;1;6";"7'])
+    records = rows_of(scan_export_files(scattered_spark, [str(tmp_path), long]))
+    assert records[:2] == [(-1, 1, 1, None, None, 2), (0, 1, 1, 4, 5, 0)]
+    assert records[2:] == [(n, 1, 1, 2, 3, 0) for n in range(1, 3000) for _ in range(2)]
+
+
+def test_empty_and_latin_1_sheets_are_read_like_any_other(spark, deliver):
+    sheets = [deliver("b.tsv", [], "utf-8"), deliver("a.tsv", ["ñ"], "latin-1")]
+    assert rows_of(detect_file_encodings(spark, SourceFiles(product_files=sheets))) == [
+        (1, "UTF-8", False, 0, 0),
+        (2, "ISO-8859-1", False, 3, 3),
+    ]
+    prices = [sheets[0], deliver("p.csv", [PRICE_HEADER, "2030;Año nuevo;1;4;3;2"], "latin-1")]
+    loaded = warehouse.load_prices_star(spark, SourceFiles(price_files=prices))
+    assert rows_of(loaded.select("mes", "valor_fob")) == [("Año nuevo", n) for n in (2, 3, 4)]
+
+
 def test_a_missing_file_fails_before_the_database_is_created(
     spark, tmp_path, country_lists, database_name
 ):
@@ -207,7 +234,8 @@ def test_a_report_takes_its_year_from_the_file_name(spark, deliver):
 def test_line_numbers_do_not_depend_on_how_files_are_split(scattered_spark, deliver):
     files = {"z.txt": ["a\rb", ""], "a.txt": [f"ñ{n}" if n % 9 else "" for n in range(6000)]}
     paths = [deliver(name, lines, "latin-1") for name, lines in files.items()]
-    assert rows_of(read_numbered_lines(scattered_spark, paths)) == [
+    numbered = read_numbered_lines(scattered_spark, paths)
+    assert rows_of(numbered.select("file_id", "file_name", "line_no", "line_bytes")) == [
         (file_id, name, line_no, line.encode("latin-1"))
         for file_id, (name, lines) in enumerate(files.items(), start=1)
         for line_no, line in enumerate(lines, start=1)

@@ -57,6 +57,21 @@ def test_unconnected_weeks_get_their_own_level(spark):
     np.testing.assert_allclose(prices, [(20, 20), (80, 40), (7, 7)])
 
 
+def test_ten_thousand_weeks_are_fitted_and_a_fit_cut_short_is_an_error(spark):
+    # Three senders, a third dearer and cheaper than the market, quote in overlapping centuries.
+    spans = {0.75: range(4000), 1.0: range(3000, 7000), 1 / 0.75: range(6000, 10_000)}
+    market = [100 + 50 * math.sin(week) for week in range(10_000)]
+    quotes = [
+        (sender, date(1900, 1, 1) + timedelta(weeks=week), market[week] * factor)
+        for sender, (factor, weeks) in enumerate(spans.items())
+        for week in weeks
+    ]
+    table = literal_table(spark, quotes, "sender_id long, week_start date, valor_fob double")
+    np.testing.assert_allclose([row[-1] for row in rows_of(market_index(table))], market, 1e-9)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        market_index(table, max_steps=1)
+
+
 def test_balancing_equals_ten_sweeps_in_pandas(spark, folder):
     cell = ["anio", "sender_id", "id_pais"]
     actual = weighed_facts(folder).groupby(cell).peso_t_miles.sum().reset_index(name="actual_t")
@@ -80,10 +95,12 @@ def test_price_forecasts_beat_the_previous_price(spark, sample_data):
     assert errors.predicted_price.median() < 0.9 * errors.previous_price.median()
 
 
-def test_price_forecasts_cover_all_later_quotes_and_never_look_ahead(spark, awkward_data, tmp_path):
+def test_price_forecasts_cover_all_later_quotes_and_never_look_ahead(
+    spark, awkward_data, tmp_path, store
+):
     quotes = sql_frame("upsert_weekly_prices", awkward_data).sort_values("week_start")
     quotes["previous_price"] = quotes.groupby(["sender_id", "id_grado"]).valor_fob.shift()
-    forecasts = forecast_weekly_prices(spark, awkward_data)
+    forecasts = forecast_weekly_prices(spark, awkward_data, store.root)
     expected = quotes.query("anio >= 2025").dropna()[forecasts.columns[:-1]]
     assert [row[:-1] for row in rows_of(forecasts)] == sorted(expected.itertuples(index=False))
     assert all(0 < row[-1] < math.inf for row in rows_of(forecasts))
@@ -91,7 +108,7 @@ def test_price_forecasts_cover_all_later_quotes_and_never_look_ahead(spark, awkw
     revision = price_file(9999, 1, "2026-01-01", *(f"2025;x;{w};9;9;9" for w in range(6, 53)))
     revised = write_inputs(tmp_path, price_files=[*awkward_inputs(1)["price_files"], revision])
     known = forecasts.where("week_start <= DATE '2025-02-03'").drop("valor_fob")
-    again = forecast_weekly_prices(spark, revised).drop("valor_fob")
+    again = forecast_weekly_prices(spark, revised, store.root).drop("valor_fob")
     assert_same_rows(again.join(known, known.columns[:3], "left_semi"), known)
 
 
@@ -117,8 +134,8 @@ def test_volume_forecasts_are_complete_and_ignore_their_own_year(spark, awkward_
     assert_same_rows(blind.drop("actual_t"), forecasts.drop("actual_t"))
 
 
-def test_segments_are_nearly_as_tight_as_the_best_of_many_local_searches(spark, folder, tmp_path):
-    segments = segment_senders(spark, folder, str(tmp_path / "model"))
+def test_segments_are_nearly_as_tight_as_the_best_of_many_local_searches(spark, folder, store):
+    segments = segment_senders(spark, folder, store.root)
     found = segments.toPandas().set_index("sender_id").sort_index()
     traits = sql_frame("unit_values", folder).groupby("sender_id").agg(
         {"peso_t_miles": "median", "unit_value": "median", "id_pais": "nunique"}
@@ -139,7 +156,7 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_local_searches(spark,
 
     assert set(found.segment) == {1, 2, 3, 4}
     assert cost(found.segment.to_numpy()) <= 1.15 * min(cost(local_search(n)) for n in range(300))
-    again = PipelineModel.load(str(tmp_path / "model")).transform(with_log_traits(segments))
+    again = PipelineModel.load(store.location("segment_model")).transform(with_log_traits(segments))
     assert again.where("prediction + 1 != segment").isEmpty()
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mazorca.filesystem import FileSystem
+from mazorca.incremental.batches import apply_numbered
 from mazorca.operators.columns import literal_table
 from mazorca.scratch import shared_root, stage, staging_scope
 from mazorca.session import concurrently
@@ -61,6 +62,53 @@ def test_rows_with_another_schema_are_not_appended(spark, store):
         store.draft().append("a", spark.range(1).toDF("other"))
 
 
+def test_fifty_micro_batches_leave_a_small_manifest_and_few_folders(spark, store, tmp_path):
+    store.replace("earlier_run", spark.range(1))
+    expiring = TableStore(spark, store.root, keep_versions=1)
+    expiring.replace("earlier_run", spark.range(2))
+    for number in [*range(50), 49]:
+        batch = spark.range(number, number + 1, numPartitions=1)
+        apply_numbered(expiring, "a", lambda d, rows: d.append_compactly("a", rows), batch, number)
+    sizes = [file.stat().st_size for file in sorted(tmp_path.glob("tables/_manifests/*.json"))]
+    assert len(sizes) == 52 and max(sizes[12:]) < 1.2 * max(sizes[:12])
+    assert rows_of(TableStore(spark, store.root).read("a")) == [(number,) for number in range(50)]
+    # Only what the expiring store wrote itself is gone.
+    (left,) = store.unused_folders()
+    assert spark.read.parquet(left).count() == 1
+
+
+def test_a_folder_that_this_run_did_not_make_cannot_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        FileSystem(spark, str(tmp_path)).remove_own(str(tmp_path))
+
+
+def test_sql_follows_appends_rewrites_and_replacements(spark, database_name):
+    store = Database(spark, database_name).store
+
+    def after(change):
+        change(draft := store.draft())
+        draft.publish()
+        registered = spark.table(f"{database_name}.a")
+        assert registered.dtypes == store.read("a").dtypes
+        return rows_of(registered)
+
+    def negate_first(draft):
+        file = draft.read("a", with_file=True).where("id = 1").first()[-1]
+        draft.rewrite("a", [file], lambda rows: rows.withColumn("id", -F.col("id")))
+
+    def years(*rows):
+        table = literal_table(spark, rows, "year int, id bigint")
+        return lambda draft: draft.replace_partitions("a", table, "year")
+
+    assert after(lambda draft: draft.append("a", spark.range(1, 3))) == [(1,), (2,)]
+    assert after(lambda draft: draft.append("a", spark.range(3, 4))) == [(1,), (2,), (3,)]
+    assert after(negate_first) == [(-1,), (2,), (3,)]
+    assert after(lambda draft: draft.replace("a", spark.range(1))) == [(0,)]
+    by_year = literal_table(spark, [(2030, 1), (2031, 2)], "year int, id bigint")
+    assert after(lambda draft: draft.replace("a", by_year, "year")) == [(2030, 1), (2031, 2)]
+    assert after(years((2031, 5))) == [(2030, 1), (2031, 5)]
+
+
 def test_a_catalog_table_follows_its_replacement(spark, tmp_path, database_name):
     database = Database(spark, database_name, str(tmp_path / "it's here"))
     for rows in (spark.range(1), spark.range(2), spark.range(3).toDF("renamed")):

@@ -45,7 +45,7 @@ def test_a_late_record_joins_two_deliveries_and_a_replay_counts_nothing_twice(
     assert store.read(exports.DELIVERIES).count() == 3
     forget_that_the_first_batch_finished(tmp_path)
     deliver(exports.deliveries_job, "export_rows", at(8, 30))
-    assert rows_of(store.read(exports.DELIVERIES).drop(exports.DELIVERY_BUCKETS.column)) == [
+    assert rows_of(store.read(exports.DELIVERIES)) == [
         (9, at(8, 0)[-1], at(9, 0)[-1], 3, 7.5),
         (9, at(9, 31)[-1], at(9, 31)[-1], 1, 2.5),
     ]
@@ -66,7 +66,8 @@ def test_product_keys_survive_a_replayed_batch(deliver, store, tmp_path):
     deliver(sheets.products_star_job, "product_files", product_file(5, "2025-01-01", "b"))
     forget_that_the_first_batch_finished(tmp_path)
     deliver(sheets.products_star_job, "product_files", product_file(1, "2025-01-02", "a", "b"))
-    facts = store.read(products.FACTS).select("file_id", "line_no", "producto_id")
+    traced = store.read(products.FACTS).join(store.read(products.ORIGINS), "id_exportacion")
+    facts = traced.select("file_id", "line_no", "producto_id")
     assert rows_of(facts) == [(1, 3, "P002"), (1, 4, "P001"), (5, 3, "P001")]
 
 
