@@ -1,8 +1,8 @@
 """Adding numbers of any magnitude as the exact decimals that they are written as.
 
 No decimal type holds both 1e300 and 1e-300. So a number is cut into limbs of 18 digits, like a big
-integer, and each limb is summed in a column of its own. Ordinary data fill just the two limbs on
-either side of the decimal point.
+integer, and each limb is summed in a column of its own. The first limb begins at the finest digit
+in the data, so ordinary data need no second one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ _DIGITS = 18
 def split_into_limbs(rows: DataFrame, number: str) -> tuple[DataFrame, dict[int, str]]:
     """Stage the rows, with a non-negative number replaced by a column for each limb in use.
 
-    Also returns those columns by place: a unit of the limb at place p is worth 10^(18 p).
+    Also returns those columns by place: each place is worth 10^18 times the one before.
     """
     written = rows.withColumn("_text", _as_written(F.col(number))).selectExpr(
         "*",
@@ -28,22 +28,22 @@ def split_into_limbs(rows: DataFrame, number: str) -> tuple[DataFrame, dict[int,
         "bigint(replace(_mantissa, '.')) AS _digits",
         """if(_text = _mantissa, 0, int(substring_index(_text, 'E', -1)))
            - length(split_part(_mantissa, '.', 2)) AS _exponent""",
-        f"bigint(pow(10, pmod(_exponent, {_DIGITS}))) AS _shift",
     )
-    others = [f"`{name}`" for name in rows.columns if name != number]
-    halves = written.selectExpr(
-        *others,
-        f"int(floor(_exponent / {_DIGITS})) AS _place",
-        f"_digits % ({10**_DIGITS} div _shift) * _shift AS _lower",
-        f"_digits div ({10**_DIGITS} div _shift) AS _upper",
-    )
-    seen = Observation()
-    staged = stage(halves.observe(seen, F.collect_set("_place").alias("places")))
-    places = sorted({place + step for place in seen.get["places"] or [0] for step in (0, 1)})
-    names = {place: f"{number}_{index}" for index, place in enumerate(places)}
+    others, seen = [f"`{name}`" for name in rows.columns if name != number], Observation()
+    ends = (F.collect_set("_exponent"), F.collect_set(F.expr("_exponent + length(_digits) - 1")))
+    staged = stage(written.selectExpr(*others, "_digits", "_exponent").observe(seen, *ends))
+    exponents = {exponent for found in seen.get.values() for exponent in found} or {0}
+    finest = min(exponents)
+    places = sorted({(exponent - finest) // _DIGITS for exponent in exponents})
+
+    shift = f"bigint(pow(10, (_exponent - {finest}) % {_DIGITS}))"
+    room = f"({10**_DIGITS} div {shift})"
+    names = {place: f"{number}_{place}" for place in places}
     limbs = (
-        f"CAST(CASE {place} - _place WHEN 0 THEN _lower WHEN 1 THEN _upper ELSE 0 END "
-        f"AS DECIMAL(38, 0)) AS `{name}`"
+        f"""CAST(CASE {place} - (_exponent - {finest}) div {_DIGITS}
+                WHEN 0 THEN _digits % {room} * {shift}
+                WHEN 1 THEN _digits div {room}
+                ELSE 0 END AS DECIMAL(38, 0)) AS `{name}`"""
         for place, name in names.items()
     )
     return staged.selectExpr(*others, *limbs), names
@@ -51,6 +51,8 @@ def split_into_limbs(rows: DataFrame, number: str) -> tuple[DataFrame, dict[int,
 
 def is_not_negative(limbs: Mapping[int, str]) -> str:
     """SQL for whether the number with these limbs, which may be of any size and sign, is >= 0."""
+    if len(limbs) == 1:
+        return f"({limbs[0]} >= 0)"
     unit = 10**_DIGITS
     in_order = ", ".join(limbs.get(place, "0") for place in range(min(limbs), max(limbs) + 1))
     # Carrying upwards leaves each limb between 0 and the unit, so the last carry has the sign.

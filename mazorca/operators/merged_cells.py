@@ -37,7 +37,7 @@ def fill_down(
     ``sheet`` is never null, and the integer ``position`` is unique within it but may have gaps.
     With a ``header``, only the rows below it are returned, and only they supply values.
     """
-    size = block_rows or _block_rows_for(rows)
+    size = block_rows or block_rows_for(rows)
     blocks = rows.withColumn("_block", F.expr(f"`{position}` div {size}"))
     inherited = _inheritance(blocks, columns, sheet, position, header)
     placed = blocks.repartition(sheet, "_block").join(inherited, [sheet, "_block"])
@@ -51,7 +51,8 @@ def fill_down(
     return body.withColumns(filled).selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
-def _block_rows_for(rows: DataFrame) -> int:
+def block_rows_for(rows: DataFrame) -> int:
+    """How many consecutive positions of a sheet ``fill_down`` leaves together in one partition."""
     # Shuffle partitions are set in proportion to the data. Blocks that grow with them keep the
     # number of summaries of even the longest sheet from growing.
     return max(BLOCK_ROWS, 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -33,18 +33,23 @@ def number_rows(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
 
     The result is staged, so it can feed several steps without being computed again.
     """
-    return number_ranged_rows(rows.repartitionByRange(*order_by), order_by, name)
+    sliced = _stage_slices(rows.repartitionByRange(*order_by), order_by)
+    rows_before = _total_before_slice(sliced, F.count("*"), "bigint")
+    return sliced.withColumn(name, rows_before + F.expr("_index + 1")).drop("_slice", "_index")
 
 
-def number_ranged_rows(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
-    """``number_rows`` without its shuffle, for rows whose partitions are already in order.
+def number_runs(rows: DataFrame, run: Sequence[str], order_by: Order, name: str) -> DataFrame:
+    """``number_rows`` by ``run``, then ``order_by``, if each run already lies in one partition.
 
-    That holds after ``repartitionByRange`` on the first order column, as long as only
-    projections, filters and explodes follow.
+    The lines that were cut from one file are such a run. The rows are computed once, with no pass
+    to sample ranges, and staged where they are; only their count per run is sorted.
     """
-    sliced = _stage_slices(rows, order_by)
-    rows_before = _total_before_slice(sliced, F.count("*"), "bigint")
-    return sliced.withColumn(name, rows_before + F.expr("_index + 1")).drop("_slice", "_index")
+    sliced = _stage_slices(rows, [*run, *order_by])
+    runs = sliced.groupBy(*run).agg(F.count("*").alias("_n"), F.max("_index").alias("_last"))
+    ends = running_total(runs, run, "_n", "_run_no", "_end")
+    shifts = ends.selectExpr(*run, "bigint(_end) - _last AS _shift")
+    numbered = sliced.join(shifts, list(run), "left").withColumn(name, F.expr("_index + _shift"))
+    return numbered.drop("_slice", "_index", "_shift")
 
 
 def number_rows_within(

@@ -133,7 +133,7 @@ def _sum_below(amount: str, keys: Sequence[str]) -> Column:
 
 def _holds_half_the_weight(limbs: Mapping[int, str]) -> str:
     def reaches_half(weight: str) -> str:
-        surplus = f"{weight} - ({{0}}_total - ({weight}))"
+        surplus = f"({weight}) * 2 - {{0}}_total"
         return is_not_negative({place: surplus.format(limb) for place, limb in limbs.items()})
 
     before, with_own = reaches_half("{0}_before"), reaches_half("{0}_before + {0}")

@@ -15,7 +15,8 @@ from mazorca.functions.numbers import plain_number, whole_number
 from mazorca.functions.text import prefixed_key, trim
 from mazorca.operators.columns import first_columns, literal_table, rename_by_position, zero_fill
 from mazorca.operators.dimensions import attach_key, first_seen, number_members
-from mazorca.operators.ordering import number_ranged_rows, number_rows
+from mazorca.operators.merged_cells import block_rows_for
+from mazorca.operators.ordering import number_runs
 from mazorca.operators.reshape import unpivot_numbered
 from mazorca.plans import model
 from mazorca.session import concurrently
@@ -61,9 +62,8 @@ def products_star(
 
 def numbered_product_facts(product_files: DataFrame, rules: ProductRules) -> DataFrame:
     """The facts of some files with their origin, numbered from 1 by file, line and year."""
-    # Ordering the files rather than the facts means that each file is parsed only once.
-    unnumbered = product_facts(product_files.repartitionByRange("file_id"), rules).drop("categoria")
-    return number_ranged_rows(unnumbered, ["file_id", "line_no", "anio"], "id_exportacion")
+    unnumbered = product_facts(product_files, rules).drop("categoria")
+    return number_runs(unnumbered, ["file_id"], ["line_no", "anio"], "id_exportacion")
 
 
 def star_of_product_facts(facts: DataFrame, rules: ProductRules) -> model.Star:
@@ -116,8 +116,7 @@ def prices_star(price_files: DataFrame, guarded: bool = True) -> model.Star:
     """Periods, grades and three facts per line. The guard raises if all files lack a column."""
     if guarded:
         price_sheets.require_price_columns(price_files)
-    in_file_order = _price_lines(price_files.repartitionByRange("file_id"))
-    lines = number_ranged_rows(in_file_order, ["file_id", "line_no"], "row_no")
+    lines = number_runs(_price_lines(price_files), ["file_id"], ["line_no"], "row_no")
     periods = number_members(first_seen(lines, ["anio", "mes"], "row_no")).withColumnRenamed(
         "member_no", "id_periodo_precio"
     )
@@ -158,7 +157,9 @@ def production_facts(production_lines: DataFrame) -> DataFrame:
 
 def production_star(production_lines: DataFrame, guarded: bool = True) -> model.Star:
     """Provinces, crop types and the production facts. Without facts the guard gives no tables."""
-    facts = number_rows(production_facts(production_lines), ["file_id", "line_no"], "id_registro")
+    block = F.expr(f"line_no div {block_rows_for(production_lines)}")
+    in_blocks = production_facts(production_lines).withColumn("block", block)
+    facts = number_runs(in_blocks, ["file_id", "block"], ["line_no"], "id_registro")
     if guarded and facts.isEmpty():
         log.warning("the production reports hold no loadable line; their tables stay as they are")
         return {}

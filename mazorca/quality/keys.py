@@ -13,6 +13,7 @@ from mazorca.operators.columns import literal_table
 from mazorca.operators.joins import join_null_safe
 from mazorca.plans.model import Table
 from mazorca.plans.warehouse import TABLES, loaded_database, stored_rows
+from mazorca.scratch import stage
 from mazorca.sources.landing import Source
 from mazorca.storage.catalog import Database
 
@@ -34,49 +35,51 @@ class _Key(NamedTuple):
         return "primary" if self.table == self.owner else "foreign"
 
 
-def bad_key_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each repeated primary key and each orphan foreign key, as text, with its ``n_rows``."""
+def tally_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """In one pass, the ``n_rows`` of each key that are null, sound, or hold a bad ``key_value``."""
     keys = _declared_keys(tables)
-    primary = [key for key in keys if key.kind == "primary"]
     foreign = [key for key in keys if key.kind == "foreign"]
 
-    def counted(some_keys: list[_Key]) -> DataFrame:
-        present = _key_values(tables, some_keys).dropna(how="all", subset=["number", "text"])
-        return present.groupBy(*_KEY_AND_VALUE).agg(F.count("*").alias("n_rows"))
+    def counted(some_keys: Iterable[_Key]) -> DataFrame:
+        return _key_values(tables, some_keys).groupBy(*_KEY_AND_VALUE).count()
 
-    known = _key_values(tables, (key._replace(table=key.owner) for key in foreign))
-    orphans = join_null_safe(counted(foreign), known, _KEY_AND_VALUE, "left_anti")
-    bad = counted(primary).where("n_rows > 1").union(orphans)
-    return bad.join(_key_names(bad.sparkSession, keys), "key_no").selectExpr(
-        "table_name", "column_name", "coalesce(text, string(number)) AS key_value", "n_rows"
+    known = counted(key._replace(table=key.owner) for key in foreign).toDF(*_KEY_AND_VALUE, "known")
+    referring = join_null_safe(counted(foreign), known, _KEY_AND_VALUE, "left")
+    primary = counted(key for key in keys if key.kind == "primary")
+    judged = primary.selectExpr("*", "count > 1 AS is_bad").union(
+        referring.withColumn("known", F.isnull("known"))
     )
+    tallies = judged.groupBy(
+        "key_no",
+        F.expr("number IS NULL AND text IS NULL AS is_null"),
+        F.expr("if(is_bad, coalesce(text, string(number)), NULL) AS key_value"),
+    ).agg(F.sum("count").alias("n_rows"))
+    # Each key also has a row without counts, which stands for it if its table is empty.
+    names = _key_names(tallies.sparkSession, keys)
+    return stage(tallies).join(names, "key_no").unionByName(names, allowMissingColumns=True)
+
+
+def bad_key_values(tallies: DataFrame) -> DataFrame:
+    """Each repeated primary key and each orphan foreign key, as text, with its ``n_rows``."""
+    return tallies.select("table_name", "column_name", "key_value", "n_rows").dropna()
 
 
-def key_summary(tables: Mapping[Table, DataFrame], bad_values: DataFrame) -> DataFrame:
+def key_summary(tallies: DataFrame) -> DataFrame:
     """One row per declared key, also of an empty table, with its null and bad values counted."""
-    keys = _declared_keys(tables)
-    sizes = (
-        _key_values(tables, keys)
-        .groupBy("key_no")
-        .agg(F.count("*").alias("n_rows"), F.expr("count(*) - count(number) - count(text) n_null"))
-    )
-    findings = bad_values.groupBy("table_name", "column_name").agg(
-        F.count("*").alias("n_bad_values"), F.sum("n_rows").alias("n_bad_rows")
-    )
-    return (
-        _key_names(bad_values.sparkSession, keys)
-        .join(sizes, "key_no", "left")
-        .join(findings, ["table_name", "column_name"], "left")
-        .drop("key_no")
-        .fillna(0)
+    sums = tallies.groupBy("table_name", "column_name", "key_kind").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.expr("sum(n_rows) FILTER (WHERE is_null) AS n_null"),
+        F.count("key_value").alias("n_bad_values"),
+        F.expr("sum(n_rows) FILTER (WHERE key_value IS NOT NULL) AS n_bad_rows"),
     )
+    return sums.fillna(0)
 
 
 def audit_keys(database: Database) -> DataFrame:
     """Store the bad key values of a loaded warehouse as ``audit_bad_keys`` and summarise them."""
-    tables = {table: stored_rows(database, table) for table in TABLES}
-    stored = database.replace_all({AUDIT_TABLE: bad_key_values(tables)})
-    return key_summary(tables, stored[AUDIT_TABLE])
+    tallies = tally_keys({table: stored_rows(database, table) for table in TABLES})
+    database.replace(AUDIT_TABLE, bad_key_values(tallies))
+    return key_summary(tallies)
 
 
 def audit_star_keys(

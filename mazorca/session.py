@@ -19,6 +19,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM lower-cases these texts just as ICU does, without ICU's seconds of start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Rows that go to a few folders, such as one per year, need not be sorted by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
 }
 
 _DEFAULTS = {

@@ -27,7 +27,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # What every scan says about the origin of a row, beside its ``value``.
 _ORIGIN = {
-    "file_path string": "regexp_replace(_metadata.file_path, '^([^/]*:)///', '$1/')",
+    "file_path string": "_metadata.file_path",
     "split_start bigint": "_metadata.file_block_start",
     "received_at timestamp_ntz": "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)",
     "edition bigint": "xxhash64(_metadata.file_modification_time, _metadata.file_size)",
@@ -126,8 +126,8 @@ def _scan(
 
 def _in_order(files: list[str], paths: Sequence[str], roots: list[list[str]]) -> list[str]:
     below = defaultdict(list)
-    # Spark spells a URI without a host as file:/a in some places and as file:///a in others.
-    for file in (re.sub("^([^/]*:)///", r"\1/", uri) for uri in files):
+    # A scan spells a URI without a host as file:/a, but its list of files as file:///a.
+    for file in (uri.replace(":///", ":/") for uri in files):
         for root in accumulate(_segments(unquote(file)), "{}/{}".format):
             below[root].append(file)
     ordered = []

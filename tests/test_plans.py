@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from mazorca import jobs
 from mazorca.reports.destinations import top_destinations
-from mazorca.sources import price_sheets, product_sheets
-from mazorca.sources.exports import read_export_facts, with_unit_value
+from mazorca.sources import files, landing, price_sheets, product_sheets
+from mazorca.sources.exports import read_export_facts, scan_export_files, with_unit_value
 from mazorca.sources.production_reports import read_production_reports
 
 
@@ -21,6 +25,57 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def reads(spark):
+    """A counter, and a function that makes a column add to it each time a value is read."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def count(values: pa.Array) -> pa.Array:
+        counter.add(len(values))
+        return values
+
+    def watched(rows, column):
+        counting = F.arrow_udf(count, rows.schema[column].dataType).asNondeterministic()
+        return rows.withColumn(column, counting(column))
+
+    return counter, watched
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "column", "n_passes"),
+    [
+        ("load_products_star", "product_files", "file_bytes", 1),
+        ("validate_product_files", "product_files", "file_bytes", 1),
+        ("market_price_index", "price_files", "file_text", 1),
+        ("quarantine_export_rows", "export_rows", "fob", 1),
+        ("append_export_facts", "export_rows", "fob", 1),
+        ("stream_delivery_sessions", "export_rows", "fob", 1),
+        # One pass finds what each block of lines inherits, and the other fills and numbers them.
+        ("load_production_star", "production_lines", "line_bytes", 2),
+    ],
+)
+def test_how_often_a_job_reads_its_input(
+    spark, awkward_data, monkeypatch, reads, job, name, column, n_passes
+):
+    (counter, watched), rows = reads, landing.read_input(spark, awkward_data, name)
+    monkeypatch.setattr(landing, "_read", lambda *_: watched(rows, column))
+    jobs.BY_NAME[job](spark, awkward_data).collect()
+    assert counter.value == n_passes * rows.count()
+
+
+def test_export_files_are_checked_and_read_in_one_pass(spark, tmp_path, monkeypatch, reads):
+    (counter, watched), scan = reads, files._scan
+
+    def watched_scan(*arguments):
+        found = scan(*arguments)
+        return replace(found, rows=watched(found.rows, "value"))
+
+    monkeypatch.setattr(files, "_scan", watched_scan)
+    (tmp_path / "exports.csv").write_text("a;b;c;d;e\n" + "1;2;3;4;5\n" * 99)
+    assert len(scan_export_files(spark, [str(tmp_path)]).collect()) == 99
+    assert counter.value == 100
+
+
 def test_a_filter_on_parsed_measures_does_not_parse_them_again(spark, sample_data, plan_of):
     facts = read_export_facts(spark, sample_data)
     filtered = plan_of(with_unit_value(facts).where("sender_id = 3"))
