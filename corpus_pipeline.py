@@ -7,6 +7,8 @@ given. Nulls, repeated rows and empty tables are treated as the operators' docst
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mazorca.llm.byte_bpe import ByteBpe, encode_and_decode
@@ -17,6 +19,7 @@ from mazorca.llm.substrings import without_repeated_passages
 from mazorca.llm.tables import read_table, spread
 from mazorca.llm.toxicity import drop_toxic
 from mazorca.scratch import stage
+from mazorca.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in later:
         docs = apply(spark, spread(stage(docs)), sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
