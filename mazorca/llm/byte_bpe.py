@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from mazorca.llm.perfect_hash import PerfectHash
-from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, pretokenize, read_vocabulary, splitter
+from mazorca.llm.pretokens import PATTERN, pretokenize, read_vocabulary, splitter
 from mazorca.llm.ragged import offsets_of, ranges
 from mazorca.llm.tasks import batch_function, valid_text
 
@@ -33,7 +33,7 @@ def encode_texts(docs: DataFrame, codec: ByteBpe, text: str = "text") -> DataFra
     def encode(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
 
-    encoded = batch_function(docs.sparkSession, encode, "array<int>", BATCH_BYTES)
+    encoded = batch_function(docs.sparkSession, encode, "array<int>")
     return docs.withColumn("token_ids", encoded(valid_text(text)))
 
 
@@ -60,7 +60,7 @@ def encode_and_decode(docs: DataFrame, codec: ByteBpe, text: str = "text") -> Da
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
     result_type = "struct<ids: array<int>, decoded: binary>"
-    both = batch_function(docs.sparkSession, round_trip, result_type, BATCH_BYTES)(valid_text(text))
+    both = batch_function(docs.sparkSession, round_trip, result_type)(valid_text(text))
     return docs.withColumns({"token_ids": both["ids"], "decoded": both["decoded"]})
 
 

@@ -29,9 +29,6 @@ _NEWER_CHARACTERS = """
 """
 _NEWER = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS)
 
-# Each distinct pre-token of a batch is encoded once, so these batches are larger than others.
-BATCH_BYTES = 4 << 20
-
 # A vocabulary goes to every executor. The largest published ones take about half of this.
 MAX_VOCABULARY_BYTES = 64 << 20
 

@@ -28,9 +28,11 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from mazorca.llm.ragged import offsets_of, ranges, run_bounds, sums
-from mazorca.llm.tasks import prepare_workers
+from mazorca.llm.tasks import prepare_workers, release_memory
 from mazorca.llm.words import AS_WRITTEN, Words, mix
 
+BLOCK_BYTES = 3 << 20
+
 # With these, about one in a hundred unrepeated windows is overestimated.
 _SKETCH_DEPTH, _COUNTERS_PER_ENTRY = 3, 4
 
@@ -45,7 +47,7 @@ _VERDICTS = f"{_ESTIMATES}, n_digests long, seen_earlier binary"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, block_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Cut from ``text`` each run of ``window`` words that a document with a smaller id has too.
 
@@ -63,7 +65,7 @@ def remove_repeated_passages(
 
 
 def without_repeated_passages(
-    docs: DataFrame, window: int = 50, block_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``remove_repeated_passages`` with just the columns of ``docs``.
 
@@ -164,6 +166,7 @@ class _Windows:
     """A block's windows. Their entries are sorted, so that answers can be bare bitmaps."""
 
     def __init__(self, rows: pa.Table, width: int, n_shards: int) -> None:
+        release_memory()
         self.width = width
         self.words = Words(rows["text"].combine_chunks(), AS_WRITTEN)
         text, self.first_words = self.words.windows(width)

@@ -69,11 +69,18 @@ def batch_function(
             length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
             for part in slices(length(values).fill_null(0).to_numpy(), slice_size):
                 yield function(values[part])
+        release_memory()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the machine. A worker outlives its task, and would hoard it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def valid_text(column: str) -> Column:
     """A text column as Python strings need it: empty for null, and U+FFFD for invalid UTF-8."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))

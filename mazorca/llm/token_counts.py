@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from mazorca.llm.pretokens import BATCH_BYTES, PATTERN, pretokenize, read_vocabulary, splitter
+from mazorca.llm.pretokens import PATTERN, pretokenize, read_vocabulary, splitter
 from mazorca.llm.ragged import flat_bytes, offsets_of, ranges, run_bounds, sums
 from mazorca.llm.tasks import batch_function, valid_text
 
@@ -39,7 +39,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, text: str = "text"
     def token_count(texts: pa.Array) -> pa.Array:
         return pa.array(merges.value.count(texts))
 
-    count = batch_function(spark, token_count, "long", BATCH_BYTES)
+    count = batch_function(spark, token_count, "long")
     return docs.withColumn("n_tokens", count(valid_text(text)))
 
 
