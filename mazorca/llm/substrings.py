@@ -57,7 +57,8 @@ def remove_repeated_passages(
 
     Repeats within a document, or between rows with the same id, stay. A null id comes after all
     others. ``block_bytes`` is the text that a task holds at a time, in about 40 times the memory.
-    It never changes the result; larger blocks make fewer and fuller messages.
+    It never changes the result. Messages stay full while it is about 13 times the square root of
+    the corpus's bytes, so the default suits up to 60 GB of text and 64 MB suit 25 TB.
     """
     cut = _cut(docs, window, block_bytes)
     names = (name for name in docs.columns if name.lower() not in ("n_words", "n_removed"))
