@@ -30,6 +30,7 @@ from xxhash import xxh3_128_digest
 from mazorca.llm.ragged import offsets_of, ranges, run_bounds, sums
 from mazorca.llm.tasks import prepare_workers, release_memory
 from mazorca.llm.words import AS_WRITTEN, Words, mix
+from mazorca.scratch import stage
 
 BLOCK_BYTES = 3 << 20
 
@@ -85,21 +86,10 @@ def _restored(names: Iterable[str], changed: dict[str, Column]) -> list[Column]:
 def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    # An allowance per row also bounds the blocks of a table of empty texts.
-    size = docs.select(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
-    n_blocks = max(size // block_bytes + 1, 4 * spark.sparkContext.defaultParallelism)
+    prepare_workers(docs.sparkSession)
+    blocks, n_blocks = _deal_into_blocks(docs, block_bytes)
     steps = _BlockSteps(window, n_shards=n_blocks // 2)
 
-    rest = F.struct("*").withField("text", F.lit(True))
-    blocks = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.col("text").cast("string").alias("text"),
-        rest.alias("rest"),
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"),
-    )
-
     def by_block() -> GroupedData:
         return blocks.toDF(*blocks.columns).groupBy("block")
 
@@ -115,6 +105,29 @@ def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     )
 
 
+def _deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    # A row's block follows from its content, so it is the same when a lost task is run again.
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
+        F.col("text").cast("string").alias("text"),
+        F.struct("*").withField("text", F.lit(True)).alias("rest"),
+        F.xxhash64("doc_id", "text").alias("lot"),
+    )
+    # An allowance per row also bounds the blocks of a table of empty texts.
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + 16).alias("size")
+    lots = stage(rows.groupBy("lot").agg(size, F.count("*").alias("copies")))
+    overflows = (F.col("copies") > 1) & (F.col("size") > block_bytes)
+    total, n_overflowing = lots.agg(F.zeroifnull(F.sum("size")), F.count_if(overflows)).first()
+    if n_overflowing:
+        # Rows that repeat in id and text draw lots by their place, which staging fixes for good.
+        masses = stage(lots.where(overflows))
+        copies = rows.join(masses, "lot", "left_semi")
+        scattered = stage(copies.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+        rows = rows.join(masses, "lot", "left_anti").unionByName(scattered)
+    n_blocks = max(total // block_bytes + 1, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("block", F.pmod("lot", F.lit(n_blocks))).drop("lot"), n_blocks
+
+
 def estimate_counts(keys: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
     """Add sparse entries into a count-min sketch, and read each key's estimate back from it.
 

@@ -45,6 +45,15 @@ def test_a_tiny_vocabulary_in_tiny_blocks_matches_brute_force(scattered_spark, w
     assert in_order(found) == brute_force.repeated_passages(list(enumerate(texts)), window)
 
 
+def test_a_mass_of_repeated_rows_is_spread_over_the_blocks(spark):
+    repeated = spark.range(3000).selectExpr("5L AS doc_id", "'a b c' AS text")
+    docs = documents(spark, "x a b").union(repeated)
+    blocks, _ = substrings._deal_into_blocks(docs, block_bytes=2000)
+    assert blocks.groupBy("block").count().where("count > 200").isEmpty()
+    cut = substrings.remove_repeated_passages(docs, window=2, block_bytes=2000)
+    assert rows_of(cut) == [(0, "x a b", 3, 0)] + [(5, "c", 3, 2)] * 3000
+
+
 @pytest.mark.parametrize(("width", "most_overestimated"), [(10, 1.0), (400_000, 0.02)])
 def test_the_sketch_never_underestimates_and_seldom_overestimates(width, most_overestimated):
     keys = np.random.default_rng(0).integers(0, 1_000_000, 100_000).astype(np.uint32)
