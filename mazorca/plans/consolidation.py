@@ -25,7 +25,7 @@ def consolidate_product_exports(
 
     For each sender and year only the newest file with a fact stands; the facts of its other files
     are superseded. Equal lines of a standing file count once. Spelling variants are merged as in
-    ``cluster_product_names``, and reviewers' categories take precedence over the keywords.
+    ``cluster_product_names``, and labelled categories take precedence over the keywords.
     """
     files = read_input(spark, source, "product_files")
     with staging_scope(spark):
