@@ -20,10 +20,9 @@ from mazorca.sources.product_sheets import DEFAULT_RULES, ProductRules
 from mazorca.storage.ledger import Ledger
 from mazorca.storage.tables import Draft, Output, TableStore, open_store
 
-PRODUCTS, FACTS = model.DIM_PRODUCT.name, model.FACT_PRODUCTS.name
+PRODUCTS, FACTS, ORIGINS = model.DIM_PRODUCT.name, model.FACT_PRODUCTS.name, model.PRODUCT_ORIGINS
 
-# The file, line and load of each fact that was added here, and the number of the last load.
-ORIGINS, _LAST_LOAD = "product_fact_origins", "_last_product_load"
+_LAST_LOAD = "_last_product_load"
 
 
 def add_product_files(draft: Draft, files: DataFrame, rules: ProductRules = DEFAULT_RULES) -> None:
@@ -68,7 +67,9 @@ def extend_product_dimension(
     counts = store.read(FACTS).groupBy("producto_id").agg(
         F.min("id_exportacion").alias("id_exportacion"), F.count("*").alias("n_facts")
     )
-    dated = counts.join(store.read(ORIGINS), "id_exportacion", "left").selectExpr(
+    no_origins = literal_table(spark, [], "id_exportacion bigint, load_no int")
+    origins = store.read(ORIGINS) if store.draft().has(ORIGINS) else no_origins
+    dated = counts.join(origins, "id_exportacion", "left").selectExpr(
         "producto_id", "coalesce(load_no, 0) AS first_load", "n_facts"
     )
     return store.read(PRODUCTS).drop("unidad_medida").join(dated, "producto_id")

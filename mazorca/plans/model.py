@@ -51,6 +51,9 @@ FACT_PRODUCTS = Table(
     (DIM_PRODUCT,),
 )
 
+# Beside the star: the file, line and load of each product fact that was added by a single batch.
+PRODUCT_ORIGINS = "product_fact_origins"
+
 DIM_COUNTRY = Table("dim_pais", "id_pais bigint, nombre_pais string")
 DIM_PERIOD = Table("dim_periodo", "id_periodo bigint, descripcion string")
 FACT_COUNTRIES = Table(

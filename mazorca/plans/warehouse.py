@@ -28,13 +28,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Job:
-    """The load of one star. ``build`` takes the named inputs: any lists, then the deliveries."""
+    """The load of one star. ``build`` takes the named inputs: any lists, then the deliveries.
+
+    ``companions`` are tables about the stored facts, which a full load makes void.
+    """
 
     name: str
     inputs: tuple[str, ...]
     build: Callable[..., model.Star]
     fact: model.Table
     control_measure: str
+    companions: tuple[str, ...] = ()
 
     @property
     def tables(self) -> tuple[model.Table, ...]:
@@ -48,7 +52,12 @@ class Job:
 
 
 PRODUCTS = Job(
-    "products", ("product_files",), stars.products_star, model.FACT_PRODUCTS, "valor_fob_miles_usd"
+    "products",
+    ("product_files",),
+    stars.products_star,
+    model.FACT_PRODUCTS,
+    "valor_fob_miles_usd",
+    (model.PRODUCT_ORIGINS,),
 )
 COUNTRIES = Job(
     "countries",
@@ -259,6 +268,8 @@ def _load_star(database: Database, source: Source, job: Job) -> Draft:
         if star := job.build(*lists, content_of(delivered)):
             record = partial(job.ledger.restart, draft, delivered)
             concurrently(spark, partial(write_star, draft, star), record)
+            for name in job.companions:
+                draft.clear(name)
     if log.isEnabledFor(logging.INFO):
         for table in star:
             log.info("%s: %d rows in %s", job.name, draft.read(table.name).count(), table.name)

@@ -257,6 +257,11 @@ class Draft:
         write(path)
         self._changed[name] = StoredTable(None, [basename(path)])
 
+    def clear(self, name: str) -> None:
+        """Leave the table, if there is one, without rows."""
+        if self.has(name):
+            self._changed[name] = replace(self.table(name), folders=[], retired=[])
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting earlier ones, and read the added ones back."""
         table, written = self._to_extend(name, rows), self._write(name, rows)

@@ -153,6 +153,14 @@ def test_ten_corrections_rewrite_no_more_than_ten_files(batch, store):
     assert rows_of(store.read(exports.TOTALS)) == [(5, 1, 4990, 4990, 4990), (6, 1, 10, 10, 30)]
 
 
+def test_year_end_totals_need_only_the_stored_history(spark, awkward_data, store):
+    exports.export_version_history(spark, awkward_data, store)
+    published = store.manifest()
+    totals = exports.export_totals_as_of(spark, "no such folder", store)
+    assert_same_rows(totals, run_sql(plain_sql.statement("export_totals_as_of"), awkward_data))
+    assert store.manifest() == published
+
+
 def test_an_edition_replaces_its_senders_year_and_nothing_else(batch, store):
     first = [
         price_file(1, 1, "2025-01-01", "2023;x;1;5", "2024;x;1;10", "2024;x;2;11"),
