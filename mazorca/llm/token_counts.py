@@ -3,6 +3,9 @@
 The distinct pre-tokens of a batch lie side by side in one ragged array of symbols. In each step
 every sequence merges its own lowest-ranked pair, all in the same few array operations. A sequence
 with nothing left to merge drops out, and its length is its token count.
+
+A sequence takes a step for each distinct merge in it. So pre-tokens are first cut between any two
+bytes that no merge joins, which changes no count and makes short sequences of a very long one.
 """
 
 from __future__ import annotations
@@ -45,9 +48,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, text: str = "text"
 
 @dataclass(frozen=True)
 class MergeTable:
-    """The merge of rank ``r`` joins the two symbols packed in ``pairs[r]`` into ``merged[r]``."""
+    """The merge of rank ``r`` joins the two symbols packed in ``pairs[r]`` into ``merged[r]``.
+
+    ``joinable[a, b]`` says whether any merge puts a symbol ending in byte ``a`` before one that
+    begins with ``b``.
+    """
 
     byte_symbols: np.ndarray
+    joinable: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
     added_tokens: regex.Pattern
@@ -59,7 +67,7 @@ class MergeTable:
         if not _is_plain_byte_level(definition):
             raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
         ids = definition["model"]["vocab"]
-        written = (m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"])
+        written = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in written]
         left, right, merged = np.array(merges, np.int32).reshape(-1, 3).T
 
@@ -70,10 +78,12 @@ class MergeTable:
             raise ValueError(f"{file} uses a symbol before the merge that makes it")
 
         others = [byte for byte in range(256) if byte not in _PRINTABLE]
-        letters = (chr(b if b in _PRINTABLE else 0x100 + others.index(b)) for b in range(256))
+        letters = [chr(b if b in _PRINTABLE else 0x100 + others.index(b)) for b in range(256)]
+        seams = {before[-1] + after[0] for before, after in written}
         added = sorted((t["content"] for t in definition["added_tokens"]), key=len, reverse=True)
         return cls(
             np.array([ids[letter] for letter in letters], np.int32),
+            np.array([[a + b in seams for b in letters] for a in letters]),
             pd.Index(_pack(left, right)),
             merged.copy(),
             regex.compile("|".join(map(regex.escape, added)) or "(?!)"),
@@ -92,12 +102,19 @@ class MergeTable:
             return pieces
 
         pretokens = pretokenize(texts, split)
-        return sums(self._survivors(pretokens.distinct)[pretokens.sequence], pretokens.offsets)
-
-    def _survivors(self, pretokens: pa.Array) -> np.ndarray:
-        data, offsets = flat_bytes(pretokens)
-        lengths = np.diff(offsets)
-        symbols = self.byte_symbols[np.frombuffer(data, np.uint8)]
+        return sums(self._lengths(pretokens.distinct)[pretokens.sequence], pretokens.offsets)
+
+    def _lengths(self, pretokens: pa.Array) -> np.ndarray:
+        content, offsets = flat_bytes(pretokens)
+        data = np.frombuffer(content, np.uint8)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self.joinable[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        survivors = self._survivors(self.byte_symbols[data], np.diff(cuts))
+        return sums(survivors, np.searchsorted(cuts, offsets))
+
+    def _survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         # ranks[i] is the rank of the pair that begins at symbol i.
         ranks = self._rank(symbols, np.roll(symbols, -1))
         active = np.arange(len(lengths))

@@ -54,6 +54,13 @@ def test_one_very_long_pretoken(assert_like_the_libraries):
     assert_like_the_libraries(["".join(Random(0).choices(string.ascii_lowercase, k=30_000))])
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters, "ACGT", "漢字かな交じり文"])
+def test_a_pretoken_of_a_million_letters_is_counted(letters):
+    text = "".join(Random(0).choices(letters, k=1_000_000))
+    counts = MergeTable.from_file(COUNTING_TOKENIZER).count(pa.array([text]))
+    assert counts.tolist() == [len(brute_force.library_tokenizer().encode(text))]
+
+
 def test_every_character_is_classed_as_the_libraries_class_it(assert_like_the_libraries):
     characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
     # A contraction is a token of its own only after a letter, a digit or white space.
