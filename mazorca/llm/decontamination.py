@@ -56,13 +56,22 @@ def find_benchmark_overlap(
     characters beyond ASCII, with A-Z lower-cased. A document or item without words matches nothing.
     Items with one id count once; one with a null id marks words but is not listed.
     """
-    scanned, passages = _find_passages(docs, benchmark, rules)
+    scanned, passages, items = _find_passages(docs, benchmark, rules)
+    covered = "flatten(collect_set(sequence(start, start + length - 1)))"
     hits = passages.groupBy("key").agg(
-        F.expr("collect_set(sequence(start, start + length - 1))").alias("covered"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.expr(f"size(array_distinct({covered})) AS n_hit"),
+        F.sort_array(F.collect_set("phrase")).alias("phrases"),
     )
-    hits = hits.selectExpr("key", "size(array_distinct(flatten(covered))) AS n_hit", "item_ids")
-    return scanned.join(hits, "key", "left").selectExpr(
+    hits = stage(hits.withColumn("finding", F.sha2(F.array_join("phrases", ","), 256)))
+
+    # Many items may share a phrase, such as their instructions, that many documents quote. So the
+    # items are listed once for all documents with the same phrases, and attached last.
+    findings = hits.select("finding", F.explode("phrases").alias("phrase")).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    listed = findings.join(items, "phrase").groupBy("finding").agg(item_ids)
+    contaminated = scanned.join(hits, "key").join(listed, "finding", "left")
+    clean = scanned.join(hits, "key", "left_anti")
+    return contaminated.unionByName(clean, allowMissingColumns=True).selectExpr(
         "key.doc_id",
         "n_words",
         "coalesce(n_hit, 0L) AS n_hit",
@@ -74,13 +83,14 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules()
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_benchmark_overlap`` finds no passage, unchanged."""
-    _, passages = _find_passages(docs, benchmark, rules)
+    _, passages, _ = _find_passages(docs, benchmark, rules)
     return without_rows(docs, passages.select("key").distinct())
 
 
 def _find_passages(
     docs: DataFrame, benchmark: DataFrame, rules: OverlapRules
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents, the verified passages in them, and the items that have each phrase."""
     item_windows, n_windows = stage_counted(_item_windows(benchmark, rules))
     windows = item_windows.drop("item_id").distinct()
     shingles = windows.selectExpr("phrase", "length", "posexplode(shingles) AS (offset, shingle)")
@@ -96,7 +106,7 @@ def _find_passages(
     scanned = stage(_probes(docs, wanted, widths, rules))
     probes = scanned.select("key", "n_words", F.inline("probes"))
     verified = _verify(probes.join(prefixes, "shingle"), rules)
-    return scanned, verified.join(item_windows.select("phrase", "item_id").distinct(), "phrase")
+    return scanned.drop("probes"), verified, item_windows.select("phrase", "item_id").distinct()
 
 
 def _item_windows(benchmark: DataFrame, rules: OverlapRules) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mazorca.llm import bloom
-from mazorca.llm.decontamination import OverlapRules, find_benchmark_overlap
+from mazorca.llm.decontamination import OverlapRules, drop_contaminated, find_benchmark_overlap
 from tests.comparison import rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents
@@ -53,6 +53,18 @@ def test_a_vocabulary_without_rare_shingles_matches_brute_force(spark, shingle):
     assert [(n, hit, len(ids)) for n, hit, ids in found] == [row[1:4] for row in expected]
 
 
+def test_instructions_that_many_items_share_and_many_documents_quote(scattered_spark):
+    items = [f"pick the best answer below q{number}" for number in range(200)] + ["one odd item"]
+    texts = ["so pick the best answer below, pick the best answer", "nothing to see here"] * 50
+    texts += ["pick the best answer: one odd item"]
+    quoting, clean, both = (10, 9, [*range(200)]), (4, 0, []), (7, 7, [*range(201)])
+    assert overlap(scattered_spark, texts, items, window=4) == [quoting, clean] * 50 + [both]
+
+    benchmark = documents(scattered_spark, *items).toDF("item_id", "text")
+    kept = drop_contaminated(documents(scattered_spark, *texts), benchmark, OverlapRules(window=4))
+    assert rows_of(kept) == list(enumerate(texts))[1::2]
+
+
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     assert overlap(spark, ["a b c", None], []) == [(3, 0, []), (0, 0, [])]
 
