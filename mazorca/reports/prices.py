@@ -14,6 +14,9 @@ from mazorca.sources.price_sheets import GRADE_COLUMNS, quoted_weeks, read_quote
 
 SERIES = ("sender_id", "id_grado")
 
+# Quotes smoothed at a time: about the square root of the weeks that the calendar allows a series.
+_STRETCH = 100
+
 
 def monthly_price_summary(facts: DataFrame) -> DataFrame:
     """Mean, least and greatest price by month and grade, from facts with their attributes.
@@ -142,8 +145,14 @@ def smooth_weekly_prices(
         limited = F.least(F.greatest(price, last / max_step), last * max_step)
         return F.concat(smoothed, F.array(limited * weight + last * (1 - weight)))
 
-    later_prices = F.expr("slice(quotes.valor_fob, 2, size(quotes))")
-    smoothed = F.aggregate(later_prices, F.expr("array(quotes[0].valor_fob)"), extend)
+    def extend_by_stretch(smoothed: Column, start: Column) -> Column:
+        # Extending an array copies it, so the whole series is extended only once per stretch.
+        prices = F.slice("quotes", start, _STRETCH)["valor_fob"]
+        stretch = F.aggregate(prices, F.slice(smoothed, -1, 1), extend)
+        return F.concat(smoothed, F.slice(stretch, 2, _STRETCH))
+
+    starts = F.expr(f"sequence(2, size(quotes) + 1, {_STRETCH})")
+    smoothed = F.aggregate(starts, F.expr("array(quotes[0].valor_fob)"), extend_by_stretch)
     steps = series.withColumn("smoothed", smoothed).selectExpr(
         *SERIES,
         """inline_outer(arrays_zip(
