@@ -1,31 +1,37 @@
 """Allowing and blocking URLs by rules on hosts and paths.
 
-The rules become a sorted array of xxHash64 keys, which each machine fetches once and maps into
-memory. A URL is expanded into the few rule strings that could fit it, and these are looked up for
-a whole batch by binary search. The pages are not shuffled.
+The rules become sorted arrays of xxHash64 keys, which each machine fetches once and maps into
+memory, and which a whole batch of URLs probes by binary search. The first array tells which of a
+URL's domains have rules, and how long their paths are. The second is asked for just those
+beginnings of its path, so rules on other hosts cost a URL nothing. The pages are not shuffled.
 """
 
 from __future__ import annotations
 
-import json
 import posixpath
 import string
+from itertools import chain, repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from mazorca.llm.digest_array import DigestArray, digest_array_file
-from mazorca.llm.ragged import as_lists, offsets_of, sums
+from mazorca.llm.ragged import as_lists
 from mazorca.llm.tasks import batch_function, shared_file
 from mazorca.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_BYTES_PER_RULE = 24
-_CANDIDATES_PER_BATCH = 1 << 17
+_BYTES_PER_RULE = 48
+_DOMAINS_PER_BATCH = 1 << 13
+
+# The seed of Spark's xxhash64, so that keys are the same in the JVM and in Python.
+_SEED = 42
 
 
 def judge_urls(
@@ -44,21 +50,28 @@ def judge_urls(
     Rules that take more than ``max_index_bytes`` are not sent to every machine but joined.
     """
     entries = stage(_entries(rules))
-    shapes = entries.groupBy("labels", "path_length").agg(
-        F.sum(F.octet_length("string") + _BYTES_PER_RULE).alias("bytes")
+    size = F.octet_length("host") + F.octet_length("string") + _BYTES_PER_RULE
+    index_bytes, most_labels = entries.agg(F.sum(size), F.max(_n_labels())).first()
+    verdicts = entries.select("string", "verdict")
+    hosts = entries.groupBy(F.col("host").alias("string")).agg(
+        F.collect_set("path_length").alias("path_lengths")
     )
-    shapes = [row.asDict() for row in shapes.collect()]
 
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     located = pages.withColumns({"host": _lower_ascii(host), "path": path})
-    if sum(shape["bytes"] for shape in shapes) <= max_index_bytes:
-        return _with_verdict(located, _probed(entries, _candidates(shapes)), default)
+    domains = _domains(most_labels or 1)
+    if (index_bytes or 0) <= max_index_bytes:
+        return _with_verdict(located, _probed(hosts, verdicts, domains), default)
 
     places = located.select(F.struct("host", "path").alias("place")).distinct()
-    offered = places.select("*", "place.*").select("place", F.inline(_candidates(shapes)))
+    ruled = places.select("*", "place.*").withColumn("string", F.explode(domains))
+    lengths = ruled.join(hosts, "string").withColumn("n", F.explode("path_lengths"))
+    offered = lengths.where("n <= length(path)").selectExpr(
+        "place", "string || left(path, n) AS string"
+    )
     fitting = F.collect_list(F.struct("string", "verdict")).alias("fitting")
-    found = offered.join(entries, "string").groupBy("place").agg(fitting)
+    found = offered.join(verdicts, "string").groupBy("place").agg(fitting)
     joined = located.join(found, F.struct("host", "path") == found["place"], "left")
     return _with_verdict(joined, found["fitting"], default).drop(found["place"], found["fitting"])
 
@@ -67,42 +80,64 @@ def _entries(rules: DataFrame) -> DataFrame:
     places = rules.select(
         _lower_ascii(F.col("host")).alias("host"), F.expr("coalesce(path, '') AS path"), "verdict"
     )
-    usable = places.where("host != '' AND left(path, 1) IN ('', '/')")
+    usable = places.where("host != '' AND NOT contains(host, '/') AND left(path, 1) IN ('', '/')")
     decided = usable.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy(
-        F.expr("host || path AS string"),
-        F.expr(r"size(split(host, '\\.')) AS labels"),
-        F.expr("length(path) AS path_length"),
+        "host", F.expr("host || path AS string"), F.expr("length(path) AS path_length")
     )
     return decided.agg(F.max("verdict").alias("verdict"))
 
 
-def _candidates(shapes: list[dict]) -> Column:
-    """What a rule of each shape would have to read to fit a url, and the hash of that."""
+def _n_labels() -> Column:
+    return F.size(F.split("host", r"\."))
 
-    def rule_of(shape: Column) -> Column:
-        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-        return F.concat(suffix, F.left("path", shape["path_length"]))
 
-    listed = F.from_json(F.lit(json.dumps(shapes)), "array<struct<labels: int, path_length: int>>")
-    strings = F.array_distinct(F.transform(listed, rule_of))
-    return F.transform(strings, lambda s: F.struct(F.xxhash64(s).alias("key"), s.alias("string")))
+def _domains(most_labels: int) -> Column:
+    """The host and the domains above it, as far as they have at most ``most_labels`` labels."""
+    counts = F.sequence(F.lit(1), F.least(_n_labels(), F.lit(most_labels)))
+    return F.transform(counts, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
 
 
-def _probed(entries: DataFrame, candidates: Column) -> Column:
-    spark = entries.sparkSession
-    keyed = entries.select(F.xxhash64("string").alias("key"), "string", "verdict")
-    path = shared_file(spark, digest_array_file(keyed.toArrow()), ".arrow")
-    spark.sparkContext.addFile(path)
+def _probed(hosts: DataFrame, verdicts: DataFrame, domains: Column) -> Column:
+    """The ``string`` and ``verdict`` of every rule that fits a url."""
+    names = [_send_digest_array(table) for table in (hosts, verdicts)]
 
     def fitting_rules(lists: pa.Array) -> pa.Array:
-        index, offered = DigestArray(SparkFiles.get(posixpath.basename(path))), lists.flatten()
-        rows = index.find(offered.field("key").to_numpy(), offered.field("string"))
-        fitting = index.rows.select(["string", "verdict"]).take(rows[rows >= 0])
-        counts = sums(rows >= 0, offsets_of(lists.value_lengths().to_numpy()))
-        return as_lists(fitting.to_struct_array(), counts)
+        return _look_up(lists, *(DigestArray(SparkFiles.get(name)) for name in names))
+
+    def offer(domain: Column) -> Column:
+        return F.struct(F.xxhash64(domain).alias("key"), domain.alias("domain"), "path")
 
     result_type = "array<struct<string: string, verdict: string>>"
-    return batch_function(spark, fitting_rules, result_type, _CANDIDATES_PER_BATCH)(candidates)
+    probe = batch_function(hosts.sparkSession, fitting_rules, result_type, _DOMAINS_PER_BATCH)
+    return probe(F.transform(domains, offer))
+
+
+def _send_digest_array(table: DataFrame) -> str:
+    keyed = table.select(F.xxhash64("string").alias("key"), "*")
+    path = shared_file(table.sparkSession, digest_array_file(keyed.toArrow()), ".arrow")
+    table.sparkSession.sparkContext.addFile(path)
+    return posixpath.basename(path)
+
+
+def _look_up(urls: pa.ListArray, hosts: DigestArray, verdicts: DigestArray) -> pa.ListArray:
+    offered = urls.flatten()
+    host_rows = hosts.find(offered.field("key").to_numpy(), offered.field("domain"))
+    ruled = np.flatnonzero(host_rows >= 0)
+    columns = [offered.field(name).take(ruled) for name in ("domain", "path")]
+    columns.append(hosts.rows["path_lengths"].take(host_rows[ruled]))
+    candidates = [
+        [(domain + path[:length]).encode() for length in lengths if length <= len(path)]
+        for domain, path, lengths in zip(*map(np.asarray, columns), strict=True)
+    ]
+
+    strings = list(chain.from_iterable(candidates))
+    keys = np.fromiter(map(xxh64_intdigest, strings, repeat(_SEED)), np.uint64, len(strings))
+    rows = verdicts.find(keys.view(np.int64), pa.array(strings, pa.string()))
+    fitting = verdicts.rows.select(["string", "verdict"]).take(rows[rows >= 0])
+
+    url_of_domain = np.repeat(np.arange(len(urls)), urls.value_lengths().to_numpy())
+    url = np.repeat(url_of_domain[ruled], np.fromiter(map(len, candidates), np.int64))
+    return as_lists(fitting.to_struct_array(), np.bincount(url[rows >= 0], minlength=len(urls)))
 
 
 def _with_verdict(pages: DataFrame, fitting: Column, default: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -18,7 +20,7 @@ RULES = [
     *[("a.example", "/xy", "block"), ("b.a.example", "/", "allow")],
     *[("both.example", "/", verdict) for verdict in ("allow", "block", "allow")],
     *[(None, "/", "block"), ("", "", "block"), ("odd.exam", "ple/", "block")],
-    ("example", "", None),
+    *[("example", "", None), ("bad.example/docs", "", "block")],
 ]
 VERDICTS = {
     "http://bad.example": ("bad.example", "block"),
@@ -43,6 +45,30 @@ def test_the_longest_rule_decides(spark, max_index_bytes):
     assert [row[4:] for row in rows_of(judged)] == [v for v in VERDICTS.values() for _ in range(2)]
 
 
+@pytest.mark.parametrize("max_index_bytes", [1 << 20, 0])
+def test_many_overlapping_rules_match_brute_force(scattered_spark, max_index_bytes):
+    random = Random(0)
+
+    def place():
+        host = ".".join(random.choices(["a", "b", "ab", "é", ""], k=random.randint(2, 5)))
+        return host, ("/" + "".join(random.choices("x/😀", k=6)))[: random.randint(0, 7)]
+
+    rules = {place(): random.choice(["allow", "block"]) for _ in range(400)}
+
+    def decide(host, path):
+        fitting = [(h, p) for h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        return ("".join(best), rules[best]) if best else (None, "review")
+
+    places = [place() for _ in range(1000)]
+    urls = (f"http://{host}{path}" for host, path in places)
+    pages = literal_table(scattered_spark, enumerate(urls), "page_id long, url string")
+    table = literal_table(scattered_spark, [(*at, v) for at, v in rules.items()], RULE_COLUMNS)
+    judged = rows_of(judge_urls(pages, table, "review", max_index_bytes))
+    assert [row[2:] for row in judged] == [(*at, *decide(*at)) for at in places]
+    assert {row[-1] for row in judged} == {"allow", "block", "review"}
+
+
 def test_without_rules_everything_is_allowed(spark):
     pages = literal_table(spark, [("http://a.example/b#c",)], "url string")
     judged = judge_urls(pages, literal_table(spark, [], RULE_COLUMNS))
