@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from mazorca.llm.tasks import prepare_workers, release_memory
 from mazorca.llm.words import AS_WRITTEN, Words, mix
 from mazorca.scratch import stage
 
-BLOCK_BYTES = 3 << 20
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 3 << 20, 64 << 20
 
 # With these, about one in a hundred unrepeated windows is overestimated.
 _SKETCH_DEPTH, _COUNTERS_PER_ENTRY = 3, 4
@@ -48,7 +49,7 @@ _VERDICTS = f"{_ESTIMATES}, n_digests long, seen_earlier binary"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 50, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut from ``text`` each run of ``window`` words that a document with a smaller id has too.
 
@@ -58,8 +59,7 @@ def remove_repeated_passages(
 
     Repeats within a document, or between rows with the same id, stay. A null id comes after all
     others. ``block_bytes`` is the text that a task holds at a time, in about 40 times the memory.
-    It never changes the result. Messages stay full while it is about 13 times the square root of
-    the corpus's bytes, so the default suits up to 60 GB of text and 64 MB suit 25 TB.
+    It never changes the result, and is ``block_bytes_for`` the corpus unless it is given.
     """
     cut = _cut(docs, window, block_bytes)
     names = (name for name in docs.columns if name.lower() not in ("n_words", "n_removed"))
@@ -67,7 +67,7 @@ def remove_repeated_passages(
 
 
 def without_repeated_passages(
-    docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 50, block_bytes: int | None = None
 ) -> DataFrame:
     """``remove_repeated_passages`` with just the columns of ``docs``.
 
@@ -79,11 +79,20 @@ def without_repeated_passages(
     return cut.select(*_restored(docs.columns, {"text": cut["text"], "n_chars": n_chars}))
 
 
+def block_bytes_for(corpus_bytes: int) -> int:
+    """The block size at which a message from a block to a shard holds some 16 windows or more.
+
+    Larger blocks have more windows for fewer shards, so the square root of the corpus will do:
+    3 MB up to 200 GB of text, 7 MB for 1 TB, and the most, 64 MB, from about 100 TB on.
+    """
+    return min(max(7 * isqrt(corpus_bytes), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
 def _restored(names: Iterable[str], changed: dict[str, Column]) -> list[Column]:
     return [changed.get(name.lower(), F.col("rest")[name]).alias(name) for name in names]
 
 
-def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _cut(docs: DataFrame, window: int, block_bytes: int | None) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     prepare_workers(docs.sparkSession)
@@ -105,7 +114,7 @@ def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     )
 
 
-def _deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+def _deal_into_blocks(docs: DataFrame, block_bytes: int | None) -> tuple[DataFrame, int]:
     # A row's block follows from its content, so it is the same when a lost task is run again.
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
@@ -116,11 +125,12 @@ def _deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int
     # An allowance per row also bounds the blocks of a table of empty texts.
     size = F.sum(F.zeroifnull(F.octet_length("text")) + 16).alias("size")
     lots = stage(rows.groupBy("lot").agg(size, F.count("*").alias("copies")))
-    overflows = (F.col("copies") > 1) & (F.col("size") > block_bytes)
-    total, n_overflowing = lots.agg(F.zeroifnull(F.sum("size")), F.count_if(overflows)).first()
-    if n_overflowing:
+    mass = F.expr("if(copies > 1, size, 0)")
+    total, largest_mass = lots.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max(mass))).first()
+    block_bytes = block_bytes or block_bytes_for(total)
+    if largest_mass > block_bytes:
         # Rows that repeat in id and text draw lots by their place, which staging fixes for good.
-        masses = stage(lots.where(overflows))
+        masses = stage(lots.where(mass > block_bytes))
         copies = rows.join(masses, "lot", "left_semi")
         scattered = stage(copies.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
         rows = rows.join(masses, "lot", "left_anti").unionByName(scattered)

@@ -54,6 +54,11 @@ def test_a_mass_of_repeated_rows_is_spread_over_the_blocks(spark):
     assert rows_of(cut) == [(0, "x a b", 3, 0)] + [(5, "c", 3, 2)] * 3000
 
 
+def test_blocks_grow_with_the_square_root_of_the_corpus_within_fixed_bounds():
+    sizes = [substrings.block_bytes_for(size) for size in (0, 10**11, 10**12, 25 * 10**12, 10**15)]
+    assert sizes == [3 << 20, 3 << 20, 7_000_000, 35_000_000, 64 << 20]
+
+
 @pytest.mark.parametrize(("width", "most_overestimated"), [(10, 1.0), (400_000, 0.02)])
 def test_the_sketch_never_underestimates_and_seldom_overestimates(width, most_overestimated):
     keys = np.random.default_rng(0).integers(0, 1_000_000, 100_000).astype(np.uint32)
